@@ -65,4 +65,4 @@ def is_decimal(field: Column | str) -> Column:
 
 def decimal_value(field: Column | str) -> Column:
     """The double value of a field that passed :func:`is_decimal`."""
-    return F.trim(_col(field)).cast("double")
+    return F.regexp_replace(_col(field), r"^[ \t]+|[ \t]+$", "").cast("double")
