@@ -57,7 +57,7 @@ def labeled_points(lines: DataFrame) -> DataFrame:
     parts = F.split("line", ",", -1)
     n = N_LABELED_FEATURES
     staged = lines.where(F.col("dataset") == "train").select("line_id", parts.alias("_parts"))
-    label_field = F.col("_parts")[n]
+    label_field = F.get(F.col("_parts"), n)
     label_ok = is_decimal(label_field)
     reason = (
         F.when(F.size("_parts") != n + 1, F.lit("field_count"))
@@ -86,7 +86,7 @@ def feature_points(lines: DataFrame) -> DataFrame:
         "line_id",
         F.when(reason.isNull(), _values(F.col("_parts"), 1, n)).alias("features"),
         reason.alias("reason"),
-        F.col("_parts")[n].alias("last_field"),
+        F.get(F.col("_parts"), n).alias("last_field"),
     )
 
 
@@ -103,8 +103,8 @@ def libsvm_points(lines: DataFrame) -> DataFrame:
     staged = lines.select("line_id", items.alias("_items")).withColumn(
         "_pairs", F.slice("_items", 2, 1 << 30)
     )
-    idx = F.transform("_pairs", lambda p: F.split(p, ":")[0].cast("int"))
-    vals = F.transform("_pairs", lambda p: F.split(p, ":")[1].cast("double"))
+    idx = F.transform("_pairs", lambda p: F.get(F.split(p, ":"), 0).cast("int"))
+    vals = F.transform("_pairs", lambda p: F.get(F.split(p, ":"), 1).cast("double"))
     well_formed = F.forall("_pairs", lambda p: p.rlike(_LIBSVM_ITEM))
     staged = staged.withColumn("_ok", well_formed).withColumn("_idx", F.when(F.col("_ok"), idx))
     increasing = F.when(F.size("_idx") < 2, F.lit(True)).otherwise(
