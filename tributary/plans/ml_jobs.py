@@ -7,6 +7,8 @@ and never reach a fit.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -135,12 +137,14 @@ def svm_grid_search(
     gamma_exponents: range = range(-15, 3),
     n_features: int = 256,
     max_iter: int = 50,
+    parallelism: int = 8,
 ) -> DataFrame:
     """Correct test predictions of the kernel SVM for every (C, gamma) = powers of two.
 
     Test rows are valid scoring rows whose last field is 0 or 1.  All cells
-    share one parsed training set; each gamma maps the data once and every C
-    is fitted on that mapping.
+    share one parsed training set.  Gammas are taken one at a time: the data
+    is mapped to Fourier features once and cached, and the fits for every C
+    are submitted together so Spark runs them as concurrent jobs.
     """
     train = parse_labeled_points(spark, base).cache()
     scored_lines = points.valid(points.feature_points(read_table(spark, base, "labeled_point_lines")))
@@ -159,14 +163,20 @@ def svm_grid_search(
         mapper = ml.fourier_map(points.N_LABELED_FEATURES, gamma, n_features)
         mapped_train = train.withColumn("rff", ml.array_to_vector(mapper(F.col("features")))).select("rff", "label").cache()
         mapped_test = test.withColumn("rff", ml.array_to_vector(mapper(F.col("features")))).select("rff", "label").cache()
-        for ce in c_exponents:
+        mapped_train.count()
+        mapped_test.count()
+
+        def cell(ce: int, gamma: float = gamma, mapped_train: DataFrame = mapped_train, mapped_test: DataFrame = mapped_test):
             c = 2.0**ce
             model = ml.LinearSVC(
                 featuresCol="rff", labelCol="label", regParam=1.0 / (c * max(n_train, 1)),
                 maxIter=max_iter, fitIntercept=True, standardization=False,
             ).fit(mapped_train)
             correct = model.transform(mapped_test).where(F.col("prediction") == F.col("label")).count()
-            rows.append((c, gamma, n_test, correct))
+            return (c, gamma, n_test, correct)
+
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            rows.extend(pool.map(cell, c_exponents))
         mapped_train.unpersist()
         mapped_test.unpersist()
     return spark.createDataFrame(rows, "c double, gamma double, n_test long, n_correct long")

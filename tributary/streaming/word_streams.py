@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tributary.functions.hashing import md5_prefix_int
 from tributary.functions.text import tokens
 from tributary.operators import ranking, words
-from tributary.sources.tables import read_stream_table, read_table
+from tributary.sources.tables import TEXT_LINES, read_stream_table, read_table
 from tributary.streaming.sinks import (
     StreamPaths,
     latest_per_key,
@@ -57,7 +57,7 @@ def ingest_lines(spark: SparkSession, base: str, paths: StreamPaths | None = Non
         .start()
     )
     run_until_done(query)
-    return spark.read.schema(read_table(spark, base, "text_lines").schema).parquet(paths.sub("lines"))
+    return spark.read.schema(TEXT_LINES).parquet(paths.sub("lines"))
 
 
 def _counts_stream(spark: SparkSession, base: str, normalized: bool, max_files_per_trigger: int) -> DataFrame:
