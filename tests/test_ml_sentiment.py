@@ -72,7 +72,7 @@ def threshold_rows(n, seed):
 
 
 def test_forest_hard_vote_is_mode_of_trees(spark):
-    df = ml.with_vector(spark.createDataFrame(threshold_rows(400, 1), "line_id long, label double, features array<double>"))
+    df = ml.with_vector(spark.createDataFrame(threshold_rows(400, 1), "line_id long, label double, features array<double>"), 8)
     model = ml.fit_forest(df, trees=5, depth=3)
     voted = ml.hard_vote(model, df).cache()
     per_tree = [
@@ -115,7 +115,7 @@ def test_kmeans_assignment_invariants(spark):
     for g, centre in enumerate([0.0, 100.0, 200.0, 300.0]):
         for i in range(25):
             rows.append((g * 100 + i, f"t{g}-{i:02d}", [centre + rnd.uniform(-1, 1) for _ in range(11)]))
-    df = ml.with_vector(spark.createDataFrame(rows, "line_id long, title string, features array<double>"))
+    df = ml.with_vector(spark.createDataFrame(rows, "line_id long, title string, features array<double>"), 11)
     assigned = ml.assign_clusters(ml.fit_kmeans(df, 4, seed=1), df).collect()
     assert len(assigned) == 100 and {r["cluster"] for r in assigned} <= {0, 1, 2, 3}
     centres = {r["cluster"]: r["centre"] for r in assigned}

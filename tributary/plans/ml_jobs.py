@@ -62,11 +62,11 @@ def train_test_split_by_key(spark: SparkSession, base: str, seed: int = SPLIT_SE
 
 
 def _train(spark: SparkSession, base: str) -> DataFrame:
-    return ml.with_vector(parse_labeled_points(spark, base))
+    return ml.with_vector(parse_labeled_points(spark, base), points.N_LABELED_FEATURES)
 
 
 def _score(spark: SparkSession, base: str) -> DataFrame:
-    return ml.with_vector(parse_feature_points(spark, base))
+    return ml.with_vector(parse_feature_points(spark, base), points.N_LABELED_FEATURES)
 
 
 def random_forest_job(spark: SparkSession, base: str) -> DataFrame:
@@ -106,7 +106,7 @@ def libsvm_forest_job(spark: SparkSession, base: str, seed: int = SPLIT_SEED) ->
     dense = parsed.select(
         "line_id", "label", points.dense_from_sparse(F.col("indices"), F.col("values"), points.LIBSVM_WIDTH).alias("features")
     )
-    rows = ml.with_vector(dense).withColumn("side", hash_side(seed, "line_id")).cache()
+    rows = ml.with_vector(dense, points.LIBSVM_WIDTH).withColumn("side", hash_side(seed, "line_id")).cache()
     model = ml.fit_forest(rows.where(F.col("side") == "train"), depth=4, seed=FOREST_SEED)
     return ml.classification_error(ml.hard_vote(model, rows.where(F.col("side") == "test")))
 
@@ -183,7 +183,7 @@ def svm_grid_search(
 
 
 def _named(spark: SparkSession, base: str) -> DataFrame:
-    return ml.with_vector(parse_named_points(spark, base))
+    return ml.with_vector(parse_named_points(spark, base), points.N_NAMED_FEATURES)
 
 
 def kmeans_named_points_job(spark: SparkSession, base: str, k: int = 4, seed: int = 1) -> DataFrame:
