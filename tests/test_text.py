@@ -118,3 +118,11 @@ def test_approx_distinct_words_close(spark):
     df = spark.createDataFrame([(f"w{i % 5000}",) for i in range(20000)], "word string")
     got = words.approx_distinct_words(df).first()
     assert abs(got["n_words"] - 5000) <= 0.02 * 5000 and got["n_tokens"] == 20000
+
+
+def test_ordinal_over_ranges_matches_sorted_positions(spark):
+    ids = list(range(0, 3000, 7)) + [10**12, 5, -3]
+    df = spark.createDataFrame([(i,) for i in ids], "line_id long")
+    bounds = ranking.quantile_bounds(df, "line_id", 6)
+    got = {r["line_id"]: r["idx"] for r in ranking.ordinal(df, "line_id", bounds, out="idx").collect()}
+    assert got == {v: k for k, v in enumerate(sorted(ids))}

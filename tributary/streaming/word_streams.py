@@ -158,7 +158,11 @@ def latest_report(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 
 def stream_running_word_counts(
-    spark: SparkSession, base: str, paths: StreamPaths | None = None, max_files_per_trigger: int = 1, n_buckets: int = 16
+    spark: SparkSession,
+    base: str,
+    paths: StreamPaths | None = None,
+    max_files_per_trigger: int = 1,
+    rows_per_bucket: int = 1_000_000,
 ) -> DataFrame:
     """Every word occurrence with the word's running count, computed batch by batch.
 
@@ -174,6 +178,7 @@ def stream_running_word_counts(
 
     def step(batch: DataFrame, batch_id: int) -> None:
         lines = batch.select("line_id", "line").persist()
+        n_buckets = max(1, min(4096, -(-lines.count() // rows_per_bucket)))
         bounds = ranking.quantile_bounds(lines.select("line_id"), "line_id", n_buckets)
         occ = words.token_rows(lines).withColumnRenamed("token", "word")
         numbered = ranking.running_count(occ, "word", ["line_id", "pos"], "line_id", bounds).persist()
@@ -201,12 +206,17 @@ def stream_running_word_counts(
 # Sampled sentences -------------------------------------------------------------
 
 
-def sentence_pool(spark: SparkSession, base: str, n_buckets: int = 16) -> DataFrame:
+def sentence_pool(spark: SparkSession, base: str, n_buckets: int | None = None, rows_per_bucket: int = 1_000_000) -> DataFrame:
     """``idx, line_id, line``: distinct lines with at least one token, numbered 0.. by line id.
 
-    Numbering is distributed: line-id ranges are counted and prefix-summed.
+    Numbering is distributed: line-id ranges (by default one per
+    ``rows_per_bucket`` input rows) are counted and prefix-summed, so no task
+    numbers more than one range.
     """
-    lines = words.distinct_lines(read_table(spark, base, "text_lines")).where(F.size(tokens("line")) > 0)
+    raw = read_table(spark, base, "text_lines")
+    if n_buckets is None:
+        n_buckets = max(1, min(4096, -(-raw.count() // rows_per_bucket)))
+    lines = words.distinct_lines(raw).where(F.size(tokens("line")) > 0)
     bounds = ranking.quantile_bounds(lines.select("line_id"), "line_id", n_buckets)
     return ranking.ordinal(lines, "line_id", bounds, out="idx").select("idx", "line_id", "line")
 
