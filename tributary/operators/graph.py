@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.session import checkpoint_dir
+from tributary.session import MAX_BROADCAST_ROWS, checkpoint_dir
 
 UNREACHABLE = 2147483647
 
@@ -87,57 +87,83 @@ def _verified(labels: DataFrame, edges: DataFrame) -> bool:
     return broken.limit(1).count() == 0 and above.limit(1).count() == 0
 
 
-def hop_distances(vertices: DataFrame, edges: DataFrame, source: int, max_rounds: int | None = None) -> DataFrame:
+def _bounded(df: DataFrame, n: int) -> DataFrame:
+    """Broadcast ``df`` when its counted size ``n`` is within the broadcast limit."""
+    return F.broadcast(df) if n <= MAX_BROADCAST_ROWS else df
+
+
+def hop_distances(
+    vertices: DataFrame, edges: DataFrame, source: int, max_rounds: int | None = None, consolidate_every: int = 16
+) -> DataFrame:
     """``vertex_id, distance`` (fewest directed edges from ``source``) for reached vertices only.
 
     Breadth-first: each round joins the newest frontier to the edges, drops
-    vertices already reached and appends the rest.  ``edges`` is hash
-    partitioned by ``src`` once and reused by every round.
+    vertices already reached and keeps the rest as the next frontier.  A
+    frontier whose counted size is within the broadcast limit is broadcast
+    to the edges, so the edge table never moves; a larger one is joined with
+    a shuffle.  Frontiers are checkpointed (cutting every plan to one round),
+    the reached set is the union of the checkpointed frontiers and is
+    rewritten as one table every ``consolidate_every`` rounds.  Two Spark
+    jobs per round: the checkpoint and its count.
     """
     spark = vertices.sparkSession
     checkpoint_dir(spark)
-    links = edges.select("src", "dst").distinct().repartition("src").checkpoint()
-    start = vertices.where(F.col("id") == F.lit(source)).select(F.col("id").alias("vertex_id"), F.lit(0).cast("long").alias("distance"))
+    links = edges.select("src", "dst").distinct().checkpoint()
+    start = vertices.where(F.col("id") == F.lit(source)).select(
+        F.col("id").alias("vertex_id"), F.lit(0).cast("long").alias("distance")
+    )
     reached = start.checkpoint()
-    frontier = reached
+    frontier, n_front = reached, reached.count()
+    if n_front == 0:
+        return reached
     cap = max_rounds if max_rounds is not None else vertices.count() + 1
     for step in range(1, cap + 1):
+        front = _bounded(frontier, n_front)
         nxt = (
-            frontier.join(links, frontier["vertex_id"] == links["src"])
+            front.join(links, front["vertex_id"] == links["src"])
             .select(F.col("dst").alias("vertex_id"))
             .distinct()
             .join(reached.select("vertex_id"), "vertex_id", "left_anti")
             .select("vertex_id", F.lit(step).cast("long").alias("distance"))
             .checkpoint()
         )
-        if nxt.limit(1).count() == 0:
+        n_front = nxt.count()
+        if n_front == 0:
             return reached
-        reached = reached.unionByName(nxt).checkpoint()
+        reached = reached.unionByName(nxt)
+        if step % consolidate_every == 0:
+            reached = reached.checkpoint()
         frontier = nxt
     raise NotConverged(f"breadth-first search did not finish in {cap} rounds")
 
 
-def weighted_distances(vertices: DataFrame, edges: DataFrame, source: int, max_rounds: int | None = None) -> DataFrame:
+def weighted_distances(
+    vertices: DataFrame, edges: DataFrame, source: int, max_rounds: int | None = None
+) -> DataFrame:
     """``vertex_id, distance`` (least total weight from ``source``) for reached vertices only.
 
     Frontier Bellman-Ford over usable edges (``src, dst, weight``, weights
     non-negative): each round relaxes only the edges leaving vertices whose
     distance just improved, keeps strict improvements, and stops when none
-    remain.
+    remain.  The improvements are checkpointed each round and the distance
+    table is rebuilt from them.
     """
     spark = vertices.sparkSession
     checkpoint_dir(spark)
-    links = edges.select("src", "dst", "weight").repartition("src").checkpoint()
+    links = edges.select("src", "dst", "weight").checkpoint()
     best = (
         vertices.where(F.col("id") == F.lit(source))
         .select(F.col("id").alias("vertex_id"), F.lit(0.0).alias("distance"))
         .checkpoint()
     )
-    frontier = best
+    frontier, n_front = best, best.count()
+    if n_front == 0:
+        return best
     cap = max_rounds if max_rounds is not None else vertices.count() + 1
     for _ in range(cap):
+        front = _bounded(frontier, n_front)
         offers = (
-            frontier.join(links, frontier["vertex_id"] == links["src"])
+            front.join(links, front["vertex_id"] == links["src"])
             .groupBy(F.col("dst").alias("vertex_id"))
             .agg(F.min(F.col("distance") + F.col("weight")).alias("offer"))
         )
@@ -147,8 +173,9 @@ def weighted_distances(vertices: DataFrame, edges: DataFrame, source: int, max_r
             .select("vertex_id", F.col("offer").alias("distance"))
             .checkpoint()
         )
-        if improved.limit(1).count() == 0:
+        n_front = improved.count()
+        if n_front == 0:
             return best
-        best = best.join(improved.select("vertex_id"), "vertex_id", "left_anti").unionByName(improved).checkpoint()
+        best = best.join(_bounded(improved.select("vertex_id"), n_front), "vertex_id", "left_anti").unionByName(improved).checkpoint()
         frontier = improved
     raise NotConverged(f"weighted shortest paths did not finish in {cap} rounds")
