@@ -144,3 +144,38 @@ def test_document_sentiment_formula_and_empty_text(spark):
 def test_weighted_mean_of_recorded_classes(spark):
     pairs = [(3, 11), (3, 60), (4, 53), (3, 65), (3, 48), (1, 26), (1, 135)]
     assert sum(c * n for c, n in pairs) / sum(n for _, n in pairs) == pytest.approx(925 / 398)
+
+
+def test_text_file_readers_round_trip(spark):
+    import tempfile
+
+    from tributary.sources import text_files
+
+    folder = tempfile.mkdtemp(prefix="run-text-", dir="/tmp")
+    with open(f"{folder}/graph.txt", "w") as fh:
+        fh.write("0 1 2\n1 0\n  2 0  \n3\n")
+    adj = {r["vertex_id"]: r["neighbors"] for r in text_files.read_adjacency_text(spark, f"{folder}/graph.txt").collect()}
+    assert adj == {0: [1, 2], 1: [0], 2: [0], 3: []}
+    with open(f"{folder}/points.svm", "w") as fh:
+        fh.write("1 1:0.5 3:2\n0 2:1\n")
+    pts = text_files.read_libsvm(spark, f"{folder}/points.svm", width=4).orderBy("label").collect()
+    assert [(r["label"], list(r["features"].toArray())) for r in pts] == [(0.0, [0.0, 1.0, 0.0, 0.0]), (1.0, [0.5, 0.0, 2.0, 0.0])]
+    lines = text_files.read_lines(spark, f"{folder}/graph.txt").collect()
+    assert [r["line"] for r in sorted(lines, key=lambda r: r["line_id"])] == ["0 1 2", "1 0", "  2 0  ", "3"]
+    text_files.write_lines(spark.createDataFrame([(1, 7)], "id long, c long"), F.concat_ws("\t", "id", "c"), f"{folder}/out")
+    assert spark.read.text(f"{folder}/out").first()["value"] == "1\t7"
+
+
+def test_weighted_kernel_svm_ignores_zero_weight_rows(spark):
+    rnd = random.Random(8)
+    rows = []
+    for i in range(300):
+        x = rnd.uniform(-1, 1)
+        rows.append((i, float(x > 0), [x, rnd.uniform(-1, 1)], 1.0))
+    # made-up mislabelled rows that carry no weight
+    rows += [(1000 + i, 1.0, [-0.9 + i * 0.001, 0.0], 0.0) for i in range(50)]
+    df = spark.createDataFrame(rows, "line_id long, label double, features array<double>, w double")
+    model, mapper = ml.fit_kernel_svm_nystroem(df, c=10.0, gamma=2.0, max_landmarks=400, weight="w")
+    pred = ml.kernel_svm_predict(model, mapper, df.where("w > 0"))
+    acc = pred.where(F.col("prediction") == F.col("label")).count() / 300
+    assert acc > 0.9

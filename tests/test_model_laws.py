@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tributary.functions.text import decimal_value, is_decimal
 from tributary.plans import ml_jobs
 from tributary.sources import points
 from tributary.sources.tables import read_table
+from tests.exact_svm import predict, smo
 
 
 def labelled_scores(spark, base):
@@ -120,3 +123,17 @@ def test_grid_laws(spark, small_dir, gammas):
     assert all(0 <= r["n_correct"] <= r["n_test"] == truth.count() for r in grid)
     best = max(r["n_correct"] for r in grid) / truth.count()
     assert best >= majority_accuracy(spark, small_dir, truth)
+
+
+def test_kernel_svm_matches_exact_solver(spark, data_root):
+    base = f"{data_root}/sf0.01"
+    train = ml_jobs.parse_labeled_points(spark, base).orderBy("line_id").collect()
+    score = ml_jobs.parse_feature_points(spark, base).orderBy("line_id").collect()
+    x = np.array([r["features"] for r in train])
+    y = np.array([r["label"] for r in train])
+    z = np.array([r["features"] for r in score])
+    coef, b = smo(x, y, 1.0, 2.0**-10, tol=1e-4)
+    exact = predict(x, coef, b, z, 2.0**-10)
+    ours = {r["line_id"]: r["prediction"] for r in ml_jobs.kernel_svm_job(spark, base).collect()}
+    agree = float(np.mean([ours[r["line_id"]] == p for r, p in zip(score, exact)]))
+    assert agree >= 0.95

@@ -69,12 +69,17 @@ def _score(spark: SparkSession, base: str) -> DataFrame:
     return ml.with_vector(parse_feature_points(spark, base), points.N_LABELED_FEATURES)
 
 
-def random_forest_job(spark: SparkSession, base: str) -> DataFrame:
-    """Fit a 3-tree forest on the training lines; predict every scoring line by majority vote."""
+def random_forest_job(spark: SparkSession, base: str, vote: str = "hard") -> DataFrame:
+    """Fit a 3-tree forest on the training lines; predict every scoring line.
+
+    ``vote="hard"`` takes the majority of the trees' classes (ties to the
+    lower class); ``vote="soft"`` averages the trees' leaf probabilities.
+    """
     train = _train(spark, base).cache()
     model = ml.fit_forest(train, seed=FOREST_SEED)
-    out = ml.hard_vote(model, _score(spark, base)).select("line_id", "prediction", "features")
-    return out
+    score = _score(spark, base)
+    voted = ml.hard_vote(model, score) if vote == "hard" else ml.soft_vote(model, score)
+    return voted.select("line_id", "prediction", "features")
 
 
 def random_forest_job_run(spark: SparkSession, base: str, output: str) -> None:
@@ -123,10 +128,15 @@ def linear_svm_job(spark: SparkSession, base: str, reg: float = 0.01, max_iter:
     return ml.svm_margin(model, _score(spark, base)).select("line_id", "prediction", "margin")
 
 
-def kernel_svm_job(spark: SparkSession, base: str, c: float = 1.0, gamma: float = 2.0**-10, n_features: int = 1024) -> DataFrame:
-    """Gaussian-kernel SVM (random Fourier features) fitted on the training lines; predicts every scoring line."""
+def kernel_svm_job(spark: SparkSession, base: str, c: float = 1.0, gamma: float = 2.0**-10, max_landmarks: int = 2000) -> DataFrame:
+    """Gaussian-kernel SVM fitted on the training lines; predicts every scoring line.
+
+    The kernel is represented in Nystroem space over up to ``max_landmarks``
+    training points, which is exact while the training set has no more
+    distinct points than that.
+    """
     train = parse_labeled_points(spark, base).cache()
-    model, mapper = ml.fit_kernel_svm(train, c, gamma, points.N_LABELED_FEATURES, n_features)
+    model, mapper = ml.fit_kernel_svm_nystroem(train, c, gamma, max_landmarks)
     return ml.kernel_svm_predict(model, mapper, parse_feature_points(spark, base)).select("line_id", "prediction")
 
 
@@ -135,16 +145,17 @@ def svm_grid_search(
     base: str,
     c_exponents: range = range(-5, 10),
     gamma_exponents: range = range(-15, 3),
-    n_features: int = 256,
+    max_landmarks: int = 2000,
     max_iter: int = 50,
     parallelism: int = 8,
 ) -> DataFrame:
     """Correct test predictions of the kernel SVM for every (C, gamma) = powers of two.
 
-    Test rows are valid scoring rows whose last field is 0 or 1.  All cells
-    share one parsed training set.  Gammas are taken one at a time: the data
-    is mapped to Fourier features once and cached, and the fits for every C
-    are submitted together so Spark runs them as concurrent jobs.
+    Test rows are valid scoring rows whose last field is 0 or 1.  Every cell
+    is fitted like ``kernel_svm_job`` on the same training rows.  Gammas are
+    taken one at a time: the data is mapped to Nystroem features once and
+    cached, and the fits for every C are submitted together so Spark runs
+    them as concurrent jobs.
     """
     train = parse_labeled_points(spark, base).cache()
     scored_lines = points.valid(points.feature_points(read_table(spark, base, "labeled_point_lines")))
@@ -160,9 +171,9 @@ def svm_grid_search(
     rows = []
     for ge in gamma_exponents:
         gamma = 2.0**ge
-        mapper = ml.fourier_map(points.N_LABELED_FEATURES, gamma, n_features)
-        mapped_train = train.withColumn("rff", ml.array_to_vector(mapper(F.col("features")))).select("rff", "label").cache()
-        mapped_test = test.withColumn("rff", ml.array_to_vector(mapper(F.col("features")))).select("rff", "label").cache()
+        mapper = ml.nystroem_map(train, gamma, max_landmarks)
+        mapped_train = train.select(ml.array_to_vector(mapper(F.col("features"))).alias("rff"), "label").cache()
+        mapped_test = test.select(ml.array_to_vector(mapper(F.col("features"))).alias("rff"), "label").cache()
         mapped_train.count()
         mapped_test.count()
 
@@ -170,7 +181,7 @@ def svm_grid_search(
             c = 2.0**ce
             model = ml.LinearSVC(
                 featuresCol="rff", labelCol="label", regParam=1.0 / (c * max(n_train, 1)),
-                maxIter=max_iter, fitIntercept=True, standardization=False,
+                maxIter=max_iter, tol=1e-6, fitIntercept=True, standardization=False,
             ).fit(mapped_train)
             correct = model.transform(mapped_test).where(F.col("prediction") == F.col("label")).count()
             return (c, gamma, n_test, correct)
