@@ -78,9 +78,7 @@ def weighted_shortest_paths(spark: SparkSession, base: str, source: int = 1) ->
 def write_vertex_values(values: DataFrame, output: str) -> None:
     """Write one ``id<TAB>value`` text line per vertex to folder ``output``."""
     cols = values.columns
-    values.select(F.concat_ws("\t", F.col(cols[0]).cast("string"), F.col(cols[1]).cast("string")).alias("value")).write.mode(
-        "overwrite"
-    ).text(output)
+    values.select(F.concat_ws("\t", F.col(cols[0]).cast("string"), F.col(cols[1]).cast("string")).alias("value")).write.text(output)
 
 
 def connected_components_job(spark: SparkSession, base: str, output: str) -> None:

@@ -89,7 +89,7 @@ def random_forest_job_run(spark: SparkSession, base: str, output: str) -> None:
         F.lit("("), F.col("prediction").cast("string"), F.lit(",["),
         F.array_join(F.transform("features", lambda x: x.cast("string")), ","), F.lit("])"),
     )
-    scored.select(line.alias("value")).write.mode("overwrite").text(output)
+    scored.select(line.alias("value")).write.text(output)
 
 
 def forest_holdout_error(spark: SparkSession, base: str, seed: int = SPLIT_SEED) -> DataFrame:
@@ -148,14 +148,16 @@ def svm_grid_search(
     max_landmarks: int = 2000,
     max_iter: int = 50,
     parallelism: int = 8,
+    gammas_at_once: int = 1,
 ) -> DataFrame:
     """Correct test predictions of the kernel SVM for every (C, gamma) = powers of two.
 
     Test rows are valid scoring rows whose last field is 0 or 1.  Every cell
     is fitted like ``kernel_svm_job`` on the same training rows.  Gammas are
-    taken one at a time: the data is mapped to Nystroem features once and
-    cached, and the fits for every C are submitted together so Spark runs
-    them as concurrent jobs.
+    taken ``gammas_at_once`` at a time: their Nystroem maps are computed once
+    and cached, and all their (C, gamma) fits are submitted together so
+    Spark runs them as concurrent jobs.  Only one chunk of maps is cached at
+    any time.
     """
     train = parse_labeled_points(spark, base).cache()
     scored_lines = points.valid(points.feature_points(read_table(spark, base, "labeled_point_lines")))
@@ -168,28 +170,34 @@ def svm_grid_search(
     )
     n_train = train.count()
     n_test = test.count()
+    gammas = [2.0**ge for ge in gamma_exponents]
+    cs = [2.0**ce for ce in c_exponents]
     rows = []
-    for ge in gamma_exponents:
-        gamma = 2.0**ge
-        mapper = ml.nystroem_map(train, gamma, max_landmarks)
-        mapped_train = train.select(ml.array_to_vector(mapper(F.col("features"))).alias("rff"), "label").cache()
-        mapped_test = test.select(ml.array_to_vector(mapper(F.col("features"))).alias("rff"), "label").cache()
-        mapped_train.count()
-        mapped_test.count()
-
-        def cell(ce: int, gamma: float = gamma, mapped_train: DataFrame = mapped_train, mapped_test: DataFrame = mapped_test):
-            c = 2.0**ce
+    for at in range(0, len(gammas), gammas_at_once):
+        maps = {}
+        for gamma in gammas[at : at + gammas_at_once]:
+            mapper = ml.nystroem_map(train, gamma, max_landmarks)
+            mapped_train = train.select(ml.array_to_vector(mapper(F.col("features"))).alias("rff"), "label").cache()
+            mapped_test = test.select(ml.array_to_vector(mapper(F.col("features"))).alias("rff"), "label").cache()
+            mapped_train.count()
+            mapped_test.count()
+            maps[gamma] = (mapped_train, mapped_test)
+
+        def cell(job: tuple[float, float]) -> tuple[float, float, int, int]:
+            c, gamma = job
+            mapped_train, mapped_test = maps[gamma]
             model = ml.LinearSVC(
                 featuresCol="rff", labelCol="label", regParam=1.0 / (c * max(n_train, 1)),
-                maxIter=max_iter, tol=1e-6, fitIntercept=True, standardization=False,
+                maxIter=max_iter, tol=1e-4, fitIntercept=True, standardization=False,
             ).fit(mapped_train)
             correct = model.transform(mapped_test).where(F.col("prediction") == F.col("label")).count()
             return (c, gamma, n_test, correct)
 
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            rows.extend(pool.map(cell, c_exponents))
-        mapped_train.unpersist()
-        mapped_test.unpersist()
+            rows.extend(pool.map(cell, [(c, g) for g in maps for c in cs]))
+        for mapped_train, mapped_test in maps.values():
+            mapped_train.unpersist()
+            mapped_test.unpersist()
     return spark.createDataFrame(rows, "c double, gamma double, n_test long, n_correct long")
 
 
@@ -212,7 +220,7 @@ def cluster_members(spark: SparkSession, base: str, k: int = 4, seed: int = 1) -
 def kmeans_named_points_job_run(spark: SparkSession, base: str, output: str, k: int = 4) -> None:
     """Write one ``(cluster,[t1, t2, ])`` text line per cluster to ``output``."""
     listed = cluster_members(spark, base, k)
-    listed.select(F.format_string("(%d,%s)", "cluster", "listing").alias("value")).write.mode("overwrite").text(output)
+    listed.select(F.format_string("(%d,%s)", "cluster", "listing").alias("value")).write.text(output)
 
 
 def kmeans_k_sweep(spark: SparkSession, base: str, ks: range = range(2, 9), seed: int = 1) -> DataFrame:

@@ -33,7 +33,7 @@ def document_sentiment(spark: SparkSession, base: str) -> DataFrame:
 
 def document_sentiment_job(spark: SparkSession, base: str, output: str) -> None:
     """Write review scores as a Parquet table at ``output``."""
-    document_sentiment(spark, base).write.mode("overwrite").parquet(output)
+    document_sentiment(spark, base).write.parquet(output)
 
 
 def product_sentiment(spark: SparkSession, base: str) -> DataFrame:

@@ -91,12 +91,12 @@ def approx_top_words(spark: SparkSession, base: str, n: int = 10, capacity: int
 
 def file_word_count_job(spark: SparkSession, base: str, output: str) -> None:
     """Write the case-sensitive counts as a Parquet table at ``output``."""
-    file_word_count(spark, base).write.mode("overwrite").parquet(output)
+    file_word_count(spark, base).write.parquet(output)
 
 
 def normalized_word_count_job(spark: SparkSession, base: str, output: str) -> None:
     """Write the normalised counts as a Parquet table at ``output``."""
-    normalized_word_count(spark, base).write.mode("overwrite").parquet(output)
+    normalized_word_count(spark, base).write.parquet(output)
 
 
 def top_words_job(spark: SparkSession, base: str, n: int = 10) -> str:

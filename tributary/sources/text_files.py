@@ -49,4 +49,4 @@ def read_libsvm(spark: SparkSession, path: str, width: int = LIBSVM_WIDTH) -> Da
 
 def write_lines(df: DataFrame, line, output: str) -> None:
     """Write one text line per row of ``df`` (``line`` is a column expression) to folder ``output``."""
-    df.select(line.alias("value")).write.mode("overwrite").text(output)
+    df.select(line.alias("value")).write.text(output)
