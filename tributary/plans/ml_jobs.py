@@ -145,15 +145,17 @@ def svm_grid_search(
     base: str,
     c_exponents: range = range(-5, 10),
     gamma_exponents: range = range(-15, 3),
-    max_landmarks: int = 2000,
-    max_iter: int = 50,
+    max_landmarks: int = 256,
+    max_iter: int = 30,
     parallelism: int = 8,
     gammas_at_once: int = 1,
 ) -> DataFrame:
     """Correct test predictions of the kernel SVM for every (C, gamma) = powers of two.
 
     Test rows are valid scoring rows whose last field is 0 or 1.  Every cell
-    is fitted like ``kernel_svm_job`` on the same training rows.  Gammas are
+    is fitted like ``kernel_svm_job`` on the same training rows, with a
+    lighter kernel map by default (``max_landmarks`` Nystroem landmarks,
+    ``max_iter`` iterations), since the grid is 270 distributed fits.  Gammas are
     taken ``gammas_at_once`` at a time: their Nystroem maps are computed once
     and cached, and all their (C, gamma) fits are submitted together so
     Spark runs them as concurrent jobs.  Only one chunk of maps is cached at
