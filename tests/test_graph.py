@@ -136,3 +136,16 @@ def test_weighted_matches_dijkstra(spark, triples):
     got = weighted(spark, edges, edges[0][0])
     want = dijkstra(edges, edges[0][0])
     assert got == pytest.approx(want)
+
+
+def test_round_caps_raise_instead_of_returning_partial_results(spark):
+    lists = {i: [i + 1] for i in range(30)}
+    adj = adjacency(spark, lists)
+    verts, edges = graphs.adjacency_vertex_ids(adj), graphs.adjacency_edges(adj)
+    with pytest.raises(graph.NotConverged):
+        graph.hop_distances(verts, edges, 0, max_rounds=5)
+    with pytest.raises(graph.NotConverged):
+        graph.connected_components(verts, edges, max_rounds=1)
+    weighted_edges = spark.createDataFrame([(i, i + 1, 1.0) for i in range(30)], "src long, dst long, weight double")
+    with pytest.raises(graph.NotConverged):
+        graph.weighted_distances(graphs.edge_vertex_ids(weighted_edges), weighted_edges, 0, max_rounds=5)

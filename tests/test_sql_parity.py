@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what the SQL returns, on the smallest data set."""
+"""Every job with a plain-SQL statement of its result returns exactly what the SQL returns, on the smallest data set."""
 
 from __future__ import annotations
 

@@ -93,3 +93,15 @@ def test_sampled_counts_match_draws(spark, folder):
     for r in draws.select(tokens("line").alias("t")).collect():
         expected.update(r["t"])
     assert counts == dict(expected)
+
+
+def test_periodic_top_words_reports_while_running(spark, folder):
+    paths = fresh_paths()
+    query = word_streams.start_top_words(spark, folder, paths, n=2, interval="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert word_streams.latest_report(spark, paths).first()["report"] == "top-words = [ (cat , 3) , (dog , 3) ]"
+    reports = spark.read.parquet(paths.sub("reports")).select("batch_id").distinct().count()
+    assert reports >= 2

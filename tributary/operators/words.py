@@ -66,16 +66,22 @@ def word_counts(words: DataFrame, column: str = "word") -> DataFrame:
     return words.groupBy(F.col(column).alias("word")).agg(F.count(F.lit(1)).alias("count"))
 
 
-def running_word_counts(lines: DataFrame, n_buckets: int | None = None, rows_per_bucket: int = 1_000_000) -> DataFrame:
+def running_word_counts(
+    lines: DataFrame, n_buckets: int | None = None, rows_per_bucket: int = 1_000_000, ids: DataFrame | None = None
+) -> DataFrame:
     """``line_id, pos, word, count`` with the running count of each word at each occurrence.
 
     Occurrences are ordered by ``line_id`` then ``pos``.  Lines are cut into
     ``n_buckets`` line-id ranges (by default one per ``rows_per_bucket``
     lines), so a very frequent word is numbered by many tasks in parallel.
+    Range bounds are sampled from ``ids`` (a ``line_id`` column, by default
+    that of ``lines``); passing the raw table's ids avoids computing the
+    de-duplicated lines just to size the ranges.
     """
+    ids = (ids if ids is not None else lines).select("line_id")
     if n_buckets is None:
-        n_buckets = max(1, min(4096, -(-lines.count() // rows_per_bucket)))
-    bounds = quantile_bounds(lines.select("line_id"), "line_id", n_buckets)
+        n_buckets = max(1, min(4096, -(-ids.count() // rows_per_bucket)))
+    bounds = quantile_bounds(ids, "line_id", n_buckets)
     occ = token_rows(lines).withColumnRenamed("token", "word")
     return running_count(occ, "word", ["line_id", "pos"], "line_id", bounds)
 

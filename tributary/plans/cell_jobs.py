@@ -132,7 +132,7 @@ def drop_cell_table(spark: SparkSession, base: str, table: str = "powers") -> Da
     )
 
 
-# Reference SQL over tables named table_families and cell_puts.
+# Plain SQL stating the same results, over tables named table_families and cell_puts.
 _VALID_CTE = """
 declared AS (SELECT DISTINCT table_name, family FROM table_families),
 valid AS (SELECT p.* FROM cell_puts p JOIN declared d USING (table_name, family) WHERE p.value IS NOT NULL),

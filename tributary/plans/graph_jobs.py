@@ -91,7 +91,7 @@ def shortest_paths_job(spark: SparkSession, base: str, output: str, source: int
     write_vertex_values(shortest_paths(spark, base, source), output)
 
 
-# Reference SQL over tables named adjacency and weighted_edges.
+# Plain SQL stating the same results, over tables named adjacency and weighted_edges.
 _ADJ_CTE = """
 edges AS (SELECT DISTINCT vertex_id AS src, unnest(neighbors) AS dst FROM adjacency),
 vertices AS (SELECT vertex_id AS id FROM adjacency UNION SELECT dst FROM edges)

@@ -252,7 +252,7 @@ def gaussian_mixture_job_run(spark: SparkSession, base: str, k: int = 3) -> Data
     return ml.assign_components(model, pts)
 
 
-# Reference SQL over labeled_point_lines, named_point_lines and libsvm_lines.
+# Plain SQL stating the same results, over labeled_point_lines, named_point_lines and libsvm_lines.
 _NUM = r"[ \t]*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?[ \t]*"
 
 _LABELED_CTE = f"""

@@ -44,7 +44,7 @@ def product_sentiment(spark: SparkSession, base: str) -> DataFrame:
     return sentiment.product_sentiment(scores)
 
 
-# Reference SQL over tables named reviews and sentiment_terms.
+# Plain SQL stating the same results, over tables named reviews and sentiment_terms.
 _DELIMS = r"[\x09-\x0D\x20-\x2C\x2E-\x40\x5B-\x60\x7B\x7D\x7E]+"
 _SENTENCE = r"[^.!?\s][^.!?\n]*[.!?]*"
 

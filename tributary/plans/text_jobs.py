@@ -64,7 +64,8 @@ def top_n_report(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
 
 def running_word_counts(spark: SparkSession, base: str, n_buckets: int | None = None) -> DataFrame:
     """The running count of each word at every occurrence."""
-    return words.running_word_counts(_lines(spark, base), n_buckets=n_buckets)
+    raw = read_table(spark, base, "text_lines")
+    return words.running_word_counts(words.distinct_lines(raw), n_buckets=n_buckets, ids=raw)
 
 
 def top_words_per_file(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
@@ -104,7 +105,7 @@ def top_words_job(spark: SparkSession, base: str, n: int = 10) -> str:
     return top_n_report(spark, base, n).first()["report"]
 
 
-# Reference SQL over tables named text_lines and stop_words.
+# Plain SQL stating the same results, over tables named text_lines and stop_words.
 _DELIMS = r"[\x09-\x0D\x20-\x2C\x2E-\x40\x5B-\x60\x7B\x7D\x7E]+"
 
 _TOKENS_CTE = f"""

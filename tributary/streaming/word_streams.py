@@ -118,31 +118,56 @@ def _leaders_sink(spark: SparkSession, paths: StreamPaths, n: int):
     return merge
 
 
-def stream_top_words(
+def start_top_words(
     spark: SparkSession,
     base: str,
+    paths: StreamPaths,
     n: int = 10,
     interval: str = "1 second",
-    paths: StreamPaths | None = None,
     max_files_per_trigger: int = 1,
-    once: bool = True,
-) -> DataFrame:
-    """Current top-n normalised words, re-reported at every trigger while lines stream in.
+):
+    """Start reporting the top-n normalised words every ``interval``; returns the running query.
 
     Each trigger writes the leaders and the one-line ``top-words = [ ... ]``
-    report.  With ``once`` the stream reads what is available and stops;
-    otherwise it reports every ``interval`` until stopped.
+    report under ``paths``; read them with :func:`latest_leaders` and
+    :func:`latest_report`.  Stop the query to end the stream; starting again
+    with the same ``paths`` resumes from the checkpoint.
     """
-    paths = paths or stream_paths(spark, "top_words")
     use_disk_state(spark)
     counts = _counts_stream(spark, base, True, max_files_per_trigger)
     writer = _changelog_query(counts, paths, _leaders_sink(spark, paths, n))
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
-    query = writer.start()
+    return writer.trigger(processingTime=interval).start()
+
+
+def stream_top_words(
+    spark: SparkSession, base: str, n: int = 10, paths: StreamPaths | None = None, max_files_per_trigger: int = 1
+) -> DataFrame:
+    """Top-n normalised words after streaming every available file; one report per trigger.
+
+    The finite form of :func:`start_top_words`: it reads what is available
+    (``availableNow``), writing leaders and a report at every micro-batch,
+    and returns the final leaders.
+    """
+    paths = paths or stream_paths(spark, "top_words")
+    use_disk_state(spark)
+    counts = _counts_stream(spark, base, True, max_files_per_trigger)
+    query = _changelog_query(counts, paths, _leaders_sink(spark, paths, n)).trigger(availableNow=True).start()
     run_until_done(query)
     return latest_leaders(spark, paths)
 
 
+def start_word_counts(
+    spark: SparkSession, base: str, paths: StreamPaths, normalized: bool = False, interval: str = "10 seconds", max_files_per_trigger: int = 1
+):
+    """Start keeping cumulative word counts as files arrive; returns the running query.
+
+    Read the current counts at any time with :func:`current_counts`.
+    """
+    use_disk_state(spark)
+    counts = _counts_stream(spark, base, normalized, max_files_per_trigger)
+    return _changelog_query(counts, paths).trigger(processingTime=interval).start()
+
+
 def latest_leaders(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Leaders written by the last trigger."""
     leaders = read_batches(spark, paths.sub("leaders"), "rank int, word string, count long")
@@ -217,7 +242,7 @@ def sentence_pool(spark: SparkSession, base: str, n_buckets: int | None = None,
     if n_buckets is None:
         n_buckets = max(1, min(4096, -(-raw.count() // rows_per_bucket)))
     lines = words.distinct_lines(raw).where(F.size(tokens("line")) > 0)
-    bounds = ranking.quantile_bounds(lines.select("line_id"), "line_id", n_buckets)
+    bounds = ranking.quantile_bounds(raw.select("line_id"), "line_id", n_buckets)
     return ranking.ordinal(lines, "line_id", bounds, out="idx").select("idx", "line_id", "line")
 
 
@@ -314,7 +339,7 @@ def stream_normalized_word_counts(spark: SparkSession, base: str, paths: StreamP
     return stream_word_counts(spark, base, normalized=True, paths=paths)
 
 
-# Reference SQL for the sampled streams, over a table named text_lines.
+# Plain SQL stating the same results for the sampled streams, over a table named text_lines.
 _DELIMS = r"[\x09-\x0D\x20-\x2C\x2E-\x40\x5B-\x60\x7B\x7D\x7E]+"
 
 _SAMPLED_CTE = f"""
