@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Sides of a join that are broadcast only when they are known to hold at most
@@ -27,21 +29,26 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names, or an error if none is set.
+    """The shared checkpoint folder the session names.
 
     Iterative jobs cut their lineage with reliable checkpoints, which must live
     on storage every executor can reach.  The folder comes from the session
-    (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``); this
-    library never invents one.
+    (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``).  Only a
+    local-mode session without one (a single machine, as in tests) gets a
+    fresh scratch folder; on a cluster a missing setting is an error, never a
+    machine-local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    conf = spark.conf.get("spark.checkpoint.dir", None)
+    conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if conf:
         sc.setCheckpointDir(conf)
         return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tributary-checkpoints-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "no checkpoint folder: set spark.checkpoint.dir (or call setCheckpointDir) "
         "to a folder on shared storage before running iterative or streaming jobs"
