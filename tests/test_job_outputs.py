@@ -56,3 +56,23 @@ def test_existing_output_is_never_replaced(spark, small_dir):
     text_jobs.file_word_count_job(spark, small_dir, out)
     with pytest.raises(Exception):
         text_jobs.file_word_count_job(spark, small_dir, out)
+
+
+def test_prediction_tables_and_quarantines(spark, small_dir):
+    out = fresh("nb")
+    ml_jobs.naive_bayes_job_run(spark, small_dir, out)
+    assert spark.read.parquet(out).count() == ml_jobs.parse_feature_points(spark, small_dir).count()
+    out = fresh("svm")
+    ml_jobs.linear_svm_job_run(spark, small_dir, out)
+    assert set(spark.read.parquet(out).columns) == {"line_id", "prediction", "margin"}
+    out, bad = fresh("forest"), fresh("forest_bad")
+    ml_jobs.random_forest_job_run(spark, small_dir, out, score_base=small_dir, quarantine_output=bad)
+    bad_ids = {r["line_id"] for r in spark.read.parquet(bad).collect()}
+    assert bad_ids and spark.read.text(out).count() == ml_jobs.parse_feature_points(spark, small_dir).count()
+    out, bad = fresh("paths"), fresh("paths_bad")
+    graph_jobs.weighted_shortest_paths_job(spark, small_dir, out, bad)
+    reasons = {r["reason"] for r in spark.read.parquet(bad).collect()}
+    assert reasons <= {"null_weight", "nan_weight", "negative_weight"}
+    out = fresh("quarantine")
+    ml_jobs.write_quarantine(spark, small_dir, out)
+    assert {r["source"] for r in spark.read.parquet(out).collect()} <= {"named_point_lines", "labeled_point_lines", "libsvm_lines"}

@@ -86,6 +86,12 @@ def connected_components_job(spark: SparkSession, base: str, output: str) -> Non
     write_vertex_values(connected_components(spark, base), output)
 
 
+def weighted_shortest_paths_job(spark: SparkSession, base: str, output: str, quarantine_output: str, source: int = 1) -> None:
+    """Write least total weights from ``source`` as a Parquet table, and the refused edges beside it."""
+    graphs.rejected_weighted_edges(read_table(spark, base, "weighted_edges")).write.parquet(quarantine_output)
+    weighted_shortest_paths(spark, base, source).write.parquet(output)
+
+
 def shortest_paths_job(spark: SparkSession, base: str, output: str, source: int = 1) -> None:
     """Write ``id<TAB>distance`` lines of hop distances from ``source``."""
     write_vertex_values(shortest_paths(spark, base, source), output)

@@ -82,9 +82,43 @@ def random_forest_job(spark: SparkSession, base: str, vote: str = "hard") -> Dat
     return voted.select("line_id", "prediction", "features")
 
 
-def random_forest_job_run(spark: SparkSession, base: str, output: str) -> None:
-    """Write one ``(prediction,[f1,f2,...])`` text line per scoring line to ``output``."""
-    scored = random_forest_job(spark, base)
+def write_quarantine(spark: SparkSession, base: str, output: str) -> None:
+    """Write every invalid point line with its source table and reason as a Parquet table."""
+    quarantined_lines(spark, base).write.parquet(output)
+
+
+def write_predictions(predictions: DataFrame, output: str) -> None:
+    """Write ``line_id, prediction`` (and any further columns) as a Parquet table."""
+    predictions.write.parquet(output)
+
+
+def naive_bayes_job_run(spark: SparkSession, base: str, output: str) -> None:
+    """Fit naive Bayes and write every scoring line's prediction to ``output``."""
+    write_predictions(naive_bayes_job(spark, base), output)
+
+
+def linear_svm_job_run(spark: SparkSession, base: str, output: str) -> None:
+    """Fit the linear SVM and write every scoring line's prediction and margin to ``output``."""
+    write_predictions(linear_svm_job(spark, base), output)
+
+
+def random_forest_job_run(
+    spark: SparkSession, base: str, output: str, score_base: str | None = None, quarantine_output: str | None = None
+) -> None:
+    """Train on ``base``, score the lines of ``score_base`` (default ``base``), write text lines.
+
+    Writes one ``(prediction,[f1,f2,...])`` line per valid scoring line to
+    ``output`` and, when asked, the invalid lines of both inputs to
+    ``quarantine_output``.
+    """
+    train = _train(spark, base).cache()
+    model = ml.fit_forest(train, seed=FOREST_SEED)
+    scored = ml.hard_vote(model, _score(spark, score_base or base)).select("line_id", "prediction", "features")
+    if quarantine_output is not None:
+        bad = quarantined_lines(spark, base).where(F.col("source") == "labeled_point_lines")
+        if score_base and score_base != base:
+            bad = bad.unionByName(quarantined_lines(spark, score_base).where(F.col("source") == "labeled_point_lines"))
+        bad.write.parquet(quarantine_output)
     line = F.concat(
         F.lit("("), F.col("prediction").cast("string"), F.lit(",["),
         F.array_join(F.transform("features", lambda x: x.cast("string")), ","), F.lit("])"),
