@@ -27,8 +27,10 @@ CASES = [
     (cell_jobs.cell_version_counts, cell_jobs.CELL_VERSION_COUNTS_SQL),
     (cell_jobs.wide_row_sizes, cell_jobs.WIDE_ROW_SIZES_SQL),
     (cell_jobs.cell_table_job, cell_jobs.CELL_TABLE_JOB_SQL),
+    (cell_jobs.scan_cells_as_of, cell_jobs.SCAN_CELLS_AS_OF_SQL),
     (graph_jobs.adjacency_edges, graph_jobs.ADJACENCY_EDGES_SQL),
     (graph_jobs.adjacency_vertices, graph_jobs.ADJACENCY_VERTICES_SQL),
+    (graph_jobs.degree_distribution, graph_jobs.DEGREE_DISTRIBUTION_SQL),
     (graph_jobs.connected_components, graph_jobs.CONNECTED_COMPONENTS_SQL),
     (graph_jobs.component_sizes, graph_jobs.COMPONENT_SIZES_SQL),
     (graph_jobs.edge_list_components, graph_jobs.EDGE_LIST_COMPONENTS_SQL),

@@ -76,6 +76,21 @@ def scan_cell_columns(
     return cell_ops.scan(cell_ops.current_cells(_valid(spark, base, where)), table)
 
 
+def scan_cells_as_of(
+    spark: SparkSession, base: str, table: str = "powers", as_of: str = "2026-04-01 00:00:00+00:00"
+) -> DataFrame:
+    """Every cell of ``table`` as it stood at time ``as_of``, in key order.
+
+    ``as_of`` is a timestamp string; give it a zone offset to make it
+    independent of the session time zone.  Only puts logged at or before it
+    count (the filter reaches the Parquet scan); among them the usual rule
+    picks each cell's value.
+    """
+    cell_ops.require_table(_families(spark, base), table)
+    where = (F.col("table_name") == table) & (F.col("put_ts") <= F.lit(as_of).cast("timestamp"))
+    return cell_ops.scan(cell_ops.current_cells(_valid(spark, base, where)), table)
+
+
 def cells_to_rows(spark: SparkSession, base: str, table: str = "powers") -> DataFrame:
     """Each row key of ``table`` with its current cells nested by family and qualifier."""
     cur = cell_ops.current_cells(_valid(spark, base, F.col("table_name") == table))
@@ -190,3 +205,11 @@ CELLS_TO_ROWS_SQL = f"""WITH {_VALID_CTE},
 fams AS (SELECT row_key, family, map_from_entries(list(struct_pack(k := qualifier, v := value))) AS q
          FROM current WHERE table_name = 'powers' GROUP BY row_key, family)
 SELECT row_key, map_from_entries(list(struct_pack(k := family, v := q))) AS cells FROM fams GROUP BY row_key"""
+
+SCAN_CELLS_AS_OF_SQL = """
+WITH declared AS (SELECT DISTINCT table_name, family FROM table_families),
+valid AS (SELECT p.* FROM cell_puts p JOIN declared d USING (table_name, family)
+          WHERE p.value IS NOT NULL AND p.put_ts <= TIMESTAMPTZ '2026-04-01 00:00:00+00'),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY table_name, row_key, family, qualifier
+                                        ORDER BY version DESC, put_ts DESC, put_id DESC) AS rn FROM valid)
+SELECT row_key, family, qualifier, value, version FROM ranked WHERE rn = 1 AND table_name = 'powers'"""

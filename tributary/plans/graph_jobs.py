@@ -24,6 +24,12 @@ def adjacency_vertices(spark: SparkSession, base: str) -> DataFrame:
     return graphs.adjacency_vertices(_adjacency(spark, base))
 
 
+def degree_distribution(spark: SparkSession, base: str) -> DataFrame:
+    """``out_degree, in_degree, n_vertices``: how many vertices have each degree pair."""
+    verts = graphs.adjacency_vertices(_adjacency(spark, base))
+    return verts.groupBy("out_degree", "in_degree").agg(F.count(F.lit(1)).alias("n_vertices"))
+
+
 def connected_components(spark: SparkSession, base: str) -> DataFrame:
     """Every adjacency vertex labelled with the smallest id of its component."""
     adj = _adjacency(spark, base)
@@ -139,3 +145,9 @@ SELECT id AS vertex_id, CAST(coalesce(d, 2147483647) AS BIGINT) AS distance FROM
 
 REACHABILITY_SUMMARY_SQL = f"""WITH RECURSIVE {_BFS_CTE}
 SELECT CAST(1 AS BIGINT) AS source, count(*) AS n_reached, CAST(max(d) AS BIGINT) AS max_hops FROM dist"""
+
+DEGREE_DISTRIBUTION_SQL = f"""WITH {_ADJ_CTE},
+degrees AS (SELECT v.id, coalesce(len(list_distinct(a.neighbors)), 0) AS out_degree,
+                   (SELECT count(*) FROM edges e WHERE e.dst = v.id) AS in_degree
+            FROM vertices v LEFT JOIN adjacency a ON a.vertex_id = v.id)
+SELECT out_degree, in_degree, count(*) AS n_vertices FROM degrees GROUP BY out_degree, in_degree"""
