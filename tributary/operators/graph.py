@@ -138,15 +138,17 @@ def hop_distances(
 
 
 def weighted_distances(
-    vertices: DataFrame, edges: DataFrame, source: int, max_rounds: int | None = None
+    vertices: DataFrame, edges: DataFrame, source: int, max_rounds: int | None = None, consolidate_every: int = 8
 ) -> DataFrame:
     """``vertex_id, distance`` (least total weight from ``source``) for reached vertices only.
 
     Frontier Bellman-Ford over usable edges (``src, dst, weight``, weights
     non-negative): each round relaxes only the edges leaving vertices whose
     distance just improved, keeps strict improvements, and stops when none
-    remain.  The improvements are checkpointed each round and the distance
-    table is rebuilt from them.
+    remain.  The improvements are checkpointed each round (two Spark jobs:
+    the checkpoint and its count); the distance table is kept in memory and
+    checkpointed every ``consolidate_every`` rounds, which bounds its plan and
+    the recomputation after a lost executor.
     """
     spark = vertices.sparkSession
     checkpoint_dir(spark)
@@ -159,8 +161,9 @@ def weighted_distances(
     frontier, n_front = best, best.count()
     if n_front == 0:
         return best
+    held: list[DataFrame] = []
     cap = max_rounds if max_rounds is not None else vertices.count() + 1
-    for _ in range(cap):
+    for step in range(1, cap + 1):
         front = _bounded(frontier, n_front)
         offers = (
             front.join(links, front["vertex_id"] == links["src"])
@@ -173,9 +176,20 @@ def weighted_distances(
             .select("vertex_id", F.col("offer").alias("distance"))
             .checkpoint()
         )
+        for df in held[:-1]:
+            df.unpersist()
+        held = held[-1:]
         n_front = improved.count()
         if n_front == 0:
-            return best
-        best = best.join(_bounded(improved.select("vertex_id"), n_front), "vertex_id", "left_anti").unionByName(improved).checkpoint()
+            result = best.checkpoint()
+            for df in held:
+                df.unpersist()
+            return result
+        best = best.join(_bounded(improved.select("vertex_id"), n_front), "vertex_id", "left_anti").unionByName(improved)
+        if step % consolidate_every == 0:
+            best = best.checkpoint()
+        else:
+            best = best.persist()
+            held.append(best)
         frontier = improved
     raise NotConverged(f"weighted shortest paths did not finish in {cap} rounds")
