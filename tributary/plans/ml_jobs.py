@@ -9,10 +9,13 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml.classification import LinearSVC
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.hashing import hash_side
+from tributary.functions.text import decimal_value, is_decimal
 from tributary.operators import ml
 from tributary.sources import points
 from tributary.sources.tables import read_table
@@ -198,8 +201,8 @@ def svm_grid_search(
     train = parse_labeled_points(spark, base).cache()
     scored_lines = points.valid(points.feature_points(read_table(spark, base, "labeled_point_lines")))
     test = (
-        scored_lines.where(points.is_decimal(F.col("last_field")))
-        .withColumn("label", points.decimal_value(F.col("last_field")))
+        scored_lines.where(is_decimal(F.col("last_field")))
+        .withColumn("label", decimal_value(F.col("last_field")))
         .where(F.col("label").isin(0.0, 1.0))
         .select("line_id", "features", "label")
         .cache()
@@ -213,8 +216,8 @@ def svm_grid_search(
         maps = {}
         for gamma in gammas[at : at + gammas_at_once]:
             mapper = ml.nystroem_map(train, gamma, max_landmarks)
-            mapped_train = train.select(ml.array_to_vector(mapper(F.col("features"))).alias("rff"), "label").cache()
-            mapped_test = test.select(ml.array_to_vector(mapper(F.col("features"))).alias("rff"), "label").cache()
+            mapped_train = train.select(array_to_vector(mapper(F.col("features"))).alias("rff"), "label").cache()
+            mapped_test = test.select(array_to_vector(mapper(F.col("features"))).alias("rff"), "label").cache()
             mapped_train.count()
             mapped_test.count()
             maps[gamma] = (mapped_train, mapped_test)
@@ -222,7 +225,7 @@ def svm_grid_search(
         def cell(job: tuple[float, float]) -> tuple[float, float, int, int]:
             c, gamma = job
             mapped_train, mapped_test = maps[gamma]
-            model = ml.LinearSVC(
+            model = LinearSVC(
                 featuresCol="rff", labelCol="label", regParam=1.0 / (c * max(n_train, 1)),
                 maxIter=max_iter, tol=1e-4, fitIntercept=True, standardization=False,
             ).fit(mapped_train)

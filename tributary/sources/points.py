@@ -28,7 +28,7 @@ def _values(parts: Column, start: int, length: int) -> Column:
 
 def _strip_quotes(title: Column) -> Column:
     quoted = title.startswith('"') & title.endswith('"') & (F.length(title) >= 2)
-    return F.when(quoted, F.expr("substring(_title, 2, length(_title) - 2)")).otherwise(title)
+    return F.when(quoted, title.substr(F.lit(2), F.length(title) - 2)).otherwise(title)
 
 
 def named_points(lines: DataFrame) -> DataFrame:
