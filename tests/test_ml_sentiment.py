@@ -179,3 +179,9 @@ def test_weighted_kernel_svm_ignores_zero_weight_rows(spark):
     pred = ml.kernel_svm_predict(model, mapper, df.where("w > 0"))
     acc = pred.where(F.col("prediction") == F.col("label")).count() / 300
     assert acc > 0.9
+
+
+def test_titles_keep_quotes_on_request(spark):
+    df = spark.createDataFrame([(1, '"Quoted",1,2,3,4,5,6,7,8,9,10,11')], NAMED_POINT_LINES)
+    assert points.valid(points.named_points(df, keep_quotes=True)).first()["title"] == '"Quoted"'
+    assert points.valid(points.named_points(df)).first()["title"] == "Quoted"

@@ -31,11 +31,12 @@ def _strip_quotes(title: Column) -> Column:
     return F.when(quoted, title.substr(F.lit(2), F.length(title) - 2)).otherwise(title)
 
 
-def named_points(lines: DataFrame) -> DataFrame:
+def named_points(lines: DataFrame, keep_quotes: bool = False) -> DataFrame:
     """``line_id, title, features, reason`` for title-plus-11-numbers lines.
 
     Commas split fields without honouring quotes, so a comma inside a title
-    makes the line invalid.  One pair of enclosing double quotes is removed.
+    makes the line invalid.  One pair of enclosing double quotes is removed
+    unless ``keep_quotes``.
     """
     parts = F.split("line", ",", -1)
     staged = lines.select("line_id", parts.alias("_parts")).withColumn("_title", F.col("_parts")[0])
@@ -46,7 +47,7 @@ def named_points(lines: DataFrame) -> DataFrame:
     )
     return staged.select(
         "line_id",
-        _strip_quotes(F.col("_title")).alias("title"),
+        (F.col("_title") if keep_quotes else _strip_quotes(F.col("_title"))).alias("title"),
         F.when(reason.isNull(), _values(F.col("_parts"), 2, n)).alias("features"),
         reason.alias("reason"),
     )
