@@ -149,3 +149,15 @@ def test_round_caps_raise_instead_of_returning_partial_results(spark):
     weighted_edges = spark.createDataFrame([(i, i + 1, 1.0) for i in range(30)], "src long, dst long, weight double")
     with pytest.raises(graph.NotConverged):
         graph.weighted_distances(graphs.edge_vertex_ids(weighted_edges), weighted_edges, 0, max_rounds=5)
+
+
+def test_weighted_paths_on_the_edge_table_match_dijkstra(spark, data_root):
+    from tributary.plans import graph_jobs
+
+    base = f"{data_root}/sf0.01"
+    raw = spark.read.parquet(f"{base}/weighted_edges.parquet").collect()
+    usable = [(r["src"], r["dst"], r["weight"]) for r in raw if r["weight"] is not None and r["weight"] == r["weight"] and r["weight"] >= 0]
+    want = dijkstra(usable, 1)
+    got = {r["vertex_id"]: r["distance"] for r in graph_jobs.weighted_shortest_paths(spark, base, 1).collect()}
+    assert {v: d for v, d in got.items() if d is not None} == pytest.approx(want)
+    assert {v for v, d in got.items() if d is None} == ({r["src"] for r in raw} | {r["dst"] for r in raw} | {1}) - set(want)

@@ -114,6 +114,7 @@ def hop_distances(
     )
     reached = start.checkpoint()
     frontier, n_front = reached, reached.count()
+    n_reached = n_front
     if n_front == 0:
         return reached
     cap = max_rounds if max_rounds is not None else vertices.count() + 1
@@ -123,13 +124,14 @@ def hop_distances(
             front.join(links, front["vertex_id"] == links["src"])
             .select(F.col("dst").alias("vertex_id"))
             .distinct()
-            .join(reached.select("vertex_id"), "vertex_id", "left_anti")
+            .join(_bounded(reached.select("vertex_id"), n_reached), "vertex_id", "left_anti")
             .select("vertex_id", F.lit(step).cast("long").alias("distance"))
             .checkpoint()
         )
         n_front = nxt.count()
         if n_front == 0:
             return reached
+        n_reached += n_front
         reached = reached.unionByName(nxt)
         if step % consolidate_every == 0:
             reached = reached.checkpoint()
@@ -159,6 +161,7 @@ def weighted_distances(
         .checkpoint()
     )
     frontier, n_front = best, best.count()
+    n_best = n_front
     if n_front == 0:
         return best
     held: list[DataFrame] = []
@@ -170,21 +173,24 @@ def weighted_distances(
             .groupBy(F.col("dst").alias("vertex_id"))
             .agg(F.min(F.col("distance") + F.col("weight")).alias("offer"))
         )
-        improved = (
-            offers.join(best, "vertex_id", "left")
+        marked = (
+            offers.join(_bounded(best, n_best), "vertex_id", "left")
             .where(F.col("distance").isNull() | (F.col("offer") < F.col("distance")))
-            .select("vertex_id", F.col("offer").alias("distance"))
+            .select("vertex_id", F.col("offer").alias("off"), F.col("distance").isNull().alias("new"))
             .checkpoint()
         )
         for df in held[:-1]:
             df.unpersist()
         held = held[-1:]
-        n_front = improved.count()
+        counts = marked.agg(F.count(F.lit(1)).alias("n"), F.count_if("new").alias("n_new")).first()
+        n_front = counts["n"]
         if n_front == 0:
             result = best.checkpoint()
             for df in held:
                 df.unpersist()
             return result
+        n_best += counts["n_new"]
+        improved = marked.select("vertex_id", F.col("off").alias("distance"))
         best = best.join(_bounded(improved.select("vertex_id"), n_front), "vertex_id", "left_anti").unionByName(improved)
         if step % consolidate_every == 0:
             best = best.checkpoint()
