@@ -105,3 +105,30 @@ def test_periodic_top_words_reports_while_running(spark, folder):
     assert word_streams.latest_report(spark, paths).first()["report"] == "top-words = [ (cat , 3) , (dog , 3) ]"
     reports = spark.read.parquet(paths.sub("reports")).select("batch_id").distinct().count()
     assert reports >= 2
+
+
+def test_restart_picks_up_only_new_files(spark, folder):
+    paths = fresh_paths()
+    first = sorted(r["line_id"] for r in word_streams.ingest_lines(spark, folder, paths=paths).collect())
+    assert first == [1, 2, 3, 4, 5, 6]
+    late = [(7, "/h", 1, "late cat", TS - dt.timedelta(days=2)), (5, "/g", 2, "Dog DOG bird", TS)]
+    tmp = f"{folder}/_tmp_late"
+    spark.createDataFrame(late, TEXT_LINES).coalesce(1).write.parquet(tmp)
+    part = [f for f in os.listdir(tmp) if f.endswith(".parquet")][0]
+    os.rename(f"{tmp}/{part}", f"{folder}/text_lines_9.parquet")
+    again = sorted(r["line_id"] for r in word_streams.ingest_lines(spark, folder, paths=paths).collect())
+    assert again == [1, 2, 3, 4, 5, 6, 7]
+
+
+def test_cell_upserts_restart_without_double_application(spark, small_dir):
+    from tributary.plans import cell_jobs
+    from tributary.sources.cell_store import CellStore
+    from tributary.streaming import cell_streams
+
+    store = CellStore(spark)
+    paths = fresh_paths()
+    cell_streams.stream_cell_upserts(spark, small_dir, store=store, paths=paths)
+    got = cell_streams.stream_cell_upserts(spark, small_dir, store=store, paths=paths)
+    assert rows(got.collect()) == rows(cell_jobs.put_cells(spark, small_dir).collect())
+    refused = store.rejected().groupBy("put_id").count().where("count > 1").count()
+    assert refused == 0 and store.rejected().count() == cell_jobs.rejected_cell_puts(spark, small_dir).count()

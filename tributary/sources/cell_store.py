@@ -52,6 +52,15 @@ class CellStore:
     def _table(self, name: str) -> str:
         return f"{self.database}.{_ident(name)}"
 
+    def _read(self, qualified: str) -> DataFrame:
+        """A table of the store, with its file listing refreshed.
+
+        Writes may come from another session (a stream's micro-batches run
+        in a cloned one), so cached listings are dropped before reading.
+        """
+        self.spark.catalog.refreshTable(qualified)
+        return self.spark.table(qualified)
+
     def tables(self) -> list[str]:
         """Names of the wide-column tables in the store."""
         rows = self.spark.sql(f"SHOW TABLES IN {self.database}").collect()
@@ -93,14 +102,14 @@ class CellStore:
         declared = self.declarations()
         classified = cell_ops.classify_puts(puts, declared.withColumn("declared_ts", F.current_timestamp()))
         refused = classified.where(F.col("reason").isNotNull()).select("put_id", "table_name", "family", "reason")
-        known = self.spark.table(f"{self.database}.rejected_puts").select("put_id")
+        known = self._read(f"{self.database}.rejected_puts").select("put_id")
         new_refused = refused.dropDuplicates(["put_id"]).join(known, "put_id", "left_anti")
         new_refused.checkpoint().write.insertInto(f"{self.database}.rejected_puts")
         valid = classified.where(F.col("reason").isNull()).drop("reason")
         for name in self.tables():
             incoming = valid.where(F.col("table_name") == name)
             touched = incoming.select("family").distinct()
-            existing = self.spark.table(self._table(name)).join(F.broadcast(touched), "family", "left_semi")
+            existing = self._read(self._table(name)).join(F.broadcast(touched), "family", "left_semi")
             merged = cell_ops.current_cells(
                 existing.withColumn("table_name", F.lit(name)).unionByName(incoming.select(existing.columns + ["table_name"]))
             )
@@ -109,7 +118,7 @@ class CellStore:
 
     def cells(self, name: str) -> DataFrame:
         """Current cells of table ``name``."""
-        return self.spark.table(self._table(name)).withColumn("table_name", F.lit(name))
+        return self._read(self._table(name)).withColumn("table_name", F.lit(name))
 
     def scan(self, name: str) -> DataFrame:
         """Current cells of ``name`` in row-key, family, qualifier order."""
@@ -129,7 +138,7 @@ class CellStore:
 
     def rejected(self) -> DataFrame:
         """Quarantined puts with their reasons."""
-        return self.spark.table(f"{self.database}.rejected_puts")
+        return self._read(f"{self.database}.rejected_puts")
 
     def drop_table(self, name: str) -> None:
         """Disable and drop table ``name`` with all its cells."""
