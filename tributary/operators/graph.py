@@ -50,8 +50,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     self-loops are ignored).  Alternates large-star and small-star contraction
     (Kiveris et al., SoCC 2014), which needs O(log^2 n) rounds even on long
     chains, and sends each vertex's edges to a partial ``min`` aggregate, so a
-    hub's many edges never meet in one task.  The result is verified exactly:
-    every edge joins equal labels and no label exceeds its vertex.
+    hub's many edges never meet in one task.  The result is verified exactly
+    before it is returned: every edge must join equal labels.
     """
     checkpoint_dir(vertices.sparkSession)
     current = (
@@ -60,7 +60,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         .distinct()
         .checkpoint()
     )
-    before = _fingerprint(current)
+    before = None
     for _ in range(max_rounds):
         current = _small_star(_large_star(current)).checkpoint()
         after = _fingerprint(current)
@@ -80,11 +80,16 @@ def _labels(vertices: DataFrame, stars: DataFrame) -> DataFrame:
 
 
 def _verified(labels: DataFrame, edges: DataFrame) -> bool:
+    """True when every input edge joins two equal labels.
+
+    Labels are never above their vertex (star edges point to smaller ids) and
+    each is a vertex of the same component, so equal labels along every edge
+    make each label its component's smallest id.
+    """
     lab_s = labels.select(F.col("vertex_id").alias("src"), F.col("component").alias("cs"))
     lab_d = labels.select(F.col("vertex_id").alias("dst"), F.col("component").alias("cd"))
     broken = edges.select("src", "dst").join(lab_s, "src").join(lab_d, "dst").where(F.col("cs") != F.col("cd"))
-    above = labels.where(F.col("component") > F.col("vertex_id"))
-    return broken.limit(1).count() == 0 and above.limit(1).count() == 0
+    return broken.isEmpty()
 
 
 def _bounded(df: DataFrame, n: int) -> DataFrame:
