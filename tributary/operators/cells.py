@@ -120,12 +120,14 @@ def require_table(families: DataFrame, table: str) -> None:
 
 
 def require_families(families: DataFrame, table: str, wanted: Sequence[str]) -> None:
-    """Raise ``ValueError`` unless every family in ``wanted`` is declared for ``table``."""
-    have = {
-        r["family"]
-        for r in families.where(F.col("table_name") == table).select("family").distinct().limit(10_000).collect()
-    }
-    missing = sorted(set(wanted) - have)
+    """Raise ``ValueError`` unless every family in ``wanted`` is declared for ``table``.
+
+    The requested names are anti-joined against the declarations, so only the
+    missing ones (at most ``len(wanted)``) come back to the driver.
+    """
+    asked = families.sparkSession.createDataFrame([(f,) for f in sorted(set(wanted))], "family string")
+    declared = families.where(F.col("table_name") == table).select("family")
+    missing = sorted(r["family"] for r in asked.join(declared, "family", "left_anti").collect())
     if missing:
         raise ValueError(f"table {table!r} has no families {missing}")
 
