@@ -185,3 +185,16 @@ def test_titles_keep_quotes_on_request(spark):
     df = spark.createDataFrame([(1, '"Quoted",1,2,3,4,5,6,7,8,9,10,11')], NAMED_POINT_LINES)
     assert points.valid(points.named_points(df, keep_quotes=True)).first()["title"] == '"Quoted"'
     assert points.valid(points.named_points(df)).first()["title"] == "Quoted"
+
+
+def test_large_lexicon_path_matches_inline_path(spark, small_dir, monkeypatch):
+    from tests.conftest import rows
+
+    reviews = spark.read.parquet(f"{small_dir}/reviews.parquet").select("review_id", "text")
+    lex = spark.read.parquet(f"{small_dir}/sentiment_terms.parquet")
+    inline_sent = rows(sentiment.score_sentences(reviews, lex).collect())
+    inline_docs = rows(sentiment.document_sentiment(reviews, lex).collect())
+    monkeypatch.setattr(sentiment, "MAX_LITERAL_TERMS", 0)
+    assert sentiment.lexicon_map(lex) is None
+    assert rows(sentiment.score_sentences(reviews, lex).collect()) == inline_sent
+    assert rows(sentiment.document_sentiment(reviews, lex).collect()) == inline_docs

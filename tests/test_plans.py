@@ -48,3 +48,26 @@ def test_counts_do_not_depend_on_partitioning(spark, texts, parts):
     one = words.word_counts(words.token_rows(words.distinct_lines(df)), "token")
     many = words.word_counts(words.token_rows(words.distinct_lines(df.repartition(parts))), "token")
     assert rows(one.collect()) == rows(many.collect())
+
+
+def test_shuffle_fallbacks_give_the_same_answers(spark, small_dir, monkeypatch):
+    from tributary import session
+    from tributary.plans import graph_jobs
+
+    small = {
+        "top": rows(text_jobs.top_words(spark, small_dir).collect()),
+        "cells": rows(cell_jobs.put_cells(spark, small_dir).collect()),
+        "hops": rows(graph_jobs.shortest_paths(spark, small_dir).collect()),
+        "weighted": rows(graph_jobs.weighted_shortest_paths(spark, small_dir).collect()),
+    }
+    monkeypatch.setattr(session, "MAX_BROADCAST_ROWS", 0)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" not in plan(text_jobs.top_words(spark, small_dir))
+        assert rows(text_jobs.top_words(spark, small_dir).collect()) == small["top"]
+        assert rows(cell_jobs.put_cells(spark, small_dir).collect()) == small["cells"]
+        assert rows(graph_jobs.shortest_paths(spark, small_dir).collect()) == small["hops"]
+        assert rows(graph_jobs.weighted_shortest_paths(spark, small_dir).collect()) == small["weighted"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.session import MAX_BROADCAST_ROWS, checkpoint_dir
+from tributary import session
+from tributary.session import checkpoint_dir
 
 UNREACHABLE = 2147483647
 
@@ -94,7 +95,7 @@ def _verified(labels: DataFrame, edges: DataFrame) -> bool:
 
 def _bounded(df: DataFrame, n: int) -> DataFrame:
     """Broadcast ``df`` when its counted size ``n`` is within the broadcast limit."""
-    return F.broadcast(df) if n <= MAX_BROADCAST_ROWS else df
+    return F.broadcast(df) if n <= session.MAX_BROADCAST_ROWS else df
 
 
 def hop_distances(

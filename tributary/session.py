@@ -55,6 +55,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     )
 
 
-def bounded_rows(df: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` holds at most ``limit`` rows (counts at most limit+1 rows)."""
+def bounded_rows(df: DataFrame, limit: int | None = None) -> bool:
+    """True when ``df`` holds at most ``limit`` rows (default ``MAX_BROADCAST_ROWS``; counts at most limit+1 rows)."""
+    limit = MAX_BROADCAST_ROWS if limit is None else limit
     return df.limit(limit + 1).count() <= limit
