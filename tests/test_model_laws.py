@@ -93,6 +93,9 @@ def test_kmeans_laws(spark, small_dir):
     for r in rows:
         d = {c: sum((a - b) ** 2 for a, b in zip(feats[r["line_id"]], cen)) for c, cen in centres.items()}
         assert d[r["cluster"]] <= min(d.values()) * (1 + 1e-9) + 1e-9
+    for c, centre in centres.items():
+        pts = np.array([feats[r["line_id"]] for r in rows if r["cluster"] == c])
+        assert np.allclose(pts.mean(0), centre, rtol=1e-4, atol=1e-9)
     members = ml_jobs.cluster_members(spark, small_dir).collect()
     assert sum(m["n_members"] for m in members) == len(feats)
     for m in members:
