@@ -1,10 +1,12 @@
 """Iterative graph algorithms as loops of joins and aggregates.
 
-Each round is a handful of DataFrame operations whose result is cut from its
-lineage with a reliable checkpoint (the session's shared checkpoint folder),
-so plans stay small and a lost executor recomputes at most one round.  Only
-small convergence figures come back to the driver.  Reaching the round cap
-raises instead of returning partial results.
+Each round is a handful of DataFrame operations.  Round results are cut from
+their lineage with reliable checkpoints in the session's shared checkpoint
+folder (every round for frontiers and edge sets, every few rounds for
+accumulated tables), so plans stay small and a lost executor recomputes only
+the rounds since the last checkpoint.  Only small figures (counts, a
+fingerprint) come back to the driver.  Reaching the round cap raises instead
+of returning partial results.
 """
 
 from __future__ import annotations
