@@ -83,3 +83,15 @@ def test_store_round_trip_is_idempotent(spark):
         store.scan_columns("t", [("misc", "q")])
     store.drop_table("t")
     assert store.tables() == []
+
+
+def test_cell_table_job_prints_the_scan_in_key_order(spark, small_dir, capsys):
+    from tributary.plans import cell_jobs
+
+    lines = cell_jobs.cell_table_job_run(spark, small_dir, CellStore(spark))
+    rows = cell_jobs.cell_table_job(spark, small_dir).collect()
+    assert [line.split(" ")[0] for line in lines] == [r["row_key"] for r in rows]
+    assert [line.split(" ")[0] for line in lines] == sorted(line.split(" ")[0] for line in lines)
+    first = rows[0]
+    assert lines[0] == f"{first['row_key']} name={first['name'] or ''} city={first['city'] or ''} level={first['level'] or ''}"
+    assert capsys.readouterr().out.splitlines() == lines
