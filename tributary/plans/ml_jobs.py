@@ -182,21 +182,21 @@ def svm_grid_search(
     base: str,
     c_exponents: range = range(-5, 10),
     gamma_exponents: range = range(-15, 3),
-    max_landmarks: int = 256,
-    max_iter: int = 30,
+    n_features: int = 256,
+    max_iter: int = 50,
     parallelism: int = 8,
     gammas_at_once: int = 1,
 ) -> DataFrame:
     """Correct test predictions of the kernel SVM for every (C, gamma) = powers of two.
 
     Test rows are valid scoring rows whose last field is 0 or 1.  Every cell
-    is fitted like ``kernel_svm_job`` on the same training rows, with a
-    lighter kernel map by default (``max_landmarks`` Nystroem landmarks,
-    ``max_iter`` iterations), since the grid is 270 distributed fits.  Gammas are
-    taken ``gammas_at_once`` at a time: their Nystroem maps are computed once
-    and cached, and all their (C, gamma) fits are submitted together so
-    Spark runs them as concurrent jobs.  Only one chunk of maps is cached at
-    any time.
+    fits the same soft-margin SVM as ``kernel_svm_job`` on the same training
+    rows; the kernel is approximated with ``n_features`` random Fourier
+    features, whose bounded, well-conditioned values let each of the 270
+    distributed fits converge in few optimizer steps.  Gammas are taken
+    ``gammas_at_once`` at a time: their feature maps are computed once and
+    cached, and all their (C, gamma) fits are submitted together so Spark
+    runs them as concurrent jobs.  Only one chunk of maps is cached at a time.
     """
     train = parse_labeled_points(spark, base).cache()
     scored_lines = points.valid(points.feature_points(read_table(spark, base, "labeled_point_lines")))
@@ -215,7 +215,7 @@ def svm_grid_search(
     for at in range(0, len(gammas), gammas_at_once):
         maps = {}
         for gamma in gammas[at : at + gammas_at_once]:
-            mapper = ml.nystroem_map(train, gamma, max_landmarks)
+            mapper = ml.fourier_map(points.N_LABELED_FEATURES, gamma, n_features)
             mapped_train = train.select(array_to_vector(mapper(F.col("features"))).alias("rff"), "label").cache()
             mapped_test = test.select(array_to_vector(mapper(F.col("features"))).alias("rff"), "label").cache()
             mapped_train.count()
