@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,10 +33,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Iterative jobs cut their lineage with reliable checkpoints, which must live
     on storage every executor can reach.  The folder comes from the session
-    (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``).  Only a
-    local-mode session without one (a single machine, as in tests) gets a
-    fresh scratch folder; on a cluster a missing setting is an error, never a
-    machine-local folder.
+    (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``).  A
+    local-mode session without one (a single machine) uses a folder inside its
+    warehouse; on a cluster a missing setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -47,7 +46,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         sc.setCheckpointDir(conf)
         return sc.getCheckpointDir()
     if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tributary-checkpoints-"))
+        sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints")
         return sc.getCheckpointDir()
     raise RuntimeError(
         "no checkpoint folder: set spark.checkpoint.dir (or call setCheckpointDir) "
@@ -59,3 +58,15 @@ def bounded_rows(df: DataFrame, limit: int | None = None) -> bool:
     """True when ``df`` holds at most ``limit`` rows (default ``MAX_BROADCAST_ROWS``; counts at most limit+1 rows)."""
     limit = MAX_BROADCAST_ROWS if limit is None else limit
     return df.limit(limit + 1).count() <= limit
+
+
+def written(df: DataFrame, *partition_by: str) -> DataFrame:
+    """``df`` as a Parquet table in the shared checkpoint folder, in one subfolder for each value of ``partition_by``.
+
+    This cuts the lineage and lets later steps read only the columns they
+    need; Spark also knows the table's size, which it plans joins by.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path, partitionBy=list(partition_by) or None)
+    return spark.read.schema(df.schema).parquet(path)
