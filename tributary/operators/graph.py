@@ -34,13 +34,13 @@ def _large_star(edges: DataFrame) -> DataFrame:
     sym = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         edges.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
     )
-    least = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    least = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).checkpoint()
     return sym.where(F.col("v") > F.col("u")).join(least, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link a vertex and its smaller neighbours to the smallest of them."""
-    least = edges.groupBy("hi").agg(F.min("lo").alias("m"))
+    least = edges.groupBy("hi").agg(F.min("lo").alias("m")).checkpoint()
     moved = edges.join(least, "hi").where(F.col("lo") != F.col("m")).select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
     centre = least.select(F.col("hi"), F.col("m").alias("lo"))
     return moved.unionByName(centre).distinct()
@@ -52,9 +52,11 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     ``vertices`` has ``id``; ``edges`` has ``src, dst`` (direction, repeats and
     self-loops are ignored).  Alternates large-star and small-star contraction
     (Kiveris et al., SoCC 2014), which needs O(log^2 n) rounds even on long
-    chains, and sends each vertex's edges to a partial ``min`` aggregate, so a
-    hub's many edges never meet in one task.  The result is verified exactly
-    before it is returned: every edge must join equal labels.
+    chains.  Each vertex's edges are summed up by a partial ``min`` aggregate,
+    which is checkpointed before the edges are joined to it: both sides of that
+    join then come straight from a shuffle, so Spark can split a hub's edges
+    over many tasks.  The result is verified exactly before it is returned:
+    every edge must join equal labels.
     """
     checkpoint_dir(vertices.sparkSession)
     current = (
