@@ -6,8 +6,20 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tributary.llm import exact_dedup, packing, token_counts, token_files, warc
+from pyspark.sql import functions as F
+
+from tributary.llm import (
+    decontamination,
+    exact_dedup,
+    language,
+    line_dedup,
+    near_dedup,
+    packing,
+    quality,
+    token_counts,
+    token_files,
+    warc,
+)
 from tributary.session import checkpoint_dir
 
 
@@ -49,3 +61,32 @@ def store_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     return token_files.stored_tokens(
         _table(spark, folder, "documents"), _new_folder(spark, "token-files"), _tokenizer("byte_bpe_50k.json")
     )
+
+
+def label_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, by a model learned from those that are not held out."""
+    docs = _table(spark, folder, "documents")
+    found = language.predict_languages(docs, language.learn_languages(docs))
+    return found.select("doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def find_test_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that documents contain."""
+    return decontamination.contained_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def group_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """For every line of the documents, the equal or similar line that stays."""
+    return line_dedup.line_groups(_table(spark, folder, "documents"))
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, by a model learned from the labels of those that are not held out."""
+    docs = _table(spark, folder, "documents")
+    scored = quality.quality_scores(docs, quality.learn_quality(docs, _table(spark, folder, "labels")))
+    return scored.select("doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the group of near copies it belongs to."""
+    return near_dedup.near_duplicates(_table(spark, folder, "documents"))
