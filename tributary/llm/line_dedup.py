@@ -50,7 +50,9 @@ def _similar_lines(docs: DataFrame, firsts: DataFrame, percent: int, least_chars
     pairs = starred.where("key != other").unionByName(paired)
     pairs = written(pairs.select(F.greatest("key", "other").alias("src"), F.least("key", "other").alias("dst")).distinct())
 
-    signature = lambda end: mins.select(F.col("key").alias(end), F.array(*names).alias(f"{end}_mins"))
+    # Seven bits of each minhash are enough to count how many agree.
+    short = F.array(*(F.col(name).bitwiseAND(F.lit(127)).cast("tinyint") for name in names))
+    signature = lambda end: mins.select(F.col("key").alias(end), short.alias(f"{end}_mins"))
     agreeing = F.size(F.filter(F.arrays_zip("src_mins", "dst_mins"), lambda x: x["src_mins"] == x["dst_mins"]))
     close = written(pairs.join(signature("src"), "src").join(signature("dst"), "dst").where(agreeing >= LEAST_AGREEING).select("src", "dst"))
 

@@ -66,7 +66,9 @@ def candidate_families(sets: DataFrame) -> DataFrame:
     full = written(keyed.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high"))
     met = keyed.join(full, "key").select("doc_id", F.explode(F.array("low", "high")).alias("other")).where("doc_id != other")
     links = written(met.select(F.greatest("doc_id", "other").alias("src"), F.least("doc_id", "other").alias("dst")).distinct())
-    mins = lambda end: sets.select(F.col("doc_id").alias(end), F.col("mins").alias(f"{end}_mins"))
+    # Seven bits of each minhash are enough to count how many agree.
+    short = F.transform("mins", lambda x: x.bitwiseAND(F.lit(127)).cast("tinyint"))
+    mins = lambda end: sets.select(F.col("doc_id").alias(end), short.alias(f"{end}_mins"))
     agreeing = F.size(F.filter(F.arrays_zip("src_mins", "dst_mins"), lambda x: x["src_mins"] == x["dst_mins"]))
     close = written(links.join(mins("src"), "src").join(mins("dst"), "dst").where(agreeing >= LEAST_AGREEING).select("src", "dst"))
     members = close.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
