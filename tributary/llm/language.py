@@ -109,8 +109,8 @@ def learn_languages(docs: DataFrame, most_docs: int = 4000, most_words: int = 25
     of each ``most_words`` words in a row from a place that the hash picks.
     """
     known = docs.where("lang is not null and text is not null and doc_id is not null").where(~held_out(F.col("doc_id")))
-    picked = known.select("doc_id", "text", "lang").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_docs)
-    words = picked.select("doc_id", "lang", F.split("text", r"[\x20\x09-\x0D]+").alias("words"))
+    picked = known.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_docs)
+    words = known.join(F.broadcast(picked), "doc_id").select("doc_id", "lang", F.split("text", r"[\x20\x09-\x0D]+").alias("words"))
     start = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.size("words") - most_words, F.lit(0)) + 1).cast("int") + 1
     rows = words.select("doc_id", "lang", F.array_join(F.slice("words", start, most_words), " ").alias("text")).toPandas()
     rows = rows.sort_values(["doc_id"], kind="stable")

@@ -18,34 +18,36 @@ BLOCK_SCHEMA = (
 )
 
 
-def compress(ids: np.ndarray, first_rule: int, rounds: int = 6, most_rules: int = 1 << 14, least: int = 8) -> tuple[np.ndarray, np.ndarray]:
+def compress(ids: np.ndarray, first_rule: int, rounds: int = 6, most_rules: int = 1 << 16, least: int = 8) -> tuple[np.ndarray, np.ndarray]:
     """A Re-Pair grammar of ``ids`` (all below ``first_rule``): (rules as (left, right) rows, remaining symbols).
 
     Each round replaces the most frequent pairs of neighbours by new symbols,
     ``first_rule`` and up.  Within a round a symbol is only ever the left or
-    only ever the right part of a pair, so no two replacements overlap.
+    only ever the right part of a pair, so no two replacements overlap.  All
+    symbols stay below 65,536, so a pair fits into 32 bits.
     """
+    most_rules = min(most_rules, (1 << 16) - first_rule)
     symbols, rules = ids.astype(np.uint32), np.zeros((0, 2), np.uint32)
     for _ in range(rounds):
         room = most_rules - len(rules)
         if len(symbols) < 2 or not room:
             break
-        pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
+        pairs = symbols[:-1] << np.uint32(16) | symbols[1:]
         ordered = np.sort(pairs)
-        edge = np.flatnonzero(np.diff(ordered, prepend=ordered[0] ^ np.uint64(1), append=ordered[-1] ^ np.uint64(1)))
+        edge = np.flatnonzero(np.diff(ordered, prepend=ordered[0] ^ np.uint32(1), append=ordered[-1] ^ np.uint32(1)))
         found, count = ordered[edge[:-1]], np.diff(edge)
         found, count = found[count >= least], count[count >= least]
         best = found[np.argsort(count, kind="stable")[::-1][: 4 * -(-most_rules // rounds)]]
         side = np.zeros(first_rule + len(rules), np.int8)  # 1: left part, 2: right part
         chosen = []
         for pair in best.tolist():
-            left, right = pair >> 32, pair & 0xFFFFFFFF
+            left, right = pair >> 16, pair & 0xFFFF
             if left != right and side[left] != 2 and side[right] != 1 and len(chosen) < room:
                 side[left], side[right] = 1, 2
                 chosen.append(pair)
         if not chosen:
             break
-        chosen = np.sort(np.array(chosen, np.uint64))
+        chosen = np.sort(np.array(chosen, np.uint32))
         at = np.flatnonzero((side[symbols[:-1]] == 1) & (side[symbols[1:]] == 2))
         rule = np.minimum(np.searchsorted(chosen, pairs[at]), len(chosen) - 1)
         hit = chosen[rule] == pairs[at]
@@ -54,7 +56,7 @@ def compress(ids: np.ndarray, first_rule: int, rounds: int = 6, most_rules: int
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
         symbols = symbols[keep]
-        new = np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)
+        new = np.stack([chosen >> np.uint32(16), chosen & np.uint32(0xFFFF)], 1)
         rules = np.concatenate([rules, new])
     return rules, symbols
 
@@ -102,7 +104,6 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     remaining ``symbols``, 16 bits wide.  ``first_rule`` is the vocabulary's
     size; shards and blocks rise with ``doc_id``.
     """
-    most_rules = (1 << 16) - first_rule
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +112,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
             for first, texts in text_slices(batch.column("text"), block_bytes):
                 ids, count = encode_texts(texts, tokenizer_path)
                 ids = np.insert(ids, np.cumsum(count), end_id)
-                rules, symbols = compress(ids, first_rule, most_rules=most_rules)
+                rules, symbols = compress(ids, first_rule)
                 lengths = expansion_lengths(rules, first_rule)
                 one = batch.column("doc_id").slice(first, len(texts))
                 row = {
