@@ -11,8 +11,8 @@ from tributary.operators import graph
 from tributary.sources import graphs
 from tributary.sources.tables import ADJACENCY
 
-# The ten-vertex symmetric example graph: vertex, then its neighbours.
-EXAMPLE = {0: [1, 2], 1: [0, 2], 2: [0, 1, 3, 4], 3: [2, 4, 6], 4: [2, 3, 5, 6], 5: [4], 6: [3, 4], 7: [8, 9], 8: [7, 9], 9: [7, 8]}
+# A ring with a tail, a star and a lone vertex.
+EXAMPLE = {3: [5, 8], 5: [3, 11], 8: [3, 11], 11: [5, 8, 14], 14: [11, 17], 17: [14], 20: [23, 26, 29], 23: [20], 26: [20], 29: [20], 31: []}
 
 
 def adjacency(spark, lists):
@@ -32,12 +32,12 @@ def hops_of(spark, lists, source):
 
 
 def test_example_components(spark):
-    assert components_of(spark, EXAMPLE) == {v: (0 if v < 7 else 7) for v in range(10)}
+    assert components_of(spark, EXAMPLE) == {v: 3 if v < 20 else 20 if v < 31 else 31 for v in EXAMPLE}
 
 
 def test_example_hops(spark):
-    assert hops_of(spark, EXAMPLE, 3) == {0: 2, 1: 2, 2: 1, 3: 0, 4: 1, 5: 2, 6: 1}
-    assert hops_of(spark, EXAMPLE, 1) == {0: 1, 1: 0, 2: 1, 3: 2, 4: 2, 5: 3, 6: 3}
+    assert hops_of(spark, EXAMPLE, 3) == {3: 0, 5: 1, 8: 1, 11: 2, 14: 3, 17: 4}
+    assert hops_of(spark, EXAMPLE, 23) == {20: 1, 23: 0, 26: 2, 29: 2}
     assert hops_of(spark, EXAMPLE, 42) == {}
 
 

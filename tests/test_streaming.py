@@ -97,7 +97,7 @@ def test_sampled_counts_match_draws(spark, folder):
 
 def test_periodic_top_words_reports_while_running(spark, folder):
     paths = fresh_paths()
-    query = word_streams.start_top_words(spark, folder, paths, n=2, interval="1 second")
+    query = word_streams.start_top_words(spark, folder, paths, n=2, interval="1 second", max_files_per_trigger=1)
     try:
         query.processAllAvailable()
     finally:
@@ -132,3 +132,16 @@ def test_cell_upserts_restart_without_double_application(spark, small_dir):
     assert rows(got.collect()) == rows(cell_jobs.put_cells(spark, small_dir).collect())
     refused = store.rejected().groupBy("put_id").count().where("count > 1").count()
     assert refused == 0 and store.rejected().count() == cell_jobs.rejected_cell_puts(spark, small_dir).count()
+
+
+def test_streams_read_every_part_file_in_any_order(spark):
+    base = tempfile.mkdtemp(prefix="run-parts-", dir="/tmp")
+    spark.createDataFrame([("the",)], STOP_WORDS).write.parquet(f"{base}/stop_words.parquet")
+    for lines in ([(5, "x y"), (6, "the x")], [(1, "x"), (3, "y x")], [(2, "z x x")]):
+        df = spark.createDataFrame([(i, "/f", i, line, TS) for i, line in lines], TEXT_LINES)
+        df.coalesce(1).write.mode("append").parquet(f"{base}/text_lines.parquet")
+    counted = word_streams.stream_word_counts(spark, base, paths=fresh_paths())
+    assert rows(counted.collect()) == rows(text_jobs.file_word_count(spark, base).collect())
+    running = word_streams.stream_running_word_counts(spark, base, paths=fresh_paths(), max_files_per_trigger=1)
+    assert rows(running.collect()) == rows(text_jobs.running_word_counts(spark, base).collect())
+    assert word_streams.ingest_lines(spark, base, paths=fresh_paths()).count() == 5

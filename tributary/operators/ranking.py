@@ -75,11 +75,14 @@ def range_bucket(value: Column, bounds: Sequence) -> Column:
 
 
 def quantile_bounds(df: DataFrame, column: str, n_buckets: int, relative_error: float = 0.001) -> list:
-    """``n_buckets - 1`` approximate quantiles of ``column`` (a list of that size on the driver)."""
+    """``n_buckets - 1`` approximate quantiles of ``column`` (a list of that size on the driver).
+
+    The error is a quarter of a range at most, so no range is twice as large as planned.
+    """
     if n_buckets <= 1:
         return []
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    return [b for b in df.stat.approxQuantile(column, probs, relative_error) if b is not None]
+    return [b for b in df.stat.approxQuantile(column, probs, min(relative_error, 0.25 / n_buckets)) if b is not None]
 
 
 def running_count(

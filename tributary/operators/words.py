@@ -8,9 +8,6 @@ all tokens is pre-summed in every task before the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,7 +77,7 @@ def running_word_counts(
     """
     ids = (ids if ids is not None else lines).select("line_id")
     if n_buckets is None:
-        n_buckets = max(1, min(4096, -(-ids.count() // rows_per_bucket)))
+        n_buckets = max(1, -(-ids.count() // rows_per_bucket))
     bounds = quantile_bounds(ids, "line_id", n_buckets)
     occ = token_rows(lines).withColumnRenamed("token", "word")
     return running_count(occ, "word", ["line_id", "pos"], "line_id", bounds)
@@ -117,34 +114,11 @@ def approx_distinct_words(words: DataFrame, relative_sd: float = 0.005) -> DataF
     )
 
 
-def _misra_gries(capacity: int):
-    """Per-partition frequent-items summary with at most ``capacity`` counters.
-
-    Each Arrow batch is counted exactly and merged into the running summary;
-    when the summary exceeds ``capacity`` the (capacity+1)-th largest counter
-    is subtracted from all and non-positive counters are dropped.  Every
-    estimate is a lower bound that misses at most (tokens seen)/(capacity+1).
-    """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            summary = summary.add(pdf["word"].value_counts(), fill_value=0)
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"word": summary.index.astype(str), "count": summary.to_numpy(dtype="int64")})
-
-    return summarize
-
-
 def approx_top_words(words: DataFrame, n: int = 10, capacity: int = 4000) -> DataFrame:
-    """``rank, word, count`` estimated with bounded memory per task.
+    """``rank, word, count`` estimated with Spark's frequent-items sketch.
 
-    Every task keeps a Misra-Gries summary of at most ``capacity`` words;
-    summaries are summed across tasks.  Each estimate falls short of the exact
-    count by at most T/(capacity+1), T being the number of words.
+    Every task keeps a sketch of at most ``capacity`` words, and the sketches
+    are merged, so memory is bounded however many words there are.
     """
-    summaries = words.select("word").mapInPandas(_misra_gries(capacity), "word string, count long")
-    merged = summaries.groupBy("word").agg(F.sum("count").cast("double").alias("count"))
-    return top_n(merged, n)
+    leaders = words.agg(F.expr(f"approx_top_k(word, {int(n)}, {int(capacity)})").alias("top"))
+    return top_n(leaders.select(F.inline("top")).select(F.col("item").alias("word"), F.col("count").cast("double")), n)

@@ -118,7 +118,7 @@ def cell_table_job_run(
     Returns (and prints) one line per row key: ``row_key name=... city=...``.
     """
     store.create_declared(_families(spark, base).where(F.col("table_name") == table))
-    store.put(read_table(spark, base, "cell_puts"))
+    store.put(read_table(spark, base, "cell_puts").where(F.col("table_name") == table))
     rows = cell_ops.chosen_columns(store.cells(table).where(cell_ops.column_filter(columns)), columns)
     names = [c for c in rows.columns if c != "row_key"]
     rendered = rows.select(

@@ -105,15 +105,13 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
-def read_stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` of folder ``base`` as a file stream with its declared schema.
 
-    The folder is watched for Parquet files named like the table, so new
-    files dropped next to the first are picked up as later micro-batches.
+    The table may be one Parquet file or a folder of part files; further ones
+    named ``<name>_<number>.parquet`` are picked up as later micro-batches.
     """
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(base)
-    )
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(f"{base.rstrip('/')}/{{{name},{name}_[0-9]*}}.parquet")

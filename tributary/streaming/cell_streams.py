@@ -16,7 +16,7 @@ def stream_cell_upserts(
     base: str,
     store: CellStore | None = None,
     paths: StreamPaths | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Merge each micro-batch of puts into ``store``; returns the current cells afterwards.
 

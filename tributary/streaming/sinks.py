@@ -70,27 +70,21 @@ def latest_per_key(changelog: DataFrame, key: str, value: str) -> DataFrame:
     return changelog.groupBy(key).agg(F.max(value).alias(value))
 
 
-def run_until_done(query: StreamingQuery, timeout_s: float = 3600.0) -> None:
+def run_until_done(query: StreamingQuery) -> None:
     """Block until a finite stream (``availableNow``) ends; re-raise its failure."""
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError(f"stream {query.name} did not finish in {timeout_s} s")
+    query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
 
 
-def run_until(query: StreamingQuery, done, poll_s: float = 0.2, timeout_s: float = 3600.0) -> None:
+def run_until(query: StreamingQuery, done, poll_s: float = 0.2) -> None:
     """Poll an endless stream until ``done()`` holds, then stop it."""
-    start = time.time()
     try:
         while not done():
             if query.exception() is not None:
                 raise RuntimeError(str(query.exception()))
             if not query.isActive:
                 raise RuntimeError(f"stream {query.name} stopped early")
-            if time.time() - start > timeout_s:
-                raise TimeoutError(f"stream {query.name} did not finish in {timeout_s} s")
             time.sleep(poll_s)
     finally:
         if query.isActive:

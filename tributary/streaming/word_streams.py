@@ -32,12 +32,12 @@ from tributary.streaming.sinks import (
 LINE_COLUMNS = ("line_id", "file_path", "line_no", "line", "written_ts")
 
 
-def _fresh_lines(spark: SparkSession, base: str, max_files_per_trigger: int) -> DataFrame:
+def _fresh_lines(spark: SparkSession, base: str, max_files_per_trigger: int | None) -> DataFrame:
     stream = read_stream_table(spark, base, "text_lines", max_files_per_trigger)
     return stream.dropDuplicates(["line_id"])
 
 
-def ingest_lines(spark: SparkSession, base: str, paths: StreamPaths | None = None, max_files_per_trigger: int = 1) -> DataFrame:
+def ingest_lines(spark: SparkSession, base: str, paths: StreamPaths | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Append each distinct line once to a clean lines table; returns that table.
 
     Null and empty lines are kept; no watermark, so late lines are never
@@ -60,7 +60,7 @@ def ingest_lines(spark: SparkSession, base: str, paths: StreamPaths | None = Non
     return spark.read.schema(TEXT_LINES).parquet(paths.sub("lines"))
 
 
-def _counts_stream(spark: SparkSession, base: str, normalized: bool, max_files_per_trigger: int) -> DataFrame:
+def _counts_stream(spark: SparkSession, base: str, normalized: bool, max_files_per_trigger: int | None) -> DataFrame:
     lines = _fresh_lines(spark, base, max_files_per_trigger).select("line_id", "line")
     toks = lines.select(F.explode(tokens("line")).alias("word"))
     if normalized:
@@ -80,7 +80,7 @@ def _changelog_query(counts: DataFrame, paths: StreamPaths, extra=None):
 
 
 def stream_word_counts(
-    spark: SparkSession, base: str, normalized: bool = False, paths: StreamPaths | None = None, max_files_per_trigger: int = 1
+    spark: SparkSession, base: str, normalized: bool = False, paths: StreamPaths | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Cumulative word counts over the line stream (case-sensitive, or normalised).
 
@@ -124,7 +124,7 @@ def start_top_words(
     paths: StreamPaths,
     n: int = 10,
     interval: str = "1 second",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ):
     """Start reporting the top-n normalised words every ``interval``; returns the running query.
 
@@ -140,7 +140,7 @@ def start_top_words(
 
 
 def stream_top_words(
-    spark: SparkSession, base: str, n: int = 10, paths: StreamPaths | None = None, max_files_per_trigger: int = 1
+    spark: SparkSession, base: str, n: int = 10, paths: StreamPaths | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Top-n normalised words after streaming every available file; one report per trigger.
 
@@ -157,7 +157,7 @@ def stream_top_words(
 
 
 def start_word_counts(
-    spark: SparkSession, base: str, paths: StreamPaths, normalized: bool = False, interval: str = "10 seconds", max_files_per_trigger: int = 1
+    spark: SparkSession, base: str, paths: StreamPaths, normalized: bool = False, interval: str = "10 seconds", max_files_per_trigger: int | None = None
 ):
     """Start keeping cumulative word counts as files arrive; returns the running query.
 
@@ -186,36 +186,21 @@ def stream_running_word_counts(
     spark: SparkSession,
     base: str,
     paths: StreamPaths | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     rows_per_bucket: int = 1_000_000,
 ) -> DataFrame:
-    """Every word occurrence with the word's running count, computed batch by batch.
-
-    Each micro-batch numbers its occurrences with the bucketed running count
-    and adds the word's total from earlier batches, kept as a per-batch totals
-    changelog.  Replaying a batch recomputes from the totals of strictly
-    earlier batches, so restarts neither repeat nor skip counts.  Occurrences
-    are ordered by line id within the whole stream when batches arrive in
-    line-id order.
+    """Every word occurrence with the word's running count, however the input is batched.
+
+    Each micro-batch stores its word occurrences in a partition of its own.
+    They are numbered in line-id order when the result is read, so a line that
+    arrives late still counts in its place.
     """
     paths = paths or stream_paths(spark, "running_counts")
     use_disk_state(spark)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.select("line_id", "line").persist()
-        n_buckets = max(1, min(4096, -(-lines.count() // rows_per_bucket)))
-        bounds = ranking.quantile_bounds(lines.select("line_id"), "line_id", n_buckets)
-        occ = words.token_rows(lines).withColumnRenamed("token", "word")
-        numbered = ranking.running_count(occ, "word", ["line_id", "pos"], "line_id", bounds).persist()
-        totals = read_batches(spark, paths.sub("totals"), "word string, total long")
-        prior = latest_per_key(totals.where(F.col("batch_id") < batch_id), "word", "total")
-        out = numbered.join(prior, "word", "left").select(
-            "line_id", "pos", "word", (F.coalesce("total", F.lit(0)) + F.col("count")).alias("count")
-        ).persist()
-        write_batch(out, batch_id, paths.sub("occurrences"))
-        write_batch(out.groupBy("word").agg(F.max("count").alias("total")), batch_id, paths.sub("totals"))
-        for df in (out, numbered, lines):
-            df.unpersist()
+        occurrences = words.token_rows(batch.select("line_id", "line")).withColumnRenamed("token", "word")
+        write_batch(occurrences, batch_id, paths.sub("occurrences"))
 
     query = (
         _fresh_lines(spark, base, max_files_per_trigger)
@@ -225,7 +210,9 @@ def stream_running_word_counts(
         .start()
     )
     run_until_done(query)
-    return read_batches(spark, paths.sub("occurrences"), "line_id long, pos int, word string, count long").drop("batch_id")
+    occurrences = read_batches(spark, paths.sub("occurrences"), "line_id long, pos int, word string").drop("batch_id")
+    bounds = ranking.quantile_bounds(occurrences, "line_id", max(1, -(-occurrences.count() // rows_per_bucket)))
+    return ranking.running_count(occurrences, "word", ["line_id", "pos"], "line_id", bounds)
 
 
 # Sampled sentences -------------------------------------------------------------
@@ -240,7 +227,7 @@ def sentence_pool(spark: SparkSession, base: str, n_buckets: int | None = None,
     """
     raw = read_table(spark, base, "text_lines")
     if n_buckets is None:
-        n_buckets = max(1, min(4096, -(-raw.count() // rows_per_bucket)))
+        n_buckets = max(1, -(-raw.count() // rows_per_bucket))
     lines = words.distinct_lines(raw).where(F.size(tokens("line")) > 0)
     bounds = ranking.quantile_bounds(raw.select("line_id"), "line_id", n_buckets)
     return ranking.ordinal(lines, "line_id", bounds, out="idx").select("idx", "line_id", "line")
