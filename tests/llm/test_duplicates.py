@@ -97,7 +97,7 @@ def test_line_groups(documents):
     assert left.columns == documents(rows).columns
     assert {(r.doc_id, r.text) for r in left.collect()} == {
         (1, f"{base}\nshort\n"), (2, "a line that nobody else has got here"), (3, None), (4, ""), (None, base),
-    }
+    }
     assert line_groups(documents([])).count() == 0
 
 

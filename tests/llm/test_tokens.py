@@ -19,7 +19,7 @@ from tributary.llm.token_ids import encode_texts, load_tokenizer
 ODD = [
     "", " ", "  ", "a", "a b", "a  b", "a   b", "\n\n x", " lead", "trail ", "x\n  y", "x \n y", "\t \t", "it's  'll",
     "<|endoftext|> a <s>b</s>", "a▁b ▁ c", "é ñ ü 日本語", "😀 😀😀", "1 22 333 ...", "a\x1c b \x85 \x85c", "x" * 5000, "word " * 3000,
-]
+]
 TEXT = st.text(st.sampled_from(list(" \n\t.,'ab1é▁  日")), max_size=40)
 
 

@@ -17,7 +17,7 @@ from tributary.llm.token_ids import text_slices
 FEATURES = [
     "log_bytes", "word_length", "capitals", "digits", "marks", "punctuation", "beyond_ascii",
     "repeated_neighbours", "distinct_words", "marked_word_ends", "lone_marks", "line_length",
-]
+]
 _CLASSES = {
     "capitals": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     "digits": b"0123456789",
