@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tributary.llm.decontamination import contained_items
+from tributary.llm.decontamination import broadcast_if_small, contained_items
 from tributary.llm.line_dedup import without_repeated_lines
 from tributary.llm.near_dedup import near_duplicates
 from tributary.llm.packing import pack_documents
@@ -33,13 +33,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
     dropped = written(near_duplicates(docs).where("not kept").select("doc_id"))
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that contain no item of the ``benchmark`` table."""
     found = contained_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(written(found.select("doc_id").distinct()), "doc_id", "left_anti").select(*docs.columns)
+    dropped = written(found.select("doc_id").distinct())
+    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -36,7 +36,8 @@ def with_shingles(texts: DataFrame, size: int = 5) -> DataFrame:
     return texts.select(*others, F.explode(bound(_hashed_words(F.col("text")), shingles)).alias("shingle"))
 
 
-def _broadcast_if_small(df: DataFrame) -> DataFrame:
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """``df`` to be broadcast in a join if it has few rows; the join shuffles both sides otherwise."""
     return F.broadcast(df) if bounded_rows(df) else df
 
 
@@ -65,13 +66,13 @@ def contained_items(docs: DataFrame, items: DataFrame, percent: int = 75) -> Dat
 
     known = docs.where("doc_id is not null").select("doc_id", "text")
     keys = sketches.select("shingle").distinct()
-    met = with_shingles(known).join(_broadcast_if_small(keys), "shingle").distinct()
+    met = with_shingles(known).join(broadcast_if_small(keys), "shingle").distinct()
     candidates = written(met.join(sketches, "shingle").select("doc_id", "item_id").distinct())
 
     # Only documents with a candidate are read again, and of them only shingles of items.
     named = candidates.select("doc_id").distinct()
-    again = with_shingles(known.join(_broadcast_if_small(named), "doc_id", "left_semi"))
-    held = again.join(_broadcast_if_small(sets.select("shingle").distinct()), "shingle").distinct()
+    again = with_shingles(known.join(broadcast_if_small(named), "doc_id", "left_semi"))
+    held = again.join(broadcast_if_small(sets.select("shingle").distinct()), "shingle").distinct()
     shared = candidates.join(sets, "item_id").join(held, ["doc_id", "shingle"]).groupBy("doc_id", "item_id").agg(F.count(F.lit(1)).alias("shared"))
     sizes = sets.groupBy("item_id").agg(F.count(F.lit(1)).alias("item_shingles"))
     return (

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tributary.llm.decontamination import broadcast_if_small
 from tributary.llm.shingles import minhashes, shingle_sets
 from tributary.llm.token_ids import text_slices
 from tributary.operators.graph import connected_components
@@ -47,24 +48,37 @@ def signatures(docs: DataFrame, hashes: int = HASHES) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sign, schema)
 
 
-def table_keys(mins: Column) -> Column:
-    """Keys of ``SINGLES * PAIRS`` hash tables, each of one minhash of the first collection and two of the second."""
-    at = lambda i: F.get(mins, F.lit(i))
-    second = [(at(SINGLES + 2 * j), at(SINGLES + 2 * j + 1)) for j in range(PAIRS)]
-    return F.array(*(F.xxhash64(F.lit(i * PAIRS + j), at(i), *pair) for i in range(SINGLES) for j, pair in enumerate(second)))
+def partial_keys(mins: Column) -> Column:
+    """The ``PAIRS`` partial keys of the second collection, each of two minhashes."""
+    at = lambda i: F.get(mins, F.lit(SINGLES + i))
+    return F.array(*(F.xxhash64(F.lit(j), at(2 * j), at(2 * j + 1)) for j in range(PAIRS)))
+
+
+def table_keys(singles: Column, partial: Column) -> Column:
+    """Keys of the hash tables that combine each of ``partial`` with each minhash of the first collection."""
+    return F.flatten(F.transform(partial, lambda key: F.array(*(F.xxhash64(F.lit(i), F.get(singles, F.lit(i)), key) for i in range(SINGLES)))))
+
+
+def _shared(keyed: DataFrame) -> DataFrame:
+    """``key, low, high``: the keys that several documents have, with the smallest and largest ``doc_id``."""
+    return written(keyed.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high"))
 
 
 def candidate_families(sets: DataFrame) -> DataFrame:
     """``doc_id, family``: the documents that may have near copies, with those they must be compared with.
 
-    In each hash table a bucket's documents are joined to its smallest and
-    largest ``doc_id`` (two links a document, however full the bucket is), links
-    whose minhashes hardly agree are dropped, and what stays connected is a
-    family.
+    Documents that share a table key share its partial key too, so only partial
+    keys that several documents have are combined to table keys; most documents
+    have none.  In each hash table a bucket's documents are joined to its
+    smallest and largest ``doc_id`` (two links a document, however full the
+    bucket is), links whose minhashes hardly agree are dropped, and what stays
+    connected is a family.
     """
-    keyed = sets.select("doc_id", F.explode(table_keys(F.col("mins"))).alias("key"))
-    full = written(keyed.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high"))
-    met = keyed.join(full, "key").select("doc_id", F.explode(F.array("low", "high")).alias("other")).where("doc_id != other")
+    halves = sets.select("doc_id", F.explode(partial_keys(F.col("mins"))).alias("key"))
+    met = halves.join(_shared(halves).select("key"), "key").groupBy("doc_id").agg(F.collect_set("key").alias("partial"))
+    live = written(sets.select("doc_id", F.slice("mins", 1, SINGLES).alias("singles")).join(met, "doc_id"))
+    keyed = live.select("doc_id", F.explode(table_keys(F.col("singles"), F.col("partial"))).alias("key"))
+    met = keyed.join(_shared(keyed), "key").select("doc_id", F.explode(F.array("low", "high")).alias("other")).where("doc_id != other")
     links = written(met.select(F.greatest("doc_id", "other").alias("src"), F.least("doc_id", "other").alias("dst")).distinct())
     # Seven bits of each minhash are enough to count how many agree.
     short = F.transform("mins", lambda x: x.bitwiseAND(F.lit(127)).cast("tinyint"))
@@ -149,7 +163,8 @@ def verified_links(docs: DataFrame, families: DataFrame, percent: int) -> DataFr
         if held is not None and len(held):
             yield compare(held)
 
-    texts = docs.select("doc_id", "text").join(units, "doc_id").select("unit", "blocks", "doc_id", "text")
+    # Most documents are in no family, and their texts need not move.
+    texts = docs.select("doc_id", "text").join(broadcast_if_small(written(units)), "doc_id").select("unit", "blocks", "doc_id", "text")
     return texts.repartition("unit").sortWithinPartitions("unit").mapInArrow(verify, f"doc_id {kind}, root {kind}, blocks int")
 
 
