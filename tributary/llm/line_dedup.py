@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tributary.llm.decontamination import bound
+from tributary.llm.decontamination import broadcast_if_small
 from tributary.operators.graph import connected_components
 from tributary.session import written
 
@@ -21,47 +21,71 @@ def lines_of(docs: DataFrame, least_chars: int) -> DataFrame:
     return parts.withColumn("line", F.trim("line")).where(F.length("line") >= least_chars)
 
 
-def shingles_of(line: Column) -> Column:
-    """Hashes of the ``SHINGLE_CHARS`` characters from the start of each word of a line on."""
+def _words_ahead(line: Column) -> Column:
+    """For each word of a line, a struct of it and the two words after it."""
+    words = F.split(line, " ")
+    return F.arrays_zip(words, F.slice(words, 2, F.size(words)), F.slice(words, 3, F.size(words)))
 
-    def hashed(words: Column) -> Column:
-        ahead = lambda word, i: F.concat_ws(" ", word, F.get(words, i + 1), F.get(words, i + 2))
-        return F.transform(words, lambda word, i: F.xxhash64(F.substring(ahead(word, i), 1, SHINGLE_CHARS)))
 
-    return bound(F.split(line, " "), hashed)
+def _shingle(ahead: Column) -> Column:
+    """Hash of the ``SHINGLE_CHARS`` characters from the start of a word on."""
+    return F.xxhash64(F.substring(F.concat_ws(" ", ahead["0"], ahead["1"], ahead["2"]), 1, SHINGLE_CHARS))
 
 
-def _band_keys(mins: list[str]) -> Column:
-    return F.array(*(F.xxhash64(F.lit(b), *mins[b * ROWS : (b + 1) * ROWS]) for b in range(BANDS)))
+def distinct_lines(docs: DataFrame, least_chars: int) -> DataFrame:
+    """``key, line, first, copies, bands``: each different line once, where it stands first, and its signature.
 
+    A band holds 16 bits of each of its ``ROWS`` minhashes below its own number.
+    The signatures are computed where the copies of a line were brought
+    together, so only lines are shuffled.
+    """
+    line = ["key", "line", "first", "copies"]
+    lines = lines_of(docs, least_chars).groupBy(F.xxhash64("line").alias("key"), "line")
+    lines = lines.agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count(F.lit(1)).alias("copies"))
+    pieces = lines.select(*line, F.explode(_words_ahead(F.col("line"))).alias("ahead")).select(*line, _shingle(F.col("ahead")).alias("s"))
+    mins = pieces.groupBy(*line).agg(*(F.min(F.hash("s", F.lit(j))).alias(f"m{j}") for j in range(BANDS * ROWS)))
 
-def _similar_lines(docs: DataFrame, firsts: DataFrame, percent: int, least_chars: int) -> DataFrame:
-    """``src, dst``: keys of different lines whose shingle sets are similar enough."""
-    names = [f"m{j}" for j in range(BANDS * ROWS)]
-    pieces = lines_of(docs, least_chars).select(F.xxhash64("line").alias("key"), F.explode(shingles_of(F.col("line"))).alias("s"))
-    mins = written(pieces.groupBy("key").agg(*(F.min(F.hash("s", F.lit(j))).alias(name) for j, name in enumerate(names))))
+    def band(b: int) -> Column:
+        packed = F.lit(b).cast("long")
+        for j in range(b * ROWS, (b + 1) * ROWS):
+            packed = F.shiftleft(packed, 16).bitwiseOR(F.col(f"m{j}").bitwiseAND(0xFFFF).cast("long"))
+        return packed
+
+    return mins.select(*line, F.array(*map(band, range(BANDS))).alias("bands"))
+
+
+def _meetings(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(``key, other`` of lines to compare, ``key, bucket`` in buckets too full to compare every pair).
 
-    keyed = mins.select("key", F.explode(_band_keys(names)).alias("bucket"))
+    In a full bucket each line is compared with the smallest and the largest key.
+    """
     ends = keyed.groupBy("bucket").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count(F.lit(1)).alias("n"))
     met = written(keyed.join(written(ends.where("low != high")), "bucket"))
-    starred = met.where(F.col("n") > SMALL_BUCKET).select("key", F.explode(F.array("low", "high")).alias("other"))
-    small = met.where(F.col("n") <= SMALL_BUCKET).select("bucket", "key")
+    full, small = met.where(F.col("n") > SMALL_BUCKET), met.where(F.col("n") <= SMALL_BUCKET).select("bucket", "key")
+    starred = full.select("key", F.explode(F.array("low", "high")).alias("other")).where("key != other")
     paired = small.join(small.withColumnRenamed("key", "other"), "bucket").where("key > other").select("key", "other")
-    pairs = starred.where("key != other").unionByName(paired)
+    return starred.unionByName(paired), full.select("key", "bucket")
+
+
+def _similar_lines(lines: DataFrame, percent: int) -> DataFrame:
+    """``src, dst``: keys of different lines whose shingle sets are similar enough."""
+    signed = lines.select("key", "bands")
+    pairs, full = _meetings(signed.select("key", F.explode("bands").alias("bucket")))
+    # Lines of a full bucket meet again in narrower ones, where they share a second band.
+    narrower = full.join(signed, "key").select("key", "bucket", F.explode("bands").alias("band")).where("band != bucket")
+    more, _ = _meetings(narrower.select("key", F.xxhash64(F.least("bucket", "band"), F.greatest("bucket", "band")).alias("bucket")).distinct())
+    pairs = pairs.unionByName(more)
     pairs = written(pairs.select(F.greatest("key", "other").alias("src"), F.least("key", "other").alias("dst")).distinct())
 
     # Seven bits of each minhash are enough to count how many agree.
-    short = F.array(*(F.col(name).bitwiseAND(F.lit(127)).cast("tinyint") for name in names))
-    signature = lambda end: mins.select(F.col("key").alias(end), short.alias(f"{end}_mins"))
+    short = F.flatten(F.transform("bands", lambda x: F.array(*(F.shiftright(x, 16 * j).bitwiseAND(127).cast("tinyint") for j in range(ROWS)))))
+    signature = lambda end: signed.select(F.col("key").alias(end), short.alias(f"{end}_mins"))
     agreeing = F.size(F.filter(F.arrays_zip("src_mins", "dst_mins"), lambda x: x["src_mins"] == x["dst_mins"]))
     close = written(pairs.join(signature("src"), "src").join(signature("dst"), "dst").where(agreeing >= LEAST_AGREEING).select("src", "dst"))
 
-    # The exact comparison reads one copy of each line that is left.
-    wanted = close.select(F.explode(F.array("src", "dst")).alias("key")).distinct().join(firsts, "key")
-    places = wanted.select("first.doc_id", "first.line_no", "key").groupBy("doc_id").agg(F.collect_set("line_no").alias("line_nos"))
-    found = lines_of(docs.join(written(places), "doc_id").select("doc_id", "text"), least_chars)
-    found = found.select(F.struct("doc_id", "line_no").alias("first"), "line").join(wanted.select("first", "key"), "first").select("key", "line")
-    sets = written(found.dropDuplicates(["key"]).select("key", F.array_distinct(shingles_of(F.col("line"))).alias("set")))
+    wanted = written(close.select(F.explode(F.array("src", "dst")).alias("key")).distinct())
+    found = lines.select("key", "line").join(broadcast_if_small(wanted), "key").dropDuplicates(["key"])
+    sets = written(found.select("key", F.array_distinct(F.transform(_words_ahead(F.col("line")), _shingle)).alias("set")))
     both = close.join(sets.select(F.col("key").alias("src"), F.col("set").alias("a")), "src").join(
         sets.select(F.col("key").alias("dst"), F.col("set").alias("b")), "dst"
     )
@@ -85,17 +109,18 @@ def line_groups(docs: DataFrame, percent: int = 80, least_chars: int = 20) -> Da
     that every document repeats costs no more than a rare one.  Signatures fall
     into 8 bands of 3 minhashes, which find a similarity of 0.8 with
     probability 0.997.  Buckets of up to 16 different lines are compared in
-    full; in a larger one each line is compared with two others.
+    full.  The lines of a larger one are compared with two of them and are dealt
+    out again by pairs of bands, into buckets that are compared likewise.
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     lines = written(lines_of(docs, least_chars).select("doc_id", "line_no", F.xxhash64("line").alias("key")))
-    firsts = written(lines.groupBy("key").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count(F.lit(1)).alias("copies")))
-    links = written(_similar_lines(docs, firsts, percent, least_chars))
+    firsts = written(distinct_lines(docs, least_chars))
+    links = written(_similar_lines(firsts, percent))
     ends = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     joined = connected_components(ends, links).select(F.col("vertex_id").alias("key"), "component")
-    grouped = firsts.join(joined, "key", "left").withColumn("component", F.coalesce("component", "key"))
+    grouped = firsts.select("key", "first", "copies").join(joined, "key", "left").withColumn("component", F.coalesce("component", "key"))
     groups = grouped.groupBy("component").agg(F.min("first").alias("keep"), F.sum("copies").alias("group_size"))
-    classes = written(grouped.select("key", "component").join(groups, "component").select("key", "keep", "group_size"))
+    classes = written(grouped.select("key", "component").distinct().join(groups, "component").select("key", "keep", "group_size"))
     return lines.join(classes, "key").select(
         "doc_id",
         "line_no",
