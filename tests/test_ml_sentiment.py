@@ -187,14 +187,22 @@ def test_titles_keep_quotes_on_request(spark):
     assert points.valid(points.named_points(df)).first()["title"] == "Quoted"
 
 
-def test_large_lexicon_path_matches_inline_path(spark, small_dir, monkeypatch):
+def test_large_lexicon_gives_the_same_scores(spark, small_dir, monkeypatch):
     from tests.conftest import rows
+    from tributary import session
 
     reviews = spark.read.parquet(f"{small_dir}/reviews.parquet").select("review_id", "text")
     lex = spark.read.parquet(f"{small_dir}/sentiment_terms.parquet")
-    inline_sent = rows(sentiment.score_sentences(reviews, lex).collect())
-    inline_docs = rows(sentiment.document_sentiment(reviews, lex).collect())
-    monkeypatch.setattr(sentiment, "MAX_LITERAL_TERMS", 0)
-    assert sentiment.lexicon_map(lex) is None
-    assert rows(sentiment.score_sentences(reviews, lex).collect()) == inline_sent
-    assert rows(sentiment.document_sentiment(reviews, lex).collect()) == inline_docs
+    sents = rows(sentiment.score_sentences(reviews, lex).collect())
+    docs = rows(sentiment.document_sentiment(reviews, lex).collect())
+    monkeypatch.setattr(session, "MAX_BROADCAST_ROWS", 0)
+    assert rows(sentiment.score_sentences(reviews, lex).collect()) == sents
+    assert rows(sentiment.document_sentiment(reviews, lex).collect()) == docs
+
+
+def test_repeated_terms_and_reviews(spark):
+    # made-up reviews: a repeated row keeps its own score, a repeated term counts twice
+    lex = spark.createDataFrame([("fine", 1), ("fine", 1), ("awful", -1)], SENTIMENT_TERMS)
+    reviews = spark.createDataFrame([(1, "Fine."), (1, "Fine."), (1, "Awful."), (2, "")], "review_id long, text string")
+    found = sorted((r["review_id"], r["n_sentences"], r["score"]) for r in sentiment.document_sentiment(reviews, lex).where("score is not null").collect())
+    assert found == [(1, 1, 1.0), (1, 1, 4.0), (1, 1, 4.0)]

@@ -1,10 +1,8 @@
 """Lexicon sentiment of review sentences and documents.
 
-Every review is scored inside its own row: sentences are extracted with a
-regex, their tokens are looked up in the polarity lexicon, and the review's
-length-weighted mean class is folded from the sentence array.  No step
-groups reviews, so the job has no shuffle at all when the lexicon is small
-enough to travel as a literal map; a large lexicon falls back to a join.
+Tokens are joined to the polarity lexicon and summed up per sentence.  A
+lexicon that a row count shows to be small is broadcast, so tokens are summed
+where the reviews lie and only sentences are shuffled.
 
 The per-sentence class is ``clamp(2 + sum of polarities, 0, 4)`` over tokens
 (lower-cased) that are lexicon terms.  It is a transparent stand-in for a
@@ -13,40 +11,11 @@ trained sentiment model, which would not be reproducible on a cluster.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.text import sentences, tokens
-
-# Largest lexicon shipped inside the plan as a literal map.
-MAX_LITERAL_TERMS = 50_000
-
-
-def _class_of(total: Column) -> Column:
-    return F.least(F.lit(4), F.greatest(F.lit(0), F.lit(2) + total)).cast("int")
-
-
-def lexicon_map(lexicon: DataFrame) -> Column | None:
-    """The lexicon as a literal ``map<string,int>``, or None when it is too large to inline."""
-    rows = lexicon.select("term", "polarity").limit(MAX_LITERAL_TERMS + 1).collect()
-    if len(rows) > MAX_LITERAL_TERMS:
-        return None
-    terms = {}
-    for r in rows:
-        terms[r["term"]] = int(r["polarity"])
-    keys = sorted(terms)
-    return F.map_from_arrays(
-        F.lit(keys).cast("array<string>"), F.lit([terms[k] for k in keys]).cast("array<int>")
-    )
-
-
-def _sentence_structs(text: Column, lex: Column) -> Column:
-    def score(s: Column) -> Column:
-        hits = F.transform(tokens(s), lambda t: F.coalesce(F.try_element_at(lex, F.lower(t)), F.lit(0)))
-        total = F.aggregate(hits, F.lit(0), lambda a, x: a + x)
-        return F.struct(s.alias("sentence"), _class_of(total).alias("sentiment"), F.length(s).alias("length"))
-
-    return F.transform(sentences(text), score)
+from tributary.session import bounded_rows
 
 
 def split_sentences(reviews: DataFrame) -> DataFrame:
@@ -56,26 +25,25 @@ def split_sentences(reviews: DataFrame) -> DataFrame:
     )
 
 
+def _classes(reviews: DataFrame, lexicon: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``_row, review_id, pos, sentence, sentiment`` and ``keep``: a row per sentence, or one without ``pos`` if a review has none.
+
+    ``_row`` tells rows apart that repeat a ``review_id``.
+    """
+    review = ["_row", "review_id", *keep]
+    numbered = reviews.select(F.monotonically_increasing_id().alias("_row"), "review_id", *keep, "text")
+    parts = numbered.select(*review, F.posexplode_outer(sentences("text")).alias("pos", "sentence"))
+    words = parts.select("*", F.explode_outer(tokens("sentence")).alias("token")).withColumn("term", F.lower("token"))
+    terms = lexicon.select("term", "polarity")
+    scored = words.join(F.broadcast(terms) if bounded_rows(terms) else terms, "term", "left")
+    total = F.lit(2) + F.coalesce(F.sum("polarity"), F.lit(0))
+    sentiment = F.least(F.lit(4), F.greatest(F.lit(0), total)).cast("int")
+    return scored.groupBy(*review, "pos", "sentence").agg(sentiment.alias("sentiment"))
+
+
 def score_sentences(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """``review_id, pos, sentence, sentiment`` for every sentence."""
-    lex = lexicon_map(lexicon)
-    if lex is None:
-        return _score_sentences_join(reviews, lexicon)
-    scored = reviews.select("review_id", F.posexplode(_sentence_structs(F.col("text"), lex)).alias("pos", "s"))
-    return scored.select("review_id", F.col("pos").cast("int").alias("pos"), "s.sentence", "s.sentiment")
-
-
-def _score_sentences_join(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
-    sent = split_sentences(reviews)
-    toks = sent.select("review_id", "pos", F.explode(tokens("sentence")).alias("t")).select(
-        "review_id", "pos", F.lower("t").alias("term")
-    )
-    totals = toks.join(lexicon.select("term", "polarity"), "term").groupBy("review_id", "pos").agg(
-        F.sum("polarity").alias("p")
-    )
-    return sent.join(totals, ["review_id", "pos"], "left").select(
-        "review_id", "pos", "sentence", _class_of(F.coalesce(F.col("p"), F.lit(0)).cast("int")).alias("sentiment")
-    )
+    """``review_id, pos, sentence, sentiment`` for every sentence; a term that the lexicon repeats counts each time."""
+    return _classes(reviews, lexicon).where("pos is not null").select("review_id", "pos", "sentence", "sentiment")
 
 
 def document_sentiment(reviews: DataFrame, lexicon: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -83,27 +51,12 @@ def document_sentiment(reviews: DataFrame, lexicon: DataFrame, keep: tuple[str,
 
     Null when a review has no sentences.
     """
-    lex = lexicon_map(lexicon)
-    if lex is None:
-        scored = _score_sentences_join(reviews, lexicon).withColumn("length", F.length("sentence"))
-        per_review = scored.groupBy("review_id").agg(
-            F.count(F.lit(1)).cast("int").alias("n_sentences"),
-            F.try_divide(F.sum(F.col("sentiment") * F.col("length")).cast("double"), F.sum("length").cast("double")).alias("score"),
-        )
-        base = reviews.select("review_id", *keep)
-        return base.join(per_review, "review_id", "left").select(
-            "review_id", *keep, F.coalesce("n_sentences", F.lit(0)).alias("n_sentences"), "score"
-        )
-    structs = _sentence_structs(F.col("text"), lex)
-    staged = reviews.select("review_id", *keep, structs.alias("_s"))
-    weighted = F.aggregate("_s", F.lit(0).cast("long"), lambda a, s: a + s["sentiment"] * s["length"])
-    length = F.aggregate("_s", F.lit(0).cast("long"), lambda a, s: a + s["length"])
-    return staged.select(
-        "review_id",
-        *keep,
-        F.size("_s").cast("int").alias("n_sentences"),
-        F.when(F.size("_s") > 0, weighted.cast("double") / length.cast("double")).alias("score"),
+    length = F.length("sentence")
+    scored = _classes(reviews, lexicon, keep).groupBy("_row", "review_id", *keep).agg(
+        F.count("pos").cast("int").alias("n_sentences"),
+        (F.sum(F.col("sentiment") * length).cast("double") / F.sum(length).cast("double")).alias("score"),
     )
+    return scored.drop("_row").select("review_id", *keep, "n_sentences", "score")
 
 
 def product_sentiment(scores: DataFrame) -> DataFrame:
