@@ -95,3 +95,18 @@ def test_cell_table_job_prints_the_scan_in_key_order(spark, small_dir, capsys):
     first = rows[0]
     assert lines[0] == f"{first['row_key']} name={first['name'] or ''} city={first['city'] or ''} level={first['level'] or ''}"
     assert capsys.readouterr().out.splitlines() == lines
+
+
+def test_cell_store_keeps_names_exactly(spark):
+    store = CellStore(spark)
+    names = ["Powers", "powers", "größe-1", "_50_owers"]
+    for i, name in enumerate(names):
+        store.create_table(name, ["Info", "info-2"])
+        row = (i, name, "r", "Info", "q", name, 1, T0)
+        store.put(spark.createDataFrame([row], CELL_PUTS))
+    store.put(spark.createDataFrame([(9, "Powers", "r", "info-2", "q", "more", 1, T0)], CELL_PUTS))
+    assert store.tables() == sorted(names) and store.families("Powers") == ["Info", "info-2"]
+    assert {name: [r["value"] for r in store.scan(name).collect()] for name in names} == {
+        name: [name, "more"] if name == "Powers" else [name] for name in names
+    }
+    assert store.rejected().count() == 0

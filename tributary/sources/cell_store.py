@@ -3,7 +3,8 @@
 Each declared wide-column table becomes one Parquet table partitioned by
 column family, so a scan of some families reads only their folders and a
 qualifier filter reaches the Parquet scan.  Families live in the table
-properties.  Puts are merged by cell with the same rule the batch operators
+properties.  Names are exact: Spark's catalog ignores case and allows few
+characters, so it gets them in an encoded form.  Puts are merged by cell with the same rule the batch operators
 use (highest version, then later put time, then greater put id), so applying
 a batch twice changes nothing.  Refused puts go to a quarantine table with
 their reason.
@@ -21,15 +22,25 @@ from tributary.operators import cells as cell_ops
 from tributary.session import checkpoint_dir
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
+TABLE_PREFIX = "cells_"
 CELL_COLUMNS = "row_key STRING, qualifier STRING, value STRING, version BIGINT, put_ts TIMESTAMP, put_id BIGINT, family STRING"
 
 
 def _ident(name: str) -> str:
     if not _NAME.match(name):
-        raise ValueError(f"unsupported table or family name {name!r}")
+        raise ValueError(f"unsupported database name {name!r}")
     return name
 
 
+def _encoded(name: str) -> str:
+    """``name`` in lower-case letters, digits and underscores; other characters become ``_<hex>_``."""
+    return re.sub("[^a-z0-9]", lambda m: f"_{ord(m[0]):x}_", name)
+
+
+def _decoded(name: str) -> str:
+    return re.sub("_([0-9a-f]+)_", lambda m: chr(int(m[1], 16)), name)
+
+
 class CellStore:
     """Wide-column tables in one Spark database.
 
@@ -50,7 +61,7 @@ class CellStore:
         )
 
     def _table(self, name: str) -> str:
-        return f"{self.database}.{_ident(name)}"
+        return f"{self.database}.{TABLE_PREFIX}{_encoded(name)}"
 
     def _read(self, qualified: str) -> DataFrame:
         """A table of the store, with its file listing refreshed.
@@ -64,18 +75,19 @@ class CellStore:
     def tables(self) -> list[str]:
         """Names of the wide-column tables in the store."""
         rows = self.spark.sql(f"SHOW TABLES IN {self.database}").collect()
-        return sorted(r["tableName"] for r in rows if r["tableName"] != "rejected_puts")
+        return sorted(_decoded(r["tableName"].removeprefix(TABLE_PREFIX)) for r in rows if r["tableName"].startswith(TABLE_PREFIX))
 
     def families(self, name: str) -> list[str]:
         """Declared families of table ``name``."""
         props = self.spark.sql(f"SHOW TBLPROPERTIES {self._table(name)} ('families')").first()
-        return sorted(props["value"].split(","))
+        return sorted(map(_decoded, props["value"].split(",")))
 
     def create_table(self, name: str, families: list[str]) -> None:
         """Create table ``name`` with ``families``; an existing table is left as it is."""
-        fams = ",".join(sorted({_ident(f) for f in families}))
+        fams = ",".join(sorted({_encoded(f) for f in families}))
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._table(name)} ({CELL_COLUMNS}) USING parquet "
+            "OPTIONS ('partitionOverwriteMode' = 'dynamic') "
             f"PARTITIONED BY (family) TBLPROPERTIES ('families' = '{fams}')"
         )
 
@@ -114,7 +126,7 @@ class CellStore:
                 existing.withColumn("table_name", F.lit(name)).unionByName(incoming.select(existing.columns + ["table_name"]))
             )
             out = merged.select("row_key", "qualifier", "value", "version", "put_ts", "put_id", "family").checkpoint()
-            out.write.option("partitionOverwriteMode", "dynamic").insertInto(self._table(name), overwrite=True)
+            out.write.insertInto(self._table(name), overwrite=True)
 
     def cells(self, name: str) -> DataFrame:
         """Current cells of table ``name``."""
