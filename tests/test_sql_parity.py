@@ -18,6 +18,9 @@ CASES = [
     (text_jobs.top_words_per_file, text_jobs.TOP_WORDS_PER_FILE_SQL),
     (text_jobs.word_file_frequency, text_jobs.WORD_FILE_FREQUENCY_SQL),
     (text_jobs.top_n_report, text_jobs.TOP_N_REPORT_SQL),
+    (text_jobs.file_keywords, text_jobs.FILE_KEYWORDS_SQL),
+    (text_jobs.trending_words, text_jobs.TRENDING_WORDS_SQL),
+    (cell_jobs.cell_change_log, cell_jobs.CELL_CHANGE_LOG_SQL),
     (cell_jobs.create_cell_tables, cell_jobs.CREATE_CELL_TABLES_SQL),
     (cell_jobs.put_cells, cell_jobs.PUT_CELLS_SQL),
     (cell_jobs.scan_cells, cell_jobs.SCAN_CELLS_SQL),
@@ -45,6 +48,7 @@ CASES = [
     (sentiment_jobs.split_sentences, sentiment_jobs.SPLIT_SENTENCES_SQL),
     (sentiment_jobs.score_sentences, sentiment_jobs.SCORE_SENTENCES_SQL),
     (sentiment_jobs.document_sentiment, sentiment_jobs.DOCUMENT_SENTIMENT_SQL),
+    (sentiment_jobs.lexicon_candidates, sentiment_jobs.LEXICON_CANDIDATES_SQL),
     (sentiment_jobs.product_sentiment, sentiment_jobs.PRODUCT_SENTIMENT_SQL),
 ]
 

@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tributary.operators.ranking import quantile_bounds, range_bucket
 from tributary.session import bounded_rows
 
 CELL_KEY = ["table_name", "row_key", "family", "qualifier"]
@@ -87,6 +88,31 @@ def current_cells(valid: DataFrame) -> DataFrame:
     )
 
 
+def change_log(valid: DataFrame, rows_per_range: int = 1_000_000) -> DataFrame:
+    """Every put that became its cell's current value, with the value it replaced (null for the first).
+
+    Puts are taken in order of ``put_ts``, then ``put_id``; one that loses
+    against an earlier put changes nothing and is left out.  Time is cut into
+    ranges of about ``rows_per_range`` puts, and each range starts from the
+    winner of those before it, so many tasks share a cell with a long history.
+    """
+    puts = valid.dropDuplicates(["put_id"]).withColumn("at", F.coalesce(F.unix_micros("put_ts"), F.lit(-(2**62))))
+    times = valid.select(F.unix_micros("put_ts").alias("at"))
+    bounds = quantile_bounds(times, "at", max(1, -(-times.count() // rows_per_range)))
+    put = F.struct("version", "put_ts", "put_id", "value")
+    ranged = puts.select(*CELL_KEY, put.alias("put"), "at", range_bucket(F.col("at"), bounds).alias("range"))
+    key = [*CELL_KEY, "range"]
+    earlier = Window.partitionBy(*CELL_KEY).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    winners = ranged.groupBy(*key).agg(F.max("put").alias("best"))
+    carried = winners.select(*(F.col(c).alias(f"_{c}") for c in key), F.max("best").over(earlier).alias("carried"))
+    joined = ranged.join(carried, [F.equal_null(F.col(c), F.col(f"_{c}")) for c in key])
+    within = Window.partitionBy(*key).orderBy("at", "put.put_id").rowsBetween(Window.unboundedPreceding, -1)
+    told = joined.withColumn("before", F.greatest(F.max("put").over(within), F.col("carried")))
+    return told.where(F.col("before").isNull() | (F.col("put") > F.col("before"))).select(
+        "put.put_id", *CELL_KEY, "put.put_ts", F.col("before.value").alias("old_value"), F.col("put.value").alias("new_value")
+    )
+
+
 def cell_version_counts(valid: DataFrame) -> DataFrame:
     """Per cell: distinct valid puts, distinct versions, last put time and winning version.
 

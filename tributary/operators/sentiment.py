@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.text import sentences, tokens
+from tributary.operators.words import drop_stop_words
 from tributary.session import bounded_rows
 
 
@@ -46,6 +47,18 @@ def score_sentences(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     return _classes(reviews, lexicon).where("pos is not null").select("review_id", "pos", "sentence", "sentiment")
 
 
+def lexicon_candidates(reviews: DataFrame, lexicon: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """``word, n_sentences, mean_sentiment`` of every word that is neither a lexicon term nor a stop word.
+
+    A sentence counts once for each of its words, lower-cased.
+    """
+    words = F.explode(F.array_distinct(F.transform(tokens("sentence"), F.lower)))
+    found = drop_stop_words(score_sentences(reviews, lexicon).select(words.alias("word"), "sentiment"), stop_words)
+    terms = lexicon.select(F.col("term").alias("word")).distinct()
+    unknown = found.join(F.broadcast(terms) if bounded_rows(terms) else terms, "word", "left_anti")
+    return unknown.groupBy("word").agg(F.count(F.lit(1)).alias("n_sentences"), F.avg("sentiment").alias("mean_sentiment"))
+
+
 def document_sentiment(reviews: DataFrame, lexicon: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``review_id, n_sentences, score``: the mean sentence class weighted by sentence length.
 

@@ -8,12 +8,12 @@ all tokens is pre-summed in every task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.text import normalized_stop_word, tokens, tokens_keep_empty
-from tributary.operators.ranking import quantile_bounds, running_count, top_n
-from tributary.session import bounded_rows
+from tributary.operators.ranking import quantile_bounds, running_count, top_n, top_n_per_group
+from tributary.session import bounded_rows, written
 
 
 def distinct_lines(lines: DataFrame, columns: tuple[str, ...] = ("line_id", "line")) -> DataFrame:
@@ -106,6 +106,54 @@ def word_file_frequency(lines: DataFrame, stop_words: DataFrame) -> DataFrame:
     )
 
 
+def file_keywords(words: DataFrame, n: int = 10) -> DataFrame:
+    """``file_path, rank, word, count, n_files, weight``: the ``n`` words that set each file apart.
+
+    ``weight = count * ln(files / n_files)``; words of every file weigh nothing
+    and are left out.  Weights that differ by rounding only are ties, which go
+    to the smaller word.  Words of a file with the same two counts weigh the
+    same, so only the first ``n`` of them can lead; the rest is dropped before
+    a file's words are brought together.
+    """
+    counts = written(words.groupBy("file_path", "word").agg(F.count(F.lit(1)).alias("count")))
+    n_total = counts.select("file_path").groupBy("file_path").count().count()
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files")).where(F.col("n_files") < n_total)
+    alike = ["file_path", "count", "n_files"]
+    first = top_n_per_group(counts.join(spread, "word").withColumn("same", F.lit(0)), alike, n, value="same").drop("rank", "same")
+    weighed = first.withColumn("weight", F.col("count") * F.log(F.lit(float(n_total)) / F.col("n_files")))
+    heaviest = Window.partitionBy("file_path").orderBy(F.col("weight").desc())
+    lighter = F.col("weight") < F.lag("weight").over(heaviest) * (1 - 1e-9)
+    stepped = weighed.withColumn("step", F.when(lighter, 1).otherwise(0))
+    tied = stepped.withColumn("step", -F.sum("step").over(heaviest))
+    ranked = top_n_per_group(tied, "file_path", n, value="step")
+    return ranked.select("file_path", "rank", "word", "count", "n_files", "weight")
+
+
+def trending_words(words: DataFrame, n: int = 10) -> DataFrame:
+    """``week_start, rank, word, count, previous_count, rise``: the ``n`` words whose share rose most in each week.
+
+    ``words`` has ``word`` and ``written_ts``; weeks begin on Monday, 00:00 UTC.
+    A week is reported if it and the week before it have words.  Within a week
+    rises are compared as whole numbers, over their common denominator.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("written_ts") / 86400).cast("int"))
+    dated = words.where("written_ts is not null").withColumn("week_start", F.date_sub(F.next_day(day, "Mon"), 7))
+    counts = written(dated.groupBy("week_start", "word").agg(F.count(F.lit(1)).alias("count")))
+    totals = counts.groupBy("week_start").agg(F.sum("count").alias("total"))
+    later = lambda df, name: df.select(F.date_add("week_start", 7).alias("week_start"), *df.columns[1:-1], F.col(df.columns[-1]).alias(name))
+    both = (
+        counts.join(totals, "week_start")
+        .join(later(totals, "previous_total"), "week_start")
+        .join(later(counts, "previous_count"), ["week_start", "word"], "left")
+        .withColumn("previous_count", F.coalesce("previous_count", F.lit(0).cast("long")))
+    )
+    exact = lambda name: F.col(name).cast("decimal(19,0)")
+    gain = exact("count") * exact("previous_total") - exact("previous_count") * exact("total")
+    leaders = top_n_per_group(both.withColumn("gain", gain).where("gain > 0"), "week_start", n, value="gain")
+    rise = F.col("count") / F.col("total") - F.col("previous_count") / F.col("previous_total")
+    return leaders.select("week_start", "rank", "word", "count", "previous_count", rise.alias("rise"))
+
+
 def approx_distinct_words(words: DataFrame, relative_sd: float = 0.005) -> DataFrame:
     """``n_words`` (HyperLogLog++ estimate of distinct words) and exact ``n_tokens``."""
     return words.agg(

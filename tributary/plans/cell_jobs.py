@@ -46,6 +46,11 @@ def rejected_cell_puts(spark: SparkSession, base: str) -> DataFrame:
     return cell_ops.rejected_puts(read_table(spark, base, "cell_puts"), _families(spark, base))
 
 
+def cell_change_log(spark: SparkSession, base: str) -> DataFrame:
+    """Every put that changed its cell, with the value before and after."""
+    return cell_ops.change_log(_valid(spark, base))
+
+
 def cell_version_counts(spark: SparkSession, base: str) -> DataFrame:
     """Valid puts, versions, last change and winning version of every cell."""
     return cell_ops.cell_version_counts(_valid(spark, base))
@@ -213,3 +218,12 @@ valid AS (SELECT p.* FROM cell_puts p JOIN declared d USING (table_name, family)
 ranked AS (SELECT *, row_number() OVER (PARTITION BY table_name, row_key, family, qualifier
                                         ORDER BY version DESC, put_ts DESC, put_id DESC) AS rn FROM valid)
 SELECT row_key, family, qualifier, value, version FROM ranked WHERE rn = 1 AND table_name = 'powers'"""
+
+CELL_CHANGE_LOG_SQL = f"""WITH {_VALID_CTE},
+puts AS (SELECT DISTINCT * FROM valid),
+changes AS (SELECT * FROM puts p WHERE NOT EXISTS (
+    SELECT 1 FROM puts e WHERE e.table_name = p.table_name AND e.row_key = p.row_key AND e.family = p.family AND e.qualifier = p.qualifier
+    AND (e.put_ts < p.put_ts OR e.put_ts = p.put_ts AND e.put_id < p.put_id) AND e.version > p.version))
+SELECT put_id, table_name, row_key, family, qualifier, put_ts,
+       lag(value) OVER (PARTITION BY table_name, row_key, family, qualifier ORDER BY put_ts, put_id) AS old_value, value AS new_value
+FROM changes"""

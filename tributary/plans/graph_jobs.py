@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tributary.operators import graph
 from tributary.sources import graphs
 from tributary.sources.tables import read_table
+from tributary.sources.text_files import read_adjacency_text
 
 
 def _adjacency(spark: SparkSession, base: str) -> DataFrame:
@@ -81,6 +82,17 @@ def weighted_shortest_paths(spark: SparkSession, base: str, source: int = 1) ->
     )
 
 
+def page_rank(spark: SparkSession, base: str, damping: float = 0.85) -> DataFrame:
+    """PageRank of every vertex of the adjacency graph."""
+    adj = _adjacency(spark, base)
+    return graph.page_rank(graphs.adjacency_vertex_ids(adj), graphs.adjacency_edges(adj), damping)
+
+
+def spanning_forest(spark: SparkSession, base: str) -> DataFrame:
+    """The cheapest usable links that keep every connected part of the weighted graph connected."""
+    return graph.spanning_forest(graphs.usable_weighted_edges(read_table(spark, base, "weighted_edges")))
+
+
 def write_vertex_values(values: DataFrame, output: str) -> None:
     """Write one ``id<TAB>value`` text line per vertex to folder ``output``."""
     cols = values.columns
@@ -92,6 +104,12 @@ def connected_components_job(spark: SparkSession, base: str, output: str) -> Non
     write_vertex_values(connected_components(spark, base), output)
 
 
+def text_file_components_job(spark: SparkSession, path: str, output: str) -> None:
+    """Label the components of a graph given as text lines ``id neighbour neighbour ...`` and write ``id<TAB>component`` lines."""
+    adj = read_adjacency_text(spark, path)
+    write_vertex_values(graph.connected_components(graphs.adjacency_vertex_ids(adj), graphs.adjacency_edges(adj)), output)
+
+
 def weighted_shortest_paths_job(spark: SparkSession, base: str, output: str, quarantine_output: str, source: int = 1) -> None:
     """Write least total weights from ``source`` as a Parquet table, and the refused edges beside it."""
     graphs.rejected_weighted_edges(read_table(spark, base, "weighted_edges")).write.parquet(quarantine_output)

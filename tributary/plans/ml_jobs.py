@@ -19,6 +19,7 @@ from tributary.functions.text import decimal_value, is_decimal
 from tributary.operators import ml
 from tributary.sources import points
 from tributary.sources.tables import read_table
+from tributary.sources.text_files import read_lines
 
 FOREST_SEED = 12345
 SPLIT_SEED = 7
@@ -122,6 +123,11 @@ def random_forest_job_run(
         if score_base and score_base != base:
             bad = bad.unionByName(quarantined_lines(spark, score_base).where(F.col("source") == "labeled_point_lines"))
         bad.write.parquet(quarantine_output)
+    _write_scored_lines(scored, output)
+
+
+def _write_scored_lines(scored: DataFrame, output: str) -> None:
+    """Write one ``(prediction,[f1,f2,...])`` text line per row."""
     line = F.concat(
         F.lit("("), F.col("prediction").cast("string"), F.lit(",["),
         F.array_join(F.transform("features", lambda x: x.cast("string")), ","), F.lit("])"),
@@ -129,6 +135,23 @@ def random_forest_job_run(
     scored.select(line.alias("value")).write.text(output)
 
 
+def text_files_forest_job(spark: SparkSession, train_path: str, score_path: str, output: str, quarantine_output: str | None = None) -> None:
+    """Train the forest on the text file ``train_path`` and write a ``(prediction,[f1,f2,...])`` line per valid line of ``score_path``.
+
+    Invalid lines of both files are left out and, when asked, written to
+    ``quarantine_output`` with their reason.
+    """
+    known = points.labeled_points(read_lines(spark, train_path).withColumn("dataset", F.lit("train")))
+    new = points.feature_points(read_lines(spark, score_path).withColumn("dataset", F.lit("score")))
+    if quarantine_output is not None:
+        source = lambda path, parsed: points.quarantine(parsed).select(F.lit(path).alias("source"), "line_id", "reason")
+        source(train_path, known).unionByName(source(score_path, new)).write.parquet(quarantine_output)
+    train = ml.with_vector(points.valid(known), points.N_LABELED_FEATURES).cache()
+    model = ml.fit_forest(train, seed=FOREST_SEED)
+    _write_scored_lines(ml.hard_vote(model, ml.with_vector(points.valid(new), points.N_LABELED_FEATURES)), output)
+    train.unpersist()
+
+
 def forest_holdout_error(spark: SparkSession, base: str, seed: int = SPLIT_SEED) -> DataFrame:
     """Hold-out error of the forest on a 70/30 key-hash split of the training rows."""
     rows = _train(spark, base).withColumn("side", hash_side(seed, "line_id")).cache()

@@ -1,4 +1,4 @@
-"""Sentiment jobs over an input folder holding ``reviews`` and ``sentiment_terms``."""
+"""Sentiment jobs over an input folder holding ``reviews``, ``sentiment_terms`` and ``stop_words``."""
 
 from __future__ import annotations
 
@@ -44,6 +44,11 @@ def product_sentiment(spark: SparkSession, base: str) -> DataFrame:
     return sentiment.product_sentiment(scores)
 
 
+def lexicon_candidates(spark: SparkSession, base: str) -> DataFrame:
+    """How the sentences lean that hold a word the lexicon lacks, to find new terms for it."""
+    return sentiment.lexicon_candidates(_reviews(spark, base).select("review_id", "text"), _lexicon(spark, base), read_table(spark, base, "stop_words"))
+
+
 # Plain SQL stating the same results, over tables named reviews and sentiment_terms.
 _DELIMS = r"[\x09-\x0D\x20-\x2C\x2E-\x40\x5B-\x60\x7B\x7D\x7E]+"
 _SENTENCE = r"[^.!?\s][^.!?\n]*[.!?]*"
@@ -70,3 +75,11 @@ DOCUMENT_SENTIMENT_SQL = f"WITH {_SENTENCES_CTE} SELECT review_id, n_sentences,
 
 PRODUCT_SENTIMENT_SQL = f"""WITH {_SENTENCES_CTE}
 SELECT product_id, count(*) AS n_reviews, count(score) AS n_scored, avg(score) AS mean_score FROM docs GROUP BY product_id"""
+
+LEXICON_CANDIDATES_SQL = f"""WITH {_SENTENCES_CTE},
+seen AS (SELECT sentiment, unnest(list_distinct(list_transform(list_filter(regexp_split_to_array(sentence, '{_DELIMS}'), lambda x: x <> ''),
+                                                              lambda x: lower(x)))) AS word FROM scored)
+SELECT word, count(*) AS n_sentences, avg(sentiment) AS mean_sentiment FROM seen
+WHERE word NOT IN (SELECT term FROM sentiment_terms WHERE term IS NOT NULL)
+  AND word NOT IN (SELECT lower(trim(word)) FROM stop_words WHERE word IS NOT NULL)
+GROUP BY word"""

@@ -80,6 +80,16 @@ def word_file_frequency(spark: SparkSession, base: str) -> DataFrame:
     return words.word_file_frequency(_lines(spark, base, ("line_id", "line", "file_path")), _stops(spark, base))
 
 
+def file_keywords(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
+    """The ``n`` words that are frequent in a source file and rare in the others, for every file."""
+    return words.file_keywords(_normalized(spark, base, extra=("file_path",)), n)
+
+
+def trending_words(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
+    """The ``n`` words whose share of all words rose most from one week to the next, for every week."""
+    return words.trending_words(_normalized(spark, base, extra=("written_ts",)), n)
+
+
 def approx_distinct_words(spark: SparkSession, base: str) -> DataFrame:
     """Estimated number of distinct normalised words, exact number of occurrences."""
     return words.approx_distinct_words(_normalized(spark, base))
@@ -177,3 +187,27 @@ WITH {_TOKENS_CTE}
 SELECT word, count(DISTINCT file_path) AS n_files, count(DISTINCT line_id) AS n_lines, count(*) AS count
 FROM normalized GROUP BY word
 """
+
+FILE_KEYWORDS_SQL = f"""
+WITH {_TOKENS_CTE},
+counts AS (SELECT file_path, word, count(*) AS count FROM normalized GROUP BY file_path, word),
+spread AS (SELECT word, count(*) AS n_files FROM counts GROUP BY word),
+weighed AS (SELECT file_path, word, count, n_files, count * ln((SELECT count(DISTINCT file_path) FROM counts) / n_files) AS weight
+            FROM counts JOIN spread USING (word)),
+ranked AS (SELECT file_path, CAST(row_number() OVER (PARTITION BY file_path ORDER BY round(weight, 7) DESC, word) AS INTEGER) AS rank,
+                  word, count, n_files, weight FROM weighed WHERE weight > 0)
+SELECT * FROM ranked WHERE rank <= 10
+"""
+
+TRENDING_WORDS_SQL = f"""
+WITH {_TOKENS_CTE},
+weeks AS (SELECT line_id, CAST(date_trunc('week', any_value(written_ts)) AS DATE) AS week FROM text_lines GROUP BY line_id),
+counts AS (SELECT week, word, count(*) AS c FROM normalized JOIN weeks USING (line_id) GROUP BY week, word),
+totals AS (SELECT week, sum(c) AS t FROM counts GROUP BY week),
+rises AS (SELECT n.week, n.word, n.c, coalesce(p.c, 0) AS pc, t.t, pt.t AS ptt
+          FROM counts n JOIN totals t ON t.week = n.week JOIN totals pt ON pt.week = n.week - 7
+          LEFT JOIN counts p ON p.word = n.word AND p.week = n.week - 7),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY week ORDER BY c * ptt - pc * t DESC, word) AS INTEGER) AS rank
+           FROM rises WHERE c * ptt > pc * t)
+SELECT week AS week_start, rank, word, c AS count, pc AS previous_count, c / t - pc / ptt AS rise FROM ranked WHERE rank <= 10
+"""

@@ -2,8 +2,7 @@
 
 The jobs work on tables; these helpers turn text files into the same
 tables (one row per line, with a ``line_id``) and write results as one text
-line per row.  Line ids come from the file name and the row's position in
-its read split, so re-reading the same files gives the same ids.
+line per row.  Line ids are unique within one read only.
 """
 
 from __future__ import annotations
@@ -24,9 +23,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def stream_lines(spark: SparkSession, folder: str, max_files_per_trigger: int = 1, glob: str | None = None) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, glob: str | None = None) -> DataFrame:
     """Text files arriving in ``folder`` as a stream of ``file_path, line`` rows."""
-    reader = spark.readStream.format("text").option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.load(folder).select(F.input_file_name().alias("file_path"), F.col("value").alias("line"))

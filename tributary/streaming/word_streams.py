@@ -18,6 +18,7 @@ from tributary.functions.hashing import md5_prefix_int
 from tributary.functions.text import tokens
 from tributary.operators import ranking, words
 from tributary.sources.tables import TEXT_LINES, read_stream_table, read_table
+from tributary.sources.text_files import stream_lines
 from tributary.streaming.sinks import (
     StreamPaths,
     latest_per_key,
@@ -93,6 +94,20 @@ def stream_word_counts(
     return current_counts(spark, paths)
 
 
+def stream_text_file_counts(spark: SparkSession, folder: str, paths: StreamPaths | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Case-sensitive word counts over the text files of ``folder``, each read once.
+
+    Files that arrive later are counted by the next call with the same
+    ``paths``, which goes on from the checkpoint.
+    """
+    paths = paths or stream_paths(spark, "text_file_counts")
+    use_disk_state(spark)
+    words_seen = stream_lines(spark, folder, max_files_per_trigger).select(F.explode(tokens("line")).alias("word"))
+    counts = words_seen.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    run_until_done(_changelog_query(counts, paths).trigger(availableNow=True).start())
+    return current_counts(spark, paths)
+
+
 def current_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Current ``word, count`` from a counts changelog."""
     return latest_per_key(read_batches(spark, paths.sub("changes"), "word string, count long"), "word", "count")
