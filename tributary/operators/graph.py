@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary import session
-from tributary.session import checkpoint_dir
+from tributary.session import checkpoint_dir, written
 
 UNREACHABLE = 2147483647
 
@@ -221,24 +221,40 @@ def page_rank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tole
     brought on; the loop ends when no value still gains a noticeable part of
     itself.  ``steps`` rounds make one Spark job.
     """
-    checkpoint_dir(vertices.sparkSession)
     links = edges.select("src", "dst").distinct()
     shares = links.groupBy("src").agg((F.lit(damping) / F.count(F.lit(1))).alias("share"))
-    links = links.join(shares, "src").checkpoint()
-    ranks = vertices.select(F.col("id").alias("vertex_id"), F.lit(1.0).alias("value"), F.lit(1.0).alias("gain")).checkpoint()
+    links = written(links.join(shares, "src"))
+    ranks = vertices.select(F.col("id").alias("vertex_id"), F.lit(1.0).alias("value"), F.lit(1.0).alias("gain"))
     for _ in range(0, max_rounds, steps):
         for _ in range(steps):
             given = ranks.where("gain > 0").select(F.col("vertex_id").alias("src"), F.col("gain").alias("given"))
             gained = links.join(given, "src").groupBy(F.col("dst").alias("vertex_id")).agg(F.sum(F.col("share") * F.col("given")).alias("more"))
             more = F.coalesce("more", F.lit(0.0))
             ranks = ranks.join(gained, "vertex_id", "left").select("vertex_id", (F.col("value") + more).alias("value"), more.alias("gain"))
-        ranks = ranks.checkpoint()
+        ranks = written(ranks)
         state = ranks.agg(F.max(F.col("gain") / F.col("value")).alias("gain"), F.sum("value").alias("total")).first()
         if state["gain"] is None or state["gain"] <= tolerance * (1 - damping):
             return ranks.select("vertex_id", (F.col("value") / F.lit(state["total"])).alias("rank"))
     raise NotConverged(f"page rank did not converge in {max_rounds} rounds")
 
 
+def _part_roots(first: DataFrame) -> DataFrame:
+    """``p, root`` from the links ``p, q`` that every part took first: the part all of its chain ends in.
+
+    Such chains end in two parts that took the same link; the smaller one is the
+    root.  Every step doubles the length of the way that is behind each part.
+    """
+    back = first.select(F.col("p").alias("q"), F.col("q").alias("back"))
+    ends_here = (F.col("back") == F.col("p")) & (F.col("p") < F.col("q"))
+    roots = written(first.select("p", "q").join(back, "q").select("p", F.when(ends_here, F.col("p")).otherwise(F.col("q")).alias("root")))
+    while True:
+        ahead = roots.select(F.col("p").alias("root"), F.col("root").alias("next"))
+        jumped = written(roots.join(ahead, "root").select("p", F.col("next").alias("root"), (F.col("next") != F.col("root")).alias("moved")))
+        roots = jumped.select("p", "root")
+        if jumped.where("moved").isEmpty():
+            return roots
+
+
 def spanning_forest(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """``a, b, weight``: the minimum spanning forest of undirected links (``src, dst, weight``), with ``a < b``.
 
@@ -248,20 +264,20 @@ def spanning_forest(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     parts that a link joins become one, and of all links between two parts only
     the first goes on.  The parts at least halve in number each round.
     """
-    checkpoint_dir(edges.sparkSession)
     link = F.struct("weight", "a", "b")
     ends = edges.where("src != dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"), "weight")
-    left = ends.groupBy("a", "b").agg(F.min("weight").alias("weight")).select(F.col("a").alias("p"), F.col("b").alias("q"), link.alias("link")).checkpoint()
+    least = ends.groupBy("a", "b").agg(F.min("weight").alias("weight"))
+    left = written(least.select(F.col("a").alias("p"), F.col("b").alias("q"), link.alias("link")))
     chosen = left.select("link").limit(0)
     for _ in range(max_rounds):
         if left.isEmpty():
             return chosen.select("link.a", "link.b", "link.weight")
         sides = left.select("p", "q", "link").unionByName(left.select(F.col("q").alias("p"), F.col("p").alias("q"), "link"))
-        first = sides.groupBy("p").agg(F.min(F.struct("link", "q")).alias("first")).select("p", "first.q", "first.link").checkpoint()
-        chosen = chosen.unionByName(first.select("link").distinct()).checkpoint()
-        parts = connected_components(first.select(F.col("p").alias("id")), first.select(F.col("p").alias("src"), F.col("q").alias("dst")))
-        of = lambda end: parts.select(F.col("vertex_id").alias(end), F.col("component").alias(f"{end}_part"))
+        first = written(sides.groupBy("p").agg(F.min(F.struct("link", "q")).alias("first")).select("p", "first.q", "first.link"))
+        chosen = chosen.unionByName(first.select("link").distinct())
+        parts = _part_roots(first)
+        of = lambda end: parts.select(F.col("p").alias(end), F.col("root").alias(f"{end}_part"))
         moved = left.join(of("p"), "p").join(of("q"), "q").where("p_part != q_part")
         p, q = F.least("p_part", "q_part").alias("p"), F.greatest("p_part", "q_part").alias("q")
-        left = moved.groupBy(p, q).agg(F.min("link").alias("link")).checkpoint()
+        left = written(moved.groupBy(p, q).agg(F.min("link").alias("link")))
     raise NotConverged(f"the spanning forest was not finished in {max_rounds} rounds")
