@@ -211,7 +211,7 @@ def weighted_distances(
     raise NotConverged(f"weighted shortest paths did not finish in {cap} rounds")
 
 
-def page_rank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4, max_rounds: int = 1000, steps: int = 5) -> DataFrame:
+def page_rank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4, max_rounds: int = 1000, check_every: int = 10) -> DataFrame:
     """``vertex_id, rank``: PageRank over the distinct directed ``edges``; ranks sum to 1.
 
     Vertices without out-edges spread their rank over all vertices.  That adds
@@ -219,19 +219,19 @@ def page_rank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tole
     damping * shares of the neighbours' values``, which is what the loop sums
     up and the end scales to 1.  Each round adds the ``gain`` that the last one
     brought on; the loop ends when no value still gains a noticeable part of
-    itself.  ``steps`` rounds make one Spark job.
+    itself, which is looked up every ``check_every`` rounds.
     """
     links = edges.select("src", "dst").distinct()
     shares = links.groupBy("src").agg((F.lit(damping) / F.count(F.lit(1))).alias("share"))
     links = written(links.join(shares, "src"))
     ranks = vertices.select(F.col("id").alias("vertex_id"), F.lit(1.0).alias("value"), F.lit(1.0).alias("gain"))
-    for _ in range(0, max_rounds, steps):
-        for _ in range(steps):
-            given = ranks.where("gain > 0").select(F.col("vertex_id").alias("src"), F.col("gain").alias("given"))
-            gained = links.join(given, "src").groupBy(F.col("dst").alias("vertex_id")).agg(F.sum(F.col("share") * F.col("given")).alias("more"))
-            more = F.coalesce("more", F.lit(0.0))
-            ranks = ranks.join(gained, "vertex_id", "left").select("vertex_id", (F.col("value") + more).alias("value"), more.alias("gain"))
-        ranks = written(ranks)
+    for done in range(1, max_rounds + 1):
+        given = ranks.where("gain > 0").select(F.col("vertex_id").alias("src"), F.col("gain").alias("given"))
+        gained = links.join(given, "src").groupBy(F.col("dst").alias("vertex_id")).agg(F.sum(F.col("share") * F.col("given")).alias("more"))
+        more = F.coalesce("more", F.lit(0.0))
+        ranks = written(ranks.join(gained, "vertex_id", "left").select("vertex_id", (F.col("value") + more).alias("value"), more.alias("gain")))
+        if done % check_every:
+            continue
         state = ranks.agg(F.max(F.col("gain") / F.col("value")).alias("gain"), F.sum("value").alias("total")).first()
         if state["gain"] is None or state["gain"] <= tolerance * (1 - damping):
             return ranks.select("vertex_id", (F.col("value") / F.lit(state["total"])).alias("rank"))
