@@ -101,6 +101,29 @@ def test_line_groups(documents):
     assert line_groups(documents([])).count() == 0
 
 
+def line_roots(lines):
+    """For each line, the first that it is connected with by sets of 12 characters that are 80 percent alike."""
+    sets = [{line[i : i + 12] for i in range(max(1, len(line) - 11))} for line in lines]
+    return smallest_reachable(range(len(lines)), lambda a, b: 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]))
+
+
+def test_lines_with_long_words_are_compared_to_their_end(documents):
+    # Made-up addresses, table rows and text without spaces that begin alike.
+    chinese = "".join(chr(0x4E00 + i * 37 % 5000) for i in range(150))
+    lines = [
+        "https://www.example.org/gardening/roses-in-winter",
+        "https://www.example.org/astronomy/rings-of-saturn",
+        "2024-01-01\t17\tapples\tnorthern warehouse",
+        "2024-01-01\t93\tcopper wire\tsouthern harbour",
+        chinese[:80],
+        chinese[:20] + chinese[80:140],
+        chinese[:79],
+        chinese[1:80],
+    ]
+    found = line_groups(documents(list(enumerate(lines)))).collect()
+    assert {r.doc_id: r.keep_doc_id for r in found} == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 4, 7: 4} == line_roots(lines)
+
+
 def test_contained_items(spark, documents):
     rng = random.Random(3)
     text = lambda n: " ".join(f"w{rng.randrange(5000)}" for _ in range(n))

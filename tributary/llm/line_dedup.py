@@ -21,29 +21,41 @@ def lines_of(docs: DataFrame, least_chars: int) -> DataFrame:
     return parts.withColumn("line", F.trim("line")).where(F.length("line") >= least_chars)
 
 
-def _words_ahead(line: Column) -> Column:
-    """For each word of a line, a struct of it and the two words after it."""
-    words = F.split(line, " ")
-    return F.arrays_zip(words, F.slice(words, 2, F.size(words)), F.slice(words, 3, F.size(words)))
+def _pieces(line: Column) -> Column:
+    """A line in pieces of 64 characters, each with what its last shingle needs of the next one."""
+    more = SHINGLE_CHARS - 1
+    return F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{SHINGLE_CHARS},{64 + more}}}|^.{{1,{more}}}\z)).{{1,64}}"), F.lit(1))
 
 
-def _shingle(ahead: Column) -> Column:
-    """Hash of the ``SHINGLE_CHARS`` characters from the start of a word on."""
-    return F.xxhash64(F.substring(F.concat_ws(" ", ahead["0"], ahead["1"], ahead["2"]), 1, SHINGLE_CHARS))
+def _starts(piece: Column) -> Column:
+    """Where the shingles of a piece start: at every character that has enough after it; a shorter line is one shingle."""
+    return F.sequence(F.lit(1), F.greatest(F.length(piece) - (SHINGLE_CHARS - 1), F.lit(1)))
+
+
+def _shingle(piece: Column, start: Column) -> Column:
+    return F.xxhash64(F.substring(piece, start, SHINGLE_CHARS))
+
+
+def shingle_set(line: Column) -> Column:
+    """Hashes of all different runs of ``SHINGLE_CHARS`` characters of a line."""
+    return F.array_distinct(F.flatten(F.transform(_pieces(line), lambda piece: F.transform(_starts(piece), lambda i: _shingle(piece, i)))))
 
 
 def distinct_lines(docs: DataFrame, least_chars: int) -> DataFrame:
-    """``key, line, first, copies, bands``: each different line once, where it stands first, and its signature.
+    """``key, line, first, copies``: each different line once, and where it stands first."""
+    lines = lines_of(docs, least_chars).groupBy(F.xxhash64("line").alias("key"), "line")
+    return lines.agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count(F.lit(1)).alias("copies"))
+
+
+def signatures(lines: DataFrame) -> DataFrame:
+    """``key, bands`` of each of ``lines`` (``key, line``), from the shingles at all of its characters.
 
     A band holds 16 bits of each of its ``ROWS`` minhashes below its own number.
-    The signatures are computed where the copies of a line were brought
-    together, so only lines are shuffled.
     """
-    line = ["key", "line", "first", "copies"]
-    lines = lines_of(docs, least_chars).groupBy(F.xxhash64("line").alias("key"), "line")
-    lines = lines.agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count(F.lit(1)).alias("copies"))
-    pieces = lines.select(*line, F.explode(_words_ahead(F.col("line"))).alias("ahead")).select(*line, _shingle(F.col("ahead")).alias("s"))
-    mins = pieces.groupBy(*line).agg(*(F.min(F.hash("s", F.lit(j))).alias(f"m{j}") for j in range(BANDS * ROWS)))
+    pieces = lines.select("key", F.explode(_pieces(F.col("line"))).alias("piece"))
+    places = pieces.select("key", "piece", F.explode(_starts(F.col("piece"))).alias("start"))
+    shingles = places.select("key", _shingle(F.col("piece"), F.col("start")).alias("s"))
+    mins = shingles.groupBy("key").agg(*(F.min(F.hash("s", F.lit(j))).alias(f"m{j}") for j in range(BANDS * ROWS)))
 
     def band(b: int) -> Column:
         packed = F.lit(b).cast("long")
@@ -51,7 +63,7 @@ def distinct_lines(docs: DataFrame, least_chars: int) -> DataFrame:
             packed = F.shiftleft(packed, 16).bitwiseOR(F.col(f"m{j}").bitwiseAND(0xFFFF).cast("long"))
         return packed
 
-    return mins.select(*line, F.array(*map(band, range(BANDS))).alias("bands"))
+    return mins.select("key", F.array(*map(band, range(BANDS))).alias("bands"))
 
 
 def _meetings(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -67,9 +79,8 @@ def _meetings(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return starred.unionByName(paired), full.select("key", "bucket")
 
 
-def _similar_lines(lines: DataFrame, percent: int) -> DataFrame:
+def _similar_lines(lines: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
     """``src, dst``: keys of different lines whose shingle sets are similar enough."""
-    signed = lines.select("key", "bands")
     pairs, full = _meetings(signed.select("key", F.explode("bands").alias("bucket")))
     # Lines of a full bucket meet again in narrower ones, where they share a second band.
     narrower = full.join(signed, "key").select("key", "bucket", F.explode("bands").alias("band")).where("band != bucket")
@@ -85,7 +96,7 @@ def _similar_lines(lines: DataFrame, percent: int) -> DataFrame:
 
     wanted = written(close.select(F.explode(F.array("src", "dst")).alias("key")).distinct())
     found = lines.select("key", "line").join(broadcast_if_small(wanted), "key").dropDuplicates(["key"])
-    sets = written(found.select("key", F.array_distinct(F.transform(_words_ahead(F.col("line")), _shingle)).alias("set")))
+    sets = written(found.select("key", shingle_set(F.col("line")).alias("set")))
     both = close.join(sets.select(F.col("key").alias("src"), F.col("set").alias("a")), "src").join(
         sets.select(F.col("key").alias("dst"), F.col("set").alias("b")), "dst"
     )
@@ -99,7 +110,7 @@ def line_groups(docs: DataFrame, percent: int = 80, least_chars: int = 20) -> Da
     Returns ``doc_id, line_no, keep_doc_id, keep_line_no, group_size, kept``;
     lines are numbered from 0.  Lines are equal when they are the same in lower
     case without outer spaces; different lines are linked when the sets of their
-    character shingles have a Jaccard similarity of ``percent`` or more, and a
+    runs of 12 characters, from every character on, have a Jaccard similarity of ``percent`` or more, and a
     group is what is connected.  Its first line by document and number stays.
     Shorter lines are never compared and have no row, nor have null texts and
     rows without ``doc_id``; an empty table gives an empty result; other columns
@@ -115,7 +126,7 @@ def line_groups(docs: DataFrame, percent: int = 80, least_chars: int = 20) -> Da
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     lines = written(lines_of(docs, least_chars).select("doc_id", "line_no", F.xxhash64("line").alias("key")))
     firsts = written(distinct_lines(docs, least_chars))
-    links = written(_similar_lines(firsts, percent))
+    links = written(_similar_lines(firsts, written(signatures(firsts)), percent))
     ends = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     joined = connected_components(ends, links).select(F.col("vertex_id").alias("key"), "component")
     grouped = firsts.select("key", "first", "copies").join(joined, "key", "left").withColumn("component", F.coalesce("component", "key"))
