@@ -107,6 +107,22 @@ def line_roots(lines):
     return smallest_reachable(range(len(lines)), lambda a, b: 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]))
 
 
+@pytest.mark.parametrize("block", [256, 16])
+def test_line_with_many_edited_copies(documents, monkeypatch, block):
+    monkeypatch.setattr("tributary.llm.line_dedup.BLOCK", block)
+    rng = random.Random(11)
+    words = [f"word{rng.randrange(1000)}" for _ in range(24)]
+    lines = []
+    for _ in range(120):
+        edited = list(words)
+        for _ in range(2):
+            edited[rng.randrange(24)] = f"new{rng.randrange(10**6)}"
+        lines.append(" ".join(edited))
+    lines.insert(60, " ".join(words))
+    found = line_groups(documents(list(enumerate(lines)))).collect()
+    assert {r.doc_id: r.keep_doc_id for r in found} == line_roots(lines)
+
+
 def test_lines_with_long_words_are_compared_to_their_end(documents):
     # Made-up addresses, table rows and text without spaces that begin alike.
     chinese = "".join(chr(0x4E00 + i * 37 % 5000) for i in range(150))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tributary.llm.decontamination import broadcast_if_small
+from tributary.llm.decontamination import bound, broadcast_if_small
 from tributary.operators.graph import connected_components
 from tributary.session import written
 
@@ -13,6 +13,7 @@ SHINGLE_CHARS = 12
 BANDS, ROWS = 8, 3
 LEAST_AGREEING = 9
 SMALL_BUCKET = 16
+BLOCK = 256
 
 
 def lines_of(docs: DataFrame, least_chars: int) -> DataFrame:
@@ -66,42 +67,77 @@ def signatures(lines: DataFrame) -> DataFrame:
     return mins.select("key", F.array(*map(band, range(BANDS))).alias("bands"))
 
 
-def _meetings(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(``key, other`` of lines to compare, ``key, bucket`` in buckets too full to compare every pair).
+def _similar(a: Column, b: Column, percent: int) -> Column:
+    """Whether two sets have a Jaccard similarity of ``percent`` or more."""
+    return bound(F.size(F.array_intersect(a, b)), lambda shared: shared * 100 >= (F.size(a) + F.size(b) - shared) * percent)
 
-    In a full bucket each line is compared with the smallest and the largest key.
+
+def _agreeing(a: Column, b: Column) -> Column:
+    """Whether enough minhashes of two signatures agree for their lines to be compared."""
+    return F.size(F.filter(a, lambda x, i: x == F.get(b, i))) >= LEAST_AGREEING
+
+
+def _connected(members: Column, percent: int) -> Column:
+    """Places in ``members`` (structs with ``mins, set``), grouped by what is connected by similarity."""
+
+    def similar(i: Column, j: Column) -> Column:
+        a, b = F.get(members, i), F.get(members, j)
+        sizes = F.size(a["set"]), F.size(b["set"])
+        return (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent) & _agreeing(a["mins"], b["mins"]) & _similar(a["set"], b["set"], percent)
+
+    def add(groups: Column, i: Column) -> Column:
+        marked = F.transform(groups, lambda group: F.struct(group.alias("group"), F.exists(group, lambda j: similar(i, j)).alias("met")))
+        chosen = lambda m, met: F.transform(F.filter(m, lambda x: x["met"] == F.lit(met)), lambda x: x["group"])
+        return bound(marked, lambda m: F.concat(chosen(m, False), F.array(F.concat(F.flatten(chosen(m, True)), F.array(i)))))
+
+    return F.aggregate(F.sequence(F.lit(0), F.size(members) - 1), F.array().cast("array<array<int>>"), add)
+
+
+def _crowd_links(crowds: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """``src, dst``: links that connect all similar lines (``key, mins, line``) within each bucket of ``crowds`` (``bucket, key``).
+
+    Every line of a bucket is compared with every other, in a large bucket by
+    pairs of blocks of about ``BLOCK`` lines.  From each comparison only one
+    link a line comes back, to the smallest key it is connected with.
     """
-    ends = keyed.groupBy("bucket").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count(F.lit(1)).alias("n"))
-    met = written(keyed.join(written(ends.where("low != high")), "bucket"))
-    full, small = met.where(F.col("n") > SMALL_BUCKET), met.where(F.col("n") <= SMALL_BUCKET).select("bucket", "key")
-    starred = full.select("key", F.explode(F.array("low", "high")).alias("other")).where("key != other")
-    paired = small.join(small.withColumnRenamed("key", "other"), "bucket").where("key > other").select("key", "other")
-    return starred.unionByName(paired), full.select("key", "bucket")
+    sizes = crowds.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    own, others = F.pmod("key", F.col("blocks")).cast("int"), F.sequence(F.lit(0), F.col("blocks") - 1)
+    dealt = crowds.join(sizes, "bucket").select("bucket", "key", "blocks", own.alias("own"), F.explode(others).alias("other"))
+    dealt = dealt.where("blocks < 3 and other = 0 or blocks > 2 and own != other")
+    block = lambda pick: F.when(F.col("blocks") > 2, pick("own", "other")).otherwise(0)
+    units = dealt.select("key", "bucket", block(F.least).alias("low"), block(F.greatest).alias("high"))
+    members = units.join(texts, "key").groupBy("bucket", "low", "high").agg(F.sort_array(F.collect_list(F.struct("key", "mins", "line"))).alias("members"))
+    sets = F.transform("members", lambda m: F.struct(m["mins"].alias("mins"), shingle_set(m["line"]).alias("set")))
+    groups = members.select("members.key", F.explode(bound(sets, lambda m: _connected(m, percent))).alias("group")).where(F.size("group") > 1)
+    keys = F.transform("group", lambda i: F.get("key", i))
+    return groups.select(F.explode(keys).alias("src"), F.array_min(keys).alias("dst")).where("src != dst").distinct()
 
 
 def _similar_lines(lines: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
-    """``src, dst``: keys of different lines whose shingle sets are similar enough."""
-    pairs, full = _meetings(signed.select("key", F.explode("bands").alias("bucket")))
-    # Lines of a full bucket meet again in narrower ones, where they share a second band.
-    narrower = full.join(signed, "key").select("key", "bucket", F.explode("bands").alias("band")).where("band != bucket")
-    more, _ = _meetings(narrower.select("key", F.xxhash64(F.least("bucket", "band"), F.greatest("bucket", "band")).alias("bucket")).distinct())
-    pairs = pairs.unionByName(more)
-    pairs = written(pairs.select(F.greatest("key", "other").alias("src"), F.least("key", "other").alias("dst")).distinct())
+    """``src, dst``: links between keys of ``lines`` that connect all that are similar enough and share a band."""
+    keyed = signed.select("key", F.explode("bands").alias("bucket"))
+    shared = written(keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+    met = written(keyed.join(shared, "bucket"))
+    crowds, few = met.where(F.col("n") > SMALL_BUCKET).select("bucket", "key"), met.where(F.col("n") <= SMALL_BUCKET).select("bucket", "key")
+    pairs = few.withColumnRenamed("key", "src").join(few.withColumnRenamed("key", "dst"), "bucket").where("src > dst")
+    pairs = written(pairs.select("src", "dst").distinct())
 
     # Seven bits of each minhash are enough to count how many agree.
     short = F.flatten(F.transform("bands", lambda x: F.array(*(F.shiftright(x, 16 * j).bitwiseAND(127).cast("tinyint") for j in range(ROWS)))))
     signature = lambda end: signed.select(F.col("key").alias(end), short.alias(f"{end}_mins"))
-    agreeing = F.size(F.filter(F.arrays_zip("src_mins", "dst_mins"), lambda x: x["src_mins"] == x["dst_mins"]))
-    close = written(pairs.join(signature("src"), "src").join(signature("dst"), "dst").where(agreeing >= LEAST_AGREEING).select("src", "dst"))
+    signed_pairs = pairs.join(signature("src"), "src").join(signature("dst"), "dst")
+    close = written(signed_pairs.where(_agreeing(F.col("src_mins"), F.col("dst_mins"))).select("src", "dst"))
 
-    wanted = written(close.select(F.explode(F.array("src", "dst")).alias("key")).distinct())
+    wanted = written(close.select(F.explode(F.array("src", "dst")).alias("key")).unionByName(crowds.select("key")).distinct())
     found = lines.select("key", "line").join(broadcast_if_small(wanted), "key").dropDuplicates(["key"])
-    sets = written(found.select("key", shingle_set(F.col("line")).alias("set")))
-    both = close.join(sets.select(F.col("key").alias("src"), F.col("set").alias("a")), "src").join(
-        sets.select(F.col("key").alias("dst"), F.col("set").alias("b")), "dst"
-    )
-    shared = F.size(F.array_intersect("a", "b"))
-    return both.withColumn("shared", shared).where(F.col("shared") * 100 >= (F.size("a") + F.size("b") - F.col("shared")) * percent).select("src", "dst")
+    # Sets are many times as large as their lines, so they are made only where lines meet.
+    texts = written(found)
+    text = lambda end: texts.select(F.col("key").alias(end), F.col("line").alias(f"{end}_line"))
+    sets = F.struct(shingle_set(F.col("src_line")).alias("a"), shingle_set(F.col("dst_line")).alias("b"))
+    links = close.join(text("src"), "src").join(text("dst"), "dst").where(bound(sets, lambda x: _similar(x["a"], x["b"], percent)))
+    crowded = written(crowds.select("key").distinct())
+    signed_texts = texts.join(broadcast_if_small(crowded), "key").join(signed.select("key", short.alias("mins")), "key")
+    return links.select("src", "dst").unionByName(_crowd_links(crowds, signed_texts, percent))
 
 
 def line_groups(docs: DataFrame, percent: int = 80, least_chars: int = 20) -> DataFrame:
@@ -119,9 +155,8 @@ def line_groups(docs: DataFrame, percent: int = 80, least_chars: int = 20) -> Da
     Equal lines are summed up in every task before anything else, so a line
     that every document repeats costs no more than a rare one.  Signatures fall
     into 8 bands of 3 minhashes, which find a similarity of 0.8 with
-    probability 0.997.  Buckets of up to 16 different lines are compared in
-    full.  The lines of a larger one are compared with two of them and are dealt
-    out again by pairs of bands, into buckets that are compared likewise.
+    probability 0.997.  All lines of a bucket are compared with each other, so
+    the work for a line with n edited copies grows with n squared.
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     lines = written(lines_of(docs, least_chars).select("doc_id", "line_no", F.xxhash64("line").alias("key")))
