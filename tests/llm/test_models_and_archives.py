@@ -42,6 +42,17 @@ def test_words_of_switched_text_get_their_own_language():
     assert model.moves[0, 0] > model.moves[0, 1]
 
 
+def test_text_without_spaces_counts_from_begin_to_end(documents):
+    # Made-up texts of one word each; what is between their first and last letters decides.
+    rng = np.random.default_rng(2)
+    text = lambda letters, n: "".join(rng.choice(list(letters), n))
+    one, two = "天地人山川", "あいうえお"
+    model = fit_chain([text(one, 2000), text(two, 2000)], ["one", "two"], steps=40)
+    rows = [(1, text(two, 12) + text(one, 300) + text(two, 12)), (2, text(one, 12) + text(two, 300) + text(one, 12))]
+    found = {r.doc_id: r.lang_pred for r in predict_languages(documents(rows), model).collect()}
+    assert found == {1: "one", 2: "two"}
+
+
 def test_posteriors_equal_the_sum_over_all_paths():
     rng = np.random.default_rng(0)
     model = LanguageChain(["a", "b"], np.zeros((1, 2)), rng.normal(size=(2, 2)))

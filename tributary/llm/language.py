@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,21 +15,40 @@ from pyspark.sql import functions as F
 from tributary.llm.quality import held_out
 from tributary.llm.token_ids import text_slices
 
-WIDTH = 32  # bytes of a word that are looked at, with its marks of begin and end
+WIDTH = 32  # most bytes of a word, with its marks of begin and end; longer ones are cut
 GRAMS = 4
 CHAIN = 64  # words in a chain
 BUCKETS = 1 << 17
 
 
+def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts in lower case, and how many each text has.
+
+    A word too long for ``WIDTH``, as a sentence is in scripts without spaces,
+    is cut between characters into several words.
+    """
+    lists = pc.ascii_split_whitespace(pc.utf8_lower(texts))
+    words, count = lists.flatten(), pc.list_value_length(lists).to_numpy().astype(np.int64)
+    too_long = pc.binary_length(words).to_numpy() > WIDTH - 2
+    if too_long.any():
+        whole = re.compile(rb"(?s).{1,%d}(?![\x80-\xBF])" % (WIDTH - 2))
+        cut = [whole.findall(w.encode()) for w in words.filter(pa.array(too_long)).to_pylist()]
+        parts = np.ones(len(words), np.int64)
+        parts[too_long] = [len(c) for c in cut]
+        at = np.repeat(np.arange(len(words)), parts)
+        at[too_long[at]] = len(words) + np.arange(parts[too_long].sum())
+        count = np.bincount(np.repeat(np.arange(len(count)), count), parts, len(count)).astype(np.int64)
+        words = pa.concat_arrays([words, pa.array([x.decode() for c in cut for x in c], words.type)]).take(pa.array(at))
+    return words.dictionary_encode(), count
+
+
 def word_features(words: pa.Array) -> np.ndarray:
     """Hashed features of each word, a row per word: its affixes and n-grams of 1 to 4 bytes, and the word itself.
 
-    Words are lower-cased and stand between marks, so an n-gram with a mark is
-    an affix.  Of a very long word the first and last bytes count.  0: none.
+    Words come from ``split_words`` and stand between marks, so an n-gram with
+    a mark is an affix.  0: none.
     """
-    lowered = pc.utf8_lower(words).cast(pa.binary()).to_pylist()
-    half = WIDTH // 2
-    rows = [b"\x01" + (w if len(w) <= WIDTH - 2 else w[: half - 1] + w[1 - half :]) + b"\x02" for w in lowered]
+    rows = [b"\x01" + w + b"\x02" for w in words.cast(pa.binary()).to_pylist()]
     raw = np.array(rows, f"S{WIDTH}").view(np.uint8).reshape(len(rows), WIDTH).astype(np.uint32)
     out, rolled = [], np.zeros_like(raw)
     for n in range(GRAMS):
@@ -74,13 +94,11 @@ class LanguageChain:
 def fit_chain(texts: list[str], langs: list[str], steps: int = 80, chains: int = 200, rate: float = 0.1, seed: int = 7) -> LanguageChain:
     """Maximise the likelihood of word labels in code-switched chains made of runs of the given texts."""
     languages = sorted(set(langs))
-    words = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
-    coded = words.flatten().dictionary_encode()
+    coded, count = split_words(pa.array(texts, pa.string()))
     model = LanguageChain(languages, np.zeros((BUCKETS, len(languages)), np.float32), np.zeros((len(languages),) * 2, np.float32))
     if not len(coded):
         return model
-    features = word_features(coded.dictionary)
-    label = np.repeat([languages.index(x) for x in langs], pc.list_value_length(words).to_numpy())
+    label = np.repeat([languages.index(x) for x in langs], count)
     code, rng, scale = coded.indices.to_numpy(), np.random.default_rng(seed), np.full_like(model.weights, 1e-2)
     for _ in range(steps):
         # Runs of text that go on at another place with a chance of 1 in 16 words.
@@ -90,7 +108,7 @@ def fit_chain(texts: list[str], langs: list[str], steps: int = 80, chains: int =
         place = np.arange(CHAIN)[None, :].repeat(chains, 0)
         last = np.maximum.accumulate(np.where(jump, place, 0), 1)
         at = (np.take_along_axis(start, last, 1) + place - last) % len(code)
-        truth, seen = np.eye(len(languages), dtype=np.float32)[label[at]], features[code[at].ravel()]
+        truth, seen = np.eye(len(languages), dtype=np.float32)[label[at]], word_features(coded.dictionary.take(pa.array(code[at].ravel())))
         local = model.emissions(seen).reshape(chains, CHAIN, -1)
         wrong = (truth - model.posteriors(local)).reshape(-1, len(languages)) / chains
         step = np.stack([np.bincount(seen.ravel(), np.repeat(w, seen.shape[1]), BUCKETS) for w in wrong.T], 1).astype(np.float32)
@@ -110,7 +128,7 @@ def learn_languages(docs: DataFrame, most_docs: int = 4000, most_words: int = 25
     """
     known = docs.where("lang is not null and text is not null and doc_id is not null").where(~held_out(F.col("doc_id")))
     picked = known.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_docs)
-    words = known.join(F.broadcast(picked), "doc_id").select("doc_id", "lang", F.split("text", r"[\x20\x09-\x0D]+").alias("words"))
+    words = known.join(F.broadcast(picked), "doc_id").select("doc_id", "lang", F.regexp_extract_all("text", F.lit(rf"[^\x20\x09-\x0D]{{1,{WIDTH - 2}}}"), F.lit(0)).alias("words"))
     start = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.size("words") - most_words, F.lit(0)) + 1).cast("int") + 1
     rows = words.select("doc_id", "lang", F.array_join(F.slice("words", start, most_words), " ").alias("text")).toPandas()
     rows = rows.sort_values(["doc_id"], kind="stable")
@@ -119,8 +137,7 @@ def learn_languages(docs: DataFrame, most_docs: int = 4000, most_words: int = 25
 
 def _shares(texts: pa.Array, model: LanguageChain) -> np.ndarray:
     """Mean probability of each language over the words with a letter of each text."""
-    words = pc.ascii_split_whitespace(texts)
-    coded, count = words.flatten().dictionary_encode(), pc.list_value_length(words).to_numpy().astype(np.int64)
+    coded, count = split_words(texts)
     code, lettered = coded.indices.to_numpy(), pc.match_substring_regex(coded.dictionary, r"\p{L}").to_numpy(zero_copy_only=False)
     local = model.emissions(word_features(coded.dictionary))
     local[~lettered] = 0
