@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from tributary.llm import (
     decontamination,
     exact_dedup,
+    importance,
     language,
     line_dedup,
     near_dedup,
     packing,
+    piece_ids,
     quality,
     token_counts,
     token_files,
@@ -90,3 +92,21 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the group of near copies it belongs to."""
     return near_dedup.near_duplicates(_table(spark, folder, "documents"))
+
+
+def sample_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words are distributed as in the benchmark items."""
+    docs, target = _table(spark, folder, "documents"), _table(spark, folder, "benchmark")
+    return importance.importance_sample(docs, target, percent=10, least_words=20, seed=2024, buckets=10_000)
+
+
+def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of the sentencepiece ids of every document and of the text that they decode to."""
+    model = _tokenizer("piece_bpe_32k.model")
+    decoded = piece_ids.decode_documents(piece_ids.encode_documents(_table(spark, folder, "documents"), model), model)
+    return decoded.select(
+        "doc_id",
+        F.expr("octet_length(ids) div 4").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
