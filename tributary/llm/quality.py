@@ -173,7 +173,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -
 def _with_features(docs: DataFrame, *kept: str) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in text_slices(batch.column("text")):
+            for first, texts in text_slices(batch.column("text"), 2 << 20):
                 x = text_features(texts)
                 flat = pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * x.shape[1], x.ravel())
                 columns = [batch.column(c).slice(first, len(texts)) for c in ("doc_id", *kept)]
@@ -194,7 +194,7 @@ def quality_scores(docs: DataFrame, model: AdditiveModel, accept: float = 0.7) -
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in text_slices(batch.column("text")):
+            for first, texts in text_slices(batch.column("text"), 2 << 20):
                 ids = batch.column("doc_id").slice(first, len(texts))
                 yield pa.record_batch([ids, pa.array(model.score(text_features(texts)))], ["doc_id", "score"])
 
@@ -207,7 +207,7 @@ def good_documents(docs: DataFrame, model: AdditiveModel, accept: float = 0.7) -
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in text_slices(batch.column("text")):
+            for first, texts in text_slices(batch.column("text"), 2 << 20):
                 yield batch.slice(first, len(texts)).filter(pa.array(model.score(text_features(texts)) >= accept))
 
     return docs.mapInArrow(choose, docs.schema)
