@@ -92,7 +92,7 @@ def load_merges(path: str) -> Pieces:
         np.frombuffer(b"".join(spelled), np.uint8), np.cumsum(lengths) - lengths, lengths,
         np.array([not kind and x.startswith(b" ") for kind, x in zip(kinds, spelled, strict=True)]),
         model.bos_id(), model.eos_id(),
-    )
+    )
 
 
 def _made_with_next(symbols: np.ndarray, unit: np.ndarray, at: np.ndarray, pieces: Pieces) -> np.ndarray:
