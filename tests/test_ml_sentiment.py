@@ -196,6 +196,7 @@ def test_large_lexicon_gives_the_same_scores(spark, small_dir, monkeypatch):
     sents = rows(sentiment.score_sentences(reviews, lex).collect())
     docs = rows(sentiment.document_sentiment(reviews, lex).collect())
     monkeypatch.setattr(session, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(sentiment, "MAX_INLINE_TERMS", 0)
     assert rows(sentiment.score_sentences(reviews, lex).collect()) == sents
     assert rows(sentiment.document_sentiment(reviews, lex).collect()) == docs
 
@@ -206,3 +207,16 @@ def test_repeated_terms_and_reviews(spark):
     reviews = spark.createDataFrame([(1, "Fine."), (1, "Fine."), (1, "Awful."), (2, "")], "review_id long, text string")
     found = sorted((r["review_id"], r["n_sentences"], r["score"]) for r in sentiment.document_sentiment(reviews, lex).where("score is not null").collect())
     assert found == [(1, 1, 1.0), (1, 1, 4.0), (1, 1, 4.0)]
+
+
+def test_lexicons_of_any_size_give_the_same_scores(spark, monkeypatch):
+    # Made up for the test: repeated terms, capitals, reviews without sentences, a review given twice.
+    texts = ["Good, GOOD thing. Bad! Bad bad bad.", "", None, " \n ", "e.g. fine's good", "good bad", "nothing here?"]
+    reviews = spark.createDataFrame([*enumerate(texts), (0, texts[0])], "review_id long, text string")
+    lexicon = spark.createDataFrame([("good", 1), ("good", 1), ("bad", -1), ("fine", 2), ("thing", 0), (None, 1), ("here", None)], "term string, polarity int")
+    jobs = (sentiment.score_sentences, sentiment.document_sentiment)
+    inline = [sorted(job(reviews, lexicon).collect()) for job in jobs]
+    assert [tuple(r)[1:] for r in inline[0] if r.review_id == 0][::2] == [(0, "Good, GOOD thing.", 4), (1, "Bad!", 1), (2, "Bad bad bad.", 0)]
+    assert [tuple(r) for r in inline[1]][2:5] == [(1, 0, None), (2, 0, None), (3, 0, None)]
+    monkeypatch.setattr(sentiment, "MAX_INLINE_TERMS", 2)
+    assert [sorted(job(reviews, lexicon).collect()) for job in jobs] == inline

@@ -1,8 +1,8 @@
 """Lexicon sentiment of review sentences and documents.
 
-Tokens are joined to the polarity lexicon and summed up per sentence.  A
-lexicon that a row count shows to be small is broadcast, so tokens are summed
-where the reviews lie and only sentences are shuffled.
+A lexicon of up to ``MAX_INLINE_TERMS`` rows becomes part of the expression
+that scores a sentence, so reviews are scored where they lie, without a
+shuffle.  Tokens are joined to a larger one and summed up per sentence.
 
 The per-sentence class is ``clamp(2 + sum of polarities, 0, 4)`` over tokens
 (lower-cased) that are lexicon terms.  It is a transparent stand-in for a
@@ -11,7 +11,9 @@ trained sentiment model, which would not be reproducible on a cluster.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.text import sentences, tokens
@@ -19,6 +21,9 @@ from tributary.operators.words import drop_stop_words
 from tributary.session import bounded_rows
 
 
+MAX_INLINE_TERMS = 10_000
+
+
 def split_sentences(reviews: DataFrame) -> DataFrame:
     """``review_id, pos, sentence`` for every sentence of every review."""
     return reviews.select("review_id", F.posexplode(sentences("text")).alias("pos", "sentence")).withColumn(
@@ -26,7 +31,34 @@ def split_sentences(reviews: DataFrame) -> DataFrame:
     )
 
 
-def _classes(reviews: DataFrame, lexicon: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def _clamped(total: Column) -> Column:
+    return F.least(F.lit(4), F.greatest(F.lit(0), F.lit(2) + total)).cast("int")
+
+
+def _classifier(lexicon: DataFrame) -> Callable[[Column], Column] | None:
+    """The expression that gives a sentence its class, or None if the lexicon is too large for one.
+
+    It counts the tokens among the terms of each polarity, which are looked up in a hash set.
+    """
+    rows = lexicon.where("term is not null and polarity is not null").limit(MAX_INLINE_TERMS + 1).collect()
+    if len(rows) > MAX_INLINE_TERMS:
+        return None
+    total: dict[str, int] = {}
+    for row in rows:
+        total[row["term"]] = total.get(row["term"], 0) + row["polarity"]
+    terms: dict[int, list[str]] = {}
+    for term, polarity in sorted(total.items()):
+        terms.setdefault(polarity, []).append(term)
+
+    def of(sentence: Column) -> Column:
+        words = F.transform(tokens(sentence), F.lower)
+        hits = F.transform(words, lambda w: sum((F.when(w.isin(t), p).otherwise(0) for p, t in terms.items() if p), F.lit(0)))
+        return _clamped(F.aggregate(hits, F.lit(0), lambda a, b: a + b))
+
+    return of
+
+
+def _joined_classes(reviews: DataFrame, lexicon: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``_row, review_id, pos, sentence, sentiment`` and ``keep``: a row per sentence, or one without ``pos`` if a review has none.
 
     ``_row`` tells rows apart that repeat a ``review_id``.
@@ -37,14 +69,16 @@ def _classes(reviews: DataFrame, lexicon: DataFrame, keep: tuple[str, ...] = ())
     words = parts.select("*", F.explode_outer(tokens("sentence")).alias("token")).withColumn("term", F.lower("token"))
     terms = lexicon.select("term", "polarity")
     scored = words.join(F.broadcast(terms) if bounded_rows(terms) else terms, "term", "left")
-    total = F.lit(2) + F.coalesce(F.sum("polarity"), F.lit(0))
-    sentiment = F.least(F.lit(4), F.greatest(F.lit(0), total)).cast("int")
+    sentiment = _clamped(F.coalesce(F.sum("polarity"), F.lit(0)))
     return scored.groupBy(*review, "pos", "sentence").agg(sentiment.alias("sentiment"))
 
 
 def score_sentences(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     """``review_id, pos, sentence, sentiment`` for every sentence; a term that the lexicon repeats counts each time."""
-    return _classes(reviews, lexicon).where("pos is not null").select("review_id", "pos", "sentence", "sentiment")
+    classify = _classifier(lexicon)
+    if classify is not None:
+        return split_sentences(reviews).withColumn("sentiment", classify(F.col("sentence")))
+    return _joined_classes(reviews, lexicon).where("pos is not null").select("review_id", "pos", "sentence", "sentiment")
 
 
 def lexicon_candidates(reviews: DataFrame, lexicon: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -64,8 +98,15 @@ def document_sentiment(reviews: DataFrame, lexicon: DataFrame, keep: tuple[str,
 
     Null when a review has no sentences.
     """
+    classify = _classifier(lexicon)
+    if classify is not None:
+        parts = F.transform(sentences("text"), lambda s: F.struct(F.length(s).cast("long").alias("n"), classify(s).alias("class")))
+        total = lambda term: F.aggregate("parts", F.lit(0).cast("long"), lambda a, part: a + term(part))
+        score = F.try_divide(total(lambda p: p["n"] * p["class"]).cast("double"), total(lambda p: p["n"]).cast("double"))
+        scored = reviews.select("review_id", *keep, parts.alias("parts"))
+        return scored.select("review_id", *keep, F.size("parts").alias("n_sentences"), score.alias("score"))
     length = F.length("sentence")
-    scored = _classes(reviews, lexicon, keep).groupBy("_row", "review_id", *keep).agg(
+    scored = _joined_classes(reviews, lexicon, keep).groupBy("_row", "review_id", *keep).agg(
         F.count("pos").cast("int").alias("n_sentences"),
         (F.sum(F.col("sentiment") * length).cast("double") / F.sum(length).cast("double")).alias("score"),
     )
