@@ -7,16 +7,12 @@ and never reach a fit.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.hashing import hash_side
 from tributary.functions.text import decimal_value, is_decimal
-from tributary.operators import ml
+from tributary.operators import ml, svm_grid
 from tributary.sources import points
 from tributary.sources.tables import read_table
 from tributary.sources.text_files import read_lines
@@ -201,66 +197,23 @@ def kernel_svm_job(spark: SparkSession, base: str, c: float = 1.0, gamma: float
 
 
 def svm_grid_search(
-    spark: SparkSession,
-    base: str,
-    c_exponents: range = range(-5, 10),
-    gamma_exponents: range = range(-15, 3),
-    n_features: int = 256,
-    max_iter: int = 50,
-    parallelism: int = 8,
-    gammas_at_once: int = 1,
+    spark: SparkSession, base: str, c_exponents: range = range(-5, 10), gamma_exponents: range = range(-15, 3), max_landmarks: int = 2000
 ) -> DataFrame:
     """Correct test predictions of the kernel SVM for every (C, gamma) = powers of two.
 
     Test rows are valid scoring rows whose last field is 0 or 1.  Every cell
     fits the same soft-margin SVM as ``kernel_svm_job`` on the same training
-    rows; the kernel is approximated with ``n_features`` random Fourier
-    features, whose bounded, well-conditioned values let each of the 270
-    distributed fits converge in few optimizer steps.  Gammas are taken
-    ``gammas_at_once`` at a time: their feature maps are computed once and
-    cached, and all their (C, gamma) fits are submitted together so Spark
-    runs them as concurrent jobs.  Only one chunk of maps is cached at a time.
+    rows and landmarks; all cells advance together, one Spark job a step.
     """
-    train = parse_labeled_points(spark, base).cache()
     scored_lines = points.valid(points.feature_points(read_table(spark, base, "labeled_point_lines")))
     test = (
         scored_lines.where(is_decimal(F.col("last_field")))
         .withColumn("label", decimal_value(F.col("last_field")))
         .where(F.col("label").isin(0.0, 1.0))
-        .select("line_id", "features", "label")
-        .cache()
     )
-    n_train = train.count()
-    n_test = test.count()
-    gammas = [2.0**ge for ge in gamma_exponents]
-    cs = [2.0**ce for ce in c_exponents]
-    rows = []
-    for at in range(0, len(gammas), gammas_at_once):
-        maps = {}
-        for gamma in gammas[at : at + gammas_at_once]:
-            mapper = ml.fourier_map(points.N_LABELED_FEATURES, gamma, n_features)
-            mapped_train = train.select(array_to_vector(mapper(F.col("features"))).alias("rff"), "label").cache()
-            mapped_test = test.select(array_to_vector(mapper(F.col("features"))).alias("rff"), "label").cache()
-            mapped_train.count()
-            mapped_test.count()
-            maps[gamma] = (mapped_train, mapped_test)
-
-        def cell(job: tuple[float, float]) -> tuple[float, float, int, int]:
-            c, gamma = job
-            mapped_train, mapped_test = maps[gamma]
-            model = LinearSVC(
-                featuresCol="rff", labelCol="label", regParam=1.0 / (c * max(n_train, 1)),
-                maxIter=max_iter, tol=1e-4, fitIntercept=True, standardization=False,
-            ).fit(mapped_train)
-            correct = model.transform(mapped_test).where(F.col("prediction") == F.col("label")).count()
-            return (c, gamma, n_test, correct)
-
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            rows.extend(pool.map(cell, [(c, g) for g in maps for c in cs]))
-        for mapped_train, mapped_test in maps.values():
-            mapped_train.unpersist()
-            mapped_test.unpersist()
-    return spark.createDataFrame(rows, "c double, gamma double, n_test long, n_correct long")
+    train = parse_labeled_points(spark, base)
+    models = svm_grid.fit_kernel_svms(train, [2.0**e for e in c_exponents], [2.0**e for e in gamma_exponents], max_landmarks)
+    return svm_grid.correct_predictions(models, test)
 
 
 def _named(spark: SparkSession, base: str) -> DataFrame:
