@@ -161,3 +161,38 @@ def test_weighted_paths_on_the_edge_table_match_dijkstra(spark, data_root):
     got = {r["vertex_id"]: r["distance"] for r in graph_jobs.weighted_shortest_paths(spark, base, 1).collect()}
     assert {v: d for v, d in got.items() if d is not None} == pytest.approx(want)
     assert {v for v, d in got.items() if d is None} == ({r["src"] for r in raw} | {r["dst"] for r in raw} | {1}) - set(want)
+
+
+def plain_hops(edges, source):
+    hops, queue = {source: 0}, deque([source])
+    while queue:
+        u = queue.popleft()
+        for s, d, _ in edges:
+            if s == u and d not in hops:
+                hops[d] = hops[u] + 1
+                queue.append(d)
+    return hops
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 12), st.integers(0, 12), st.integers(0, 6)), max_size=40), st.lists(st.integers(0, 14), max_size=5))
+def test_many_sources_match_single_searches(spark, triples, sources):
+    edges = [(s, d, float(w)) for s, d, w in triples]
+    df = spark.createDataFrame(edges, "src long, dst long, weight double")
+    found = graph.distances_from_sources(graphs.usable_weighted_edges(df), sources).collect()
+    want = {(s, v): (plain_hops(edges, s)[v], d) for s in sources for v, d in dijkstra(edges, s).items()}
+    assert {(r.source, r.vertex_id): (r.hops, r.distance) for r in found} == want
+    assert len(found) == len(want)
+
+
+def test_reachability_of_the_edge_table(spark, small_dir):
+    from tributary.plans import graph_jobs
+
+    raw = spark.read.parquet(f"{small_dir}/weighted_edges.parquet").collect()
+    usable = [(r.src, r.dst, r.weight) for r in raw if r.weight is not None and r.weight >= 0]
+    found = {r.source: tuple(r)[1:] for r in graph_jobs.edge_list_reachability(spark, small_dir, [1, 5, 1, -7]).collect()}
+    for source in (1, 5, -7):
+        distances = dijkstra(usable, source)
+        want = (len(distances), max(plain_hops(usable, source).values()), pytest.approx(max(distances.values())))
+        assert found.pop(source) == want
+    assert not found

@@ -11,6 +11,8 @@ of returning partial results.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -152,41 +154,52 @@ def hop_distances(
 def weighted_distances(
     vertices: DataFrame, edges: DataFrame, source: int, max_rounds: int | None = None, consolidate_every: int = 8
 ) -> DataFrame:
-    """``vertex_id, distance`` (least total weight from ``source``) for reached vertices only.
-
-    Frontier Bellman-Ford over usable edges (``src, dst, weight``, weights
-    non-negative): each round relaxes only the edges leaving vertices whose
-    distance just improved, keeps strict improvements, and stops when none
-    remain.  The improvements are checkpointed each round (two Spark jobs:
-    the checkpoint and its count); the distance table is kept in memory and
-    checkpointed every ``consolidate_every`` rounds, which bounds its plan and
-    the recomputation after a lost executor.
+    """``vertex_id, distance`` (least total weight from ``source``) for reached vertices only; none if ``vertices`` lacks it."""
+    known = [r["id"] for r in vertices.where(F.col("id") == F.lit(source)).select("id").limit(1).collect()]
+    return distances_from_sources(edges, known, max_rounds, consolidate_every).select("vertex_id", "distance")
+
+
+def distances_from_sources(
+    edges: DataFrame, sources: Sequence[int], max_rounds: int | None = None, consolidate_every: int = 8
+) -> DataFrame:
+    """``source, vertex_id, hops, distance`` for every vertex that each of ``sources`` reaches, itself included.
+
+    ``hops`` is the fewest edges and ``distance`` the least total weight of a
+    path over ``edges`` (``src, dst, weight``, weights non-negative).  A source
+    given twice counts once; one that no edge names reaches only itself.
+
+    Frontier Bellman-Ford keyed by source and vertex, so all sources share
+    every round: a round relaxes only the edges leaving vertices whose distance
+    just improved, keeps strict improvements, and the search stops when none
+    remain.  A vertex is first reached in the round that equals its hops.  The
+    improvements are checkpointed each round (two Spark jobs: the checkpoint
+    and its count); the distance table is kept in memory and checkpointed every
+    ``consolidate_every`` rounds, which bounds its plan and the recomputation
+    after a lost executor.
     """
-    spark = vertices.sparkSession
+    spark = edges.sparkSession
     checkpoint_dir(spark)
-    links = edges.select("src", "dst", "weight").checkpoint()
-    best = (
-        vertices.where(F.col("id") == F.lit(source))
-        .select(F.col("id").alias("vertex_id"), F.lit(0.0).alias("distance"))
-        .checkpoint()
-    )
-    frontier, n_front = best, best.count()
-    n_best = n_front
-    if n_front == 0:
+    key = ["source", "vertex_id"]
+    rows = [(s, s, 0, 0.0) for s in dict.fromkeys(sources)]
+    best = spark.createDataFrame(rows, "source long, vertex_id long, hops long, distance double").checkpoint()
+    frontier, n_front, n_best = best, len(rows), len(rows)
+    if not rows:
         return best
+    links = edges.select("src", "dst", "weight").checkpoint()
     held: list[DataFrame] = []
-    cap = max_rounds if max_rounds is not None else vertices.count() + 1
+    # A shortest path leaves each vertex once at most; one more round finds that nothing improves.
+    cap = max_rounds if max_rounds is not None else links.select("src").distinct().count() + 1
     for step in range(1, cap + 1):
-        front = _bounded(frontier, n_front)
         offers = (
-            front.join(links, front["vertex_id"] == links["src"])
-            .groupBy(F.col("dst").alias("vertex_id"))
+            _bounded(frontier, n_front)
+            .join(links, F.col("vertex_id") == F.col("src"))
+            .groupBy("source", F.col("dst").alias("vertex_id"))
             .agg(F.min(F.col("distance") + F.col("weight")).alias("offer"))
         )
         marked = (
-            offers.join(_bounded(best, n_best), "vertex_id", "left")
+            offers.join(_bounded(best, n_best), key, "left")
             .where(F.col("distance").isNull() | (F.col("offer") < F.col("distance")))
-            .select("vertex_id", F.col("offer").alias("off"), F.col("distance").isNull().alias("new"))
+            .select(*key, F.coalesce("hops", F.lit(step)).alias("hops"), F.col("offer"), F.col("distance").isNull().alias("new"))
             .checkpoint()
         )
         for df in held[:-1]:
@@ -200,14 +213,13 @@ def weighted_distances(
                 df.unpersist()
             return result
         n_best += counts["n_new"]
-        improved = marked.select("vertex_id", F.col("off").alias("distance"))
-        best = best.join(_bounded(improved.select("vertex_id"), n_front), "vertex_id", "left_anti").unionByName(improved)
+        frontier = marked.select(*key, "hops", F.col("offer").alias("distance"))
+        best = best.join(_bounded(frontier.select(*key), n_front), key, "left_anti").unionByName(frontier)
         if step % consolidate_every == 0:
             best = best.checkpoint()
         else:
             best = best.persist()
             held.append(best)
-        frontier = improved
     raise NotConverged(f"weighted shortest paths did not finish in {cap} rounds")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,6 +84,14 @@ def weighted_shortest_paths(spark: SparkSession, base: str, source: int = 1) ->
     )
 
 
+def edge_list_reachability(spark: SparkSession, base: str, sources: Sequence[int] = range(10)) -> DataFrame:
+    """For each of ``sources``: how many vertices it reaches over usable weighted edges, the most hops and the largest distance."""
+    usable = graphs.usable_weighted_edges(read_table(spark, base, "weighted_edges"))
+    return graph.distances_from_sources(usable, sources).groupBy("source").agg(
+        F.count(F.lit(1)).alias("n_reached"), F.max("hops").alias("max_hops"), F.max("distance").alias("max_distance")
+    )
+
+
 def page_rank(spark: SparkSession, base: str, damping: float = 0.85) -> DataFrame:
     """PageRank of every vertex of the adjacency graph."""
     adj = _adjacency(spark, base)
