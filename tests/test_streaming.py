@@ -145,3 +145,43 @@ def test_streams_read_every_part_file_in_any_order(spark):
     running = word_streams.stream_running_word_counts(spark, base, paths=fresh_paths(), max_files_per_trigger=1)
     assert rows(running.collect()) == rows(text_jobs.running_word_counts(spark, base).collect())
     assert word_streams.ingest_lines(spark, base, paths=fresh_paths()).count() == 5
+
+
+def add_lines(spark, folder, name, lines):
+    tmp = f"{folder}/_tmp_{name}"
+    spark.createDataFrame([(i, "/h", i, line, TS) for i, line in lines], TEXT_LINES).coalesce(1).write.parquet(tmp)
+    part = [f for f in os.listdir(tmp) if f.endswith(".parquet")][0]
+    os.rename(f"{tmp}/{part}", f"{folder}/text_lines_{name}.parquet")
+
+
+def test_late_lines_correct_running_counts_after_a_restart(spark, folder):
+    add_lines(spark, folder, "7", [(250, "cat owl cat"), (-3, "owl")])
+    paths = fresh_paths()
+    word_streams.stream_running_word_counts(spark, folder, paths=paths, max_files_per_trigger=1, lines_per_range=2)
+    add_lines(spark, folder, "8", [(0, "cat"), (100, "owl cat"), (250, "cat owl cat")])
+    found = word_streams.stream_running_word_counts(spark, folder, paths=paths, lines_per_range=2).collect()
+    lines = [(1, "The cat saw a cat"), (4, "cat dog"), (5, "Dog DOG bird"), (250, "cat owl cat"), (-3, "owl"), (0, "cat"), (100, "owl cat")]
+    seen, want = {}, []
+    for line_id, line in sorted(lines):
+        for pos, word in enumerate(line.split()):
+            seen[word] = seen.get(word, 0) + 1
+            want.append((line_id, pos, word, seen[word]))
+    assert sorted(map(tuple, found)) == want
+
+
+def test_report_log_has_no_gap_or_repeat_after_a_restart(spark, folder):
+    paths = fresh_paths()
+    first = word_streams.stream_top_words_reports(spark, folder, n=2, paths=paths, max_files_per_trigger=1).orderBy("report_no").collect()
+    assert [(r.report_no, r.n_lines) for r in first] == [(1, 3), (2, 4), (3, 6)]
+    assert first[0].report == "top-words = [ (cat , 2) , (saw , 1) ]"
+    add_lines(spark, folder, "8", [(1, "The cat saw a cat")])
+    add_lines(spark, folder, "9", [(9, "owl owl owl owl")])
+    again = word_streams.stream_top_words_reports(spark, folder, n=2, paths=paths, max_files_per_trigger=1).orderBy("report_no").collect()
+    assert again[:3] == first
+    # A trigger that brings only known lines repeats the last counts.
+    assert [tuple(r)[:2] for r in again[3:]] == [(4, 6), (5, 7)]
+    assert again[3].report == first[2].report and again[4].report == "top-words = [ (owl , 4) , (cat , 3) ]"
+
+
+def test_counts_are_empty_before_the_first_batch(spark):
+    assert word_streams.current_counts(spark, fresh_paths()).collect() == []

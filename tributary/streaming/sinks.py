@@ -65,6 +65,23 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
         raise
 
 
+def state_totals(spark: SparkSession, paths: StreamPaths, schema: str) -> DataFrame:
+    """Keys and totals of a stream's ``groupBy``, named by ``schema``, as of its last finished batch (none before the first one).
+
+    They are read from the checkpointed state itself, so reading costs the same
+    after any number of batches.
+    """
+    none = spark.createDataFrame([], schema)
+    try:
+        state = spark.read.format("statestore").load(paths.checkpoint)
+    except Exception as err:
+        if "STDS" in str(err) or "does not exist" in str(err):
+            return none
+        raise
+    # The state calls a total after its function, not by its alias.
+    return state.select("key.*", "value.*").toDF(*none.columns)
+
+
 def latest_per_key(changelog: DataFrame, key: str, value: str) -> DataFrame:
     """Reduce a changelog of growing totals to the current total per key (``max``, never ``sum``)."""
     return changelog.groupBy(key).agg(F.max(value).alias(value))

@@ -4,19 +4,19 @@ Lines arrive as a Parquet file stream (``text_lines*.parquet`` files dropped
 into the input folder).  Re-delivered line ids are dropped by streaming
 de-duplication, whose state lives in the checkpoint, so a copy arriving in a
 later batch or after a restart adds nothing.  Counts are streaming
-aggregations in update mode; each micro-batch's changed counts land in an
-idempotent per-batch partition, and the current counts are the largest count
-per word across partitions (counts only grow).
+aggregations whose totals live in the checkpointed state and are read from
+there; leaders and reports land in an idempotent partition per micro-batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.hashing import md5_prefix_int
 from tributary.functions.text import tokens
 from tributary.operators import ranking, words
+from tributary.plans.text_jobs import TOP_N_REPORT_SQL
 from tributary.sources.tables import TEXT_LINES, read_stream_table, read_table
 from tributary.sources.text_files import stream_lines
 from tributary.streaming.sinks import (
@@ -25,6 +25,7 @@ from tributary.streaming.sinks import (
     read_batches,
     run_until,
     run_until_done,
+    state_totals,
     stream_paths,
     use_disk_state,
     write_batch,
@@ -61,20 +62,29 @@ def ingest_lines(spark: SparkSession, base: str, paths: StreamPaths | None = Non
     return spark.read.schema(TEXT_LINES).parquet(paths.sub("lines"))
 
 
-def _counts_stream(spark: SparkSession, base: str, normalized: bool, max_files_per_trigger: int | None) -> DataFrame:
+def _counts_stream(
+    spark: SparkSession, base: str, normalized: bool, max_files_per_trigger: int | None, count_lines: bool = False
+) -> DataFrame:
+    """``word, count`` so far; with ``count_lines`` the null word has the number of distinct lines."""
     lines = _fresh_lines(spark, base, max_files_per_trigger).select("line_id", "line")
-    toks = lines.select(F.explode(tokens("line")).alias("word"))
+    found = F.coalesce(tokens("line"), F.array().cast("array<string>"))
+    toks = lines.select(F.explode(F.array_append(found, F.lit(None).cast("string")) if count_lines else found).alias("word"))
     if normalized:
         toks = words.drop_stop_words(toks.select(F.lower("word").alias("word")), read_table(spark, base, "stop_words"))
     return toks.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def _changelog_query(counts: DataFrame, paths: StreamPaths, extra=None):
+def _totals_query(counts: DataFrame, paths: StreamPaths):
+    """Keeps grouped counts in the checkpointed state, where :func:`state_totals` reads them."""
+    return counts.writeStream.outputMode("update").option("checkpointLocation", paths.checkpoint).format("noop")
+
+
+def _reports_query(counts: DataFrame, paths: StreamPaths, report):
+    """Calls ``report(changed counts, batch_id)`` for every micro-batch."""
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         changed = batch.persist()
-        write_batch(changed, batch_id, paths.sub("changes"))
-        if extra is not None:
-            extra(changed, batch_id)
+        report(changed, batch_id)
         changed.unpersist()
 
     return counts.writeStream.outputMode("update").option("checkpointLocation", paths.checkpoint).foreachBatch(sink)
@@ -89,7 +99,7 @@ def stream_word_counts(
     """
     paths = paths or stream_paths(spark, "word_counts")
     use_disk_state(spark)
-    query = _changelog_query(_counts_stream(spark, base, normalized, max_files_per_trigger), paths).trigger(availableNow=True).start()
+    query = _totals_query(_counts_stream(spark, base, normalized, max_files_per_trigger), paths).trigger(availableNow=True).start()
     run_until_done(query)
     return current_counts(spark, paths)
 
@@ -104,13 +114,13 @@ def stream_text_file_counts(spark: SparkSession, folder: str, paths: StreamPaths
     use_disk_state(spark)
     words_seen = stream_lines(spark, folder, max_files_per_trigger).select(F.explode(tokens("line")).alias("word"))
     counts = words_seen.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    run_until_done(_changelog_query(counts, paths).trigger(availableNow=True).start())
+    run_until_done(_totals_query(counts, paths).trigger(availableNow=True).start())
     return current_counts(spark, paths)
 
 
 def current_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Current ``word, count`` from a counts changelog."""
-    return latest_per_key(read_batches(spark, paths.sub("changes"), "word string, count long"), "word", "count")
+    """Current ``word, count`` of a stream of word counts."""
+    return state_totals(spark, paths, "word string, count long")
 
 
 def _leaders_sink(spark: SparkSession, paths: StreamPaths, n: int):
@@ -121,10 +131,8 @@ def _leaders_sink(spark: SparkSession, paths: StreamPaths, n: int):
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = read_batches(spark, paths.sub("leaders"), "rank int, word string, count long")
-        last = previous.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-        prior = previous.where(F.col("batch_id") == F.lit(last)).select("word", "count") if last is not None else None
-        pool = batch.select("word", "count") if prior is None else batch.select("word", "count").unionByName(prior)
+        prior = read_batches(spark, f"{paths.sub('leaders')}/batch_id={batch_id - 1}", "rank int, word string, count long")
+        pool = batch.select("word", "count").unionByName(prior.select("word", "count"))
         leaders = ranking.top_n(latest_per_key(pool, "word", "count"), n).cache()
         write_batch(leaders, batch_id, paths.sub("leaders"))
         write_batch(ranking.report_line(leaders), batch_id, paths.sub("reports"))
@@ -150,7 +158,7 @@ def start_top_words(
     """
     use_disk_state(spark)
     counts = _counts_stream(spark, base, True, max_files_per_trigger)
-    writer = _changelog_query(counts, paths, _leaders_sink(spark, paths, n))
+    writer = _reports_query(counts, paths, _leaders_sink(spark, paths, n))
     return writer.trigger(processingTime=interval).start()
 
 
@@ -166,11 +174,41 @@ def stream_top_words(
     paths = paths or stream_paths(spark, "top_words")
     use_disk_state(spark)
     counts = _counts_stream(spark, base, True, max_files_per_trigger)
-    query = _changelog_query(counts, paths, _leaders_sink(spark, paths, n)).trigger(availableNow=True).start()
+    query = _reports_query(counts, paths, _leaders_sink(spark, paths, n)).trigger(availableNow=True).start()
     run_until_done(query)
     return latest_leaders(spark, paths)
 
 
+def stream_top_words_reports(
+    spark: SparkSession, base: str, n: int = 10, paths: StreamPaths | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """``report_no, n_lines, report``: the log of all reports of the leading words, one for each trigger that brings rows.
+
+    Reports are numbered 1, 2, 3, ...; ``n_lines`` counts the distinct lines
+    received until then.  Calling again with the same ``paths`` goes on from the
+    checkpoint.  A trigger finds the number of the last report in that report's
+    own partition, and one that is replayed after a failure replaces what it
+    wrote, so no report is repeated or skipped.
+    """
+    paths = paths or stream_paths(spark, "top_words_reports")
+    use_disk_state(spark)
+    schema, merge = "report_no long, n_lines long, report string", _leaders_sink(spark, paths, n)
+
+    def report(changed: DataFrame, batch_id: int) -> None:
+        merge(changed.where("word is not null"), batch_id)
+        before = read_batches(spark, f"{paths.sub('log')}/batch_id={batch_id - 1}", schema).first()
+        lines = changed.where("word is null").first()
+        if before is None and lines is None:
+            return
+        line = read_batches(spark, f"{paths.sub('reports')}/batch_id={batch_id}", "report string, n_words int").first()["report"]
+        entry = (before["report_no"] + 1 if before else 1, lines["count"] if lines else before["n_lines"], line)
+        write_batch(spark.createDataFrame([entry], schema), batch_id, paths.sub("log"))
+
+    counts = _counts_stream(spark, base, True, max_files_per_trigger, count_lines=True)
+    run_until_done(_reports_query(counts, paths, report).trigger(availableNow=True).start())
+    return read_batches(spark, paths.sub("log"), schema).select("report_no", "n_lines", "report")
+
+
 def start_word_counts(
     spark: SparkSession, base: str, paths: StreamPaths, normalized: bool = False, interval: str = "10 seconds", max_files_per_trigger: int | None = None
 ):
@@ -180,7 +218,7 @@ def start_word_counts(
     """
     use_disk_state(spark)
     counts = _counts_stream(spark, base, normalized, max_files_per_trigger)
-    return _changelog_query(counts, paths).trigger(processingTime=interval).start()
+    return _totals_query(counts, paths).trigger(processingTime=interval).start()
 
 
 def latest_leaders(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -202,32 +240,36 @@ def stream_running_word_counts(
     base: str,
     paths: StreamPaths | None = None,
     max_files_per_trigger: int | None = None,
-    rows_per_bucket: int = 1_000_000,
+    lines_per_range: int = 100_000,
 ) -> DataFrame:
     """Every word occurrence with the word's running count, however the input is batched.
 
-    Each micro-batch stores its word occurrences in a partition of its own.
-    They are numbered in line-id order when the result is read, so a line that
-    arrives late still counts in its place.
+    One stream appends the occurrences of new lines to a table; a second one
+    reads that table and keeps each word's total per range of
+    ``lines_per_range`` line ids in its checkpointed state.  An occurrence's
+    count is the word's total over all earlier ranges plus its place in its own
+    range, so a line that arrives late corrects all counts after it, and a
+    frequent word is numbered by as many tasks as it has ranges.
     """
     paths = paths or stream_paths(spark, "running_counts")
     use_disk_state(spark)
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        occurrences = words.token_rows(batch.select("line_id", "line")).withColumnRenamed("token", "word")
-        write_batch(occurrences, batch_id, paths.sub("occurrences"))
-
-    query = (
-        _fresh_lines(spark, base, max_files_per_trigger)
-        .writeStream.option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(step)
-        .trigger(availableNow=True)
-        .start()
+    table, schema = paths.sub("occurrences"), "line_id long, pos int, word string"
+    found = words.token_rows(_fresh_lines(spark, base, max_files_per_trigger).select("line_id", "line")).withColumnRenamed("token", "word")
+    appended = found.writeStream.format("parquet").option("path", table).option("checkpointLocation", paths.checkpoint)
+    run_until_done(appended.trigger(availableNow=True).start())
+
+    lines = F.expr(f"line_id div {lines_per_range}").alias("lines")
+    totals = StreamPaths(f"{paths.checkpoint}-totals", paths.output)
+    per_range = spark.readStream.schema(schema).parquet(table).groupBy("word", lines).agg(F.count(F.lit(1)).alias("n"))
+    run_until_done(_totals_query(per_range, totals).trigger(availableNow=True).start())
+
+    earlier = Window.partitionBy("word").orderBy("lines").rowsBetween(Window.unboundedPreceding, -1)
+    before = state_totals(spark, totals, "word string, lines long, n long").select(
+        "word", "lines", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")
     )
-    run_until_done(query)
-    occurrences = read_batches(spark, paths.sub("occurrences"), "line_id long, pos int, word string").drop("batch_id")
-    bounds = ranking.quantile_bounds(occurrences, "line_id", max(1, -(-occurrences.count() // rows_per_bucket)))
-    return ranking.running_count(occurrences, "word", ["line_id", "pos"], "line_id", bounds)
+    place = F.row_number().over(Window.partitionBy("word", "lines").orderBy("line_id", "pos"))
+    numbered = spark.read.schema(schema).parquet(table).withColumn("lines", lines).withColumn("place", place)
+    return numbered.join(before, ["word", "lines"]).select("line_id", "pos", "word", (F.col("before") + F.col("place")).alias("count"))
 
 
 # Sampled sentences -------------------------------------------------------------
@@ -311,7 +353,7 @@ def sampled_word_count(
     counts = _sampled_counts(spark, base, seed, n, rows_per_batch)
     if counts is None:
         return spark.createDataFrame([], "word string, count long")
-    query = _changelog_query(counts, paths).trigger(processingTime="0 seconds").start()
+    query = _totals_query(counts, paths).trigger(processingTime="0 seconds").start()
     _run_draws(query, n, rows_per_batch)
     return current_counts(spark, paths)
 
@@ -331,7 +373,7 @@ def sampled_top_words(
     counts = _sampled_counts(spark, base, seed, n, rows_per_batch)
     if counts is None:
         return spark.createDataFrame([], "rank int, word string, count long")
-    query = _changelog_query(counts, paths, _leaders_sink(spark, paths, top)).trigger(processingTime="0 seconds").start()
+    query = _reports_query(counts, paths, _leaders_sink(spark, paths, top)).trigger(processingTime="0 seconds").start()
     _run_draws(query, n, rows_per_batch)
     return latest_leaders(spark, paths)
 
@@ -367,3 +409,7 @@ SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, w
 FROM counts ORDER BY count DESC, word LIMIT 10"""
 
 INGESTED_LINES_SQL = "SELECT DISTINCT line_id, file_path, line_no, line, written_ts FROM text_lines"
+
+# The log of reports when the whole table arrives in one trigger.
+ONE_REPORT_SQL = f"""
+SELECT CAST(1 AS BIGINT) AS report_no, (SELECT count(DISTINCT line_id) FROM text_lines) AS n_lines, report FROM ({TOP_N_REPORT_SQL}) t"""
