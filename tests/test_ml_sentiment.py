@@ -220,3 +220,10 @@ def test_lexicons_of_any_size_give_the_same_scores(spark, monkeypatch):
     assert [tuple(r) for r in inline[1]][2:5] == [(1, 0, None), (2, 0, None), (3, 0, None)]
     monkeypatch.setattr(sentiment, "MAX_INLINE_TERMS", 2)
     assert [sorted(job(reviews, lexicon).collect()) for job in jobs] == inline
+
+
+def test_sparse_indices_up_to_the_largest(spark):
+    lines = [(1, "1 3:1 1234567890:2"), (2, "0 2147483648:1.5"), (3, "0 2147483649:1"), (4, "2 0000000000007:1"), (5, "1 0:1")]
+    parsed = points.libsvm_points(spark.createDataFrame(lines, LIBSVM_LINES)).orderBy("line_id").collect()
+    assert [r["indices"] for r in parsed] == [[2, 1234567889], [2147483647], None, [6], None]
+    assert [r["reason"] for r in parsed] == [None, None, "bad_index", None, "bad_index"]

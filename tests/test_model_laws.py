@@ -140,3 +140,22 @@ def test_kernel_svm_matches_exact_solver(spark, data_root):
     ours = {r["line_id"]: r["prediction"] for r in ml_jobs.kernel_svm_job(spark, base).collect()}
     agree = float(np.mean([ours[r["line_id"]] == p for r, p in zip(score, exact)]))
     assert agree >= 0.95
+
+
+def test_all_classifiers_are_compared_on_the_same_rows(spark, small_dir):
+    found = {r["model"]: r for r in ml_jobs.classifier_comparison(spark, small_dir).collect()}
+    assert set(found) == {"forest", "naive_bayes", "linear_svm", "kernel_svm", "majority"}
+    sides = ml_jobs.train_test_split_by_key(spark, small_dir).join(ml_jobs.parse_labeled_points(spark, small_dir), "line_id").collect()
+    train, test = ([r for r in sides if r["side"] == side] for side in ("train", "test"))
+    assert {r["n"] for r in found.values()} == {len(test)}
+    assert all(r["error"] == (r["false_positives"] + r["false_negatives"]) / len(test) for r in found.values())
+    ones, most = sum(r["label"] for r in test), sum(r["label"] for r in train) * 2 > len(train)
+    assert (found["majority"]["false_positives"], found["majority"]["false_negatives"]) == ((len(test) - ones, 0) if most else (0, ones))
+    y, x = np.array([r["label"] for r in train]), np.array([r["features"] for r in train])
+    scores = []
+    for c in (0.0, 1.0):
+        total = x[y == c].sum(0)
+        log_share = np.log((total + 1) / (total.sum() + x.shape[1]))
+        scores.append(np.array([r["features"] for r in test]) @ log_share + math.log(((y == c).sum() + 1) / (len(y) + 2)))
+    predicted, truth = scores[1] > scores[0], np.array([r["label"] for r in test]) == 1.0
+    assert (found["naive_bayes"]["false_positives"], found["naive_bayes"]["false_negatives"]) == ((predicted & ~truth).sum(), (~predicted & truth).sum())

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import time
 
 import pytest
 
@@ -185,3 +186,11 @@ def test_report_log_has_no_gap_or_repeat_after_a_restart(spark, folder):
 
 def test_counts_are_empty_before_the_first_batch(spark):
     assert word_streams.current_counts(spark, fresh_paths()).collect() == []
+
+
+def test_sampled_sentences_keep_to_their_rate(spark, folder):
+    started = time.monotonic()
+    found = word_streams.sampled_sentence_stream(spark, batch_view(spark, folder), n=30, rows_per_batch=10, paths=fresh_paths(), interval="3 seconds")
+    assert found.count() == 30
+    # Three batches start at least two intervals apart, less what is left of the interval that the first one falls into.
+    assert time.monotonic() - started >= 3

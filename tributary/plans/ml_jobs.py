@@ -196,6 +196,28 @@ def kernel_svm_job(spark: SparkSession, base: str, c: float = 1.0, gamma: float
     return ml.kernel_svm_predict(model, mapper, parse_feature_points(spark, base)).select("line_id", "prediction")
 
 
+def classifier_comparison(spark: SparkSession, base: str, seed: int = SPLIT_SEED) -> DataFrame:
+    """``model, n, false_positives, false_negatives, error`` of every classifier on the same hold-out rows.
+
+    All are fitted as in their own jobs, but on the train side of the key-hash
+    split; ``majority`` always predicts the more frequent label of that side.
+    """
+    rows = _train(spark, base).withColumn("side", hash_side(seed, "line_id")).cache()
+    train, test = rows.where("side = 'train'"), rows.where("side = 'test'")
+    kernel, mapper = ml.fit_kernel_svm_nystroem(train, 1.0, 2.0**-10)
+    ones, n = train.agg(F.count_if(F.col("label") == 1.0), F.count(F.lit(1))).first()
+    predicted = {
+        "forest": ml.hard_vote(ml.fit_forest(train, seed=FOREST_SEED), test),
+        "naive_bayes": ml.naive_bayes(train, test, points.N_LABELED_FEATURES),
+        "linear_svm": ml.svm_margin(ml.fit_linear_svm(train), test),
+        "kernel_svm": ml.kernel_svm_predict(kernel, mapper, test),
+        "majority": test.withColumn("prediction", F.lit(1.0 if 2 * ones > n else 0.0)),
+    }
+    found = [ml.confusion(scored).select(F.lit(name).alias("model"), "*").first() for name, scored in predicted.items()]
+    rows.unpersist()
+    return spark.createDataFrame(found, "model string, n long, false_positives long, false_negatives long, error double")
+
+
 def svm_grid_search(
     spark: SparkSession, base: str, c_exponents: range = range(-5, 10), gamma_exponents: range = range(-15, 3), max_landmarks: int = 2000
 ) -> DataFrame:

@@ -91,20 +91,21 @@ def feature_points(lines: DataFrame) -> DataFrame:
     )
 
 
-_LIBSVM_ITEM = r"^[0-9]{1,9}:" + DECIMAL_PATTERN + "$"
+_LIBSVM_ITEM = r"^0*[0-9]{1,10}:" + DECIMAL_PATTERN + "$"
 
 
 def libsvm_points(lines: DataFrame) -> DataFrame:
     """``line_id, label, indices, values, reason`` for 'label index:value ...' lines.
 
     Items are split at runs of white space; indices are 1-based in the text,
-    positive and strictly increasing, and are returned 0-based.
+    positive and strictly increasing, and are returned 0-based.  The largest
+    one is 2^31, whose 0-based form is the last that fits an INT.
     """
     items = F.split(F.regexp_replace("line", r"^\s+|\s+$", ""), r"\s+", -1)
     staged = lines.select("line_id", items.alias("_items")).withColumn(
         "_pairs", F.slice("_items", 2, 1 << 30)
     )
-    idx = F.transform("_pairs", lambda p: F.get(F.split(p, ":"), 0).cast("int"))
+    idx = F.transform("_pairs", lambda p: F.get(F.split(p, ":"), 0).cast("long"))
     vals = F.transform("_pairs", lambda p: F.get(F.split(p, ":"), 1).cast("double"))
     well_formed = F.forall("_pairs", lambda p: p.rlike(_LIBSVM_ITEM))
     staged = staged.withColumn("_ok", well_formed).withColumn("_idx", F.when(F.col("_ok"), idx))
@@ -114,13 +115,13 @@ def libsvm_points(lines: DataFrame) -> DataFrame:
     reason = (
         F.when(~F.col("_items")[0].rlike("^" + DECIMAL_PATTERN + "$"), F.lit("bad_label"))
         .when(~F.col("_ok"), F.lit("bad_item"))
-        .when(~F.forall("_idx", lambda i: i >= 1), F.lit("bad_index"))
+        .when(~F.forall("_idx", lambda i: i.between(1, 2**31)), F.lit("bad_index"))
         .when(~increasing, F.lit("unordered_index"))
     )
     return staged.select(
         "line_id",
         F.when(reason.isNull(), F.col("_items")[0].cast("double")).alias("label"),
-        F.when(reason.isNull(), F.transform("_idx", lambda i: i - 1)).alias("indices"),
+        F.when(reason.isNull(), F.transform("_idx", lambda i: (i - 1).try_cast("int"))).alias("indices"),
         F.when(reason.isNull(), vals).alias("values"),
         reason.alias("reason"),
     )

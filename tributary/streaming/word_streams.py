@@ -31,6 +31,8 @@ from tributary.streaming.sinks import (
     write_batch,
 )
 
+# Time between the micro-batches of sampled sentences, which sets their rate.
+BATCH_INTERVAL = "1 second"
 LINE_COLUMNS = ("line_id", "file_path", "line_no", "line", "written_ts")
 
 
@@ -290,12 +292,23 @@ def sentence_pool(spark: SparkSession, base: str, n_buckets: int | None = None,
     return ranking.ordinal(lines, "line_id", bounds, out="idx").select("idx", "line_id", "line")
 
 
-def _draws(spark: SparkSession, pool: DataFrame, m: int, n: int, seed: int, rows_per_batch: int) -> DataFrame:
+def _draws(spark: SparkSession, base: str, seed: int, n: int, rows_per_batch: int) -> DataFrame | None:
+    """A stream of ``draw, line_id, line`` in micro-batches of ``rows_per_batch`` draws; None if the pool is empty.
+
+    Which lines the ``n`` draws pick depends on the seed alone, so the pool is
+    cut to those before the stream starts and each batch joins no other line.
+    """
+    pool = sentence_pool(spark, base).cache()
+    m = pool.count()
+    if m == 0:
+        return None
+    pick = lambda draw: (md5_prefix_int(seed, draw) % F.lit(m)).alias("idx")
+    picked = pool.join(spark.range(n).select(pick(F.col("id"))).distinct(), "idx", "left_semi").cache()
+    picked.count()
+    pool.unpersist()
     rate = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", rows_per_batch).load()
-    draws = rate.where(F.col("value") < n).select(
-        F.col("value").alias("draw"), (md5_prefix_int(seed, F.col("value")) % F.lit(m)).alias("idx")
-    )
-    return draws.join(pool, "idx").select("draw", "line_id", "line")
+    draws = rate.where(F.col("value") < n).select(F.col("value").alias("draw"), pick(F.col("value")))
+    return draws.join(picked, "idx").select("draw", "line_id", "line")
 
 
 def _run_draws(query, n: int, rows_per_batch: int) -> None:
@@ -310,25 +323,28 @@ def _run_draws(query, n: int, rows_per_batch: int) -> None:
 
 
 def sampled_sentence_stream(
-    spark: SparkSession, base: str, seed: int = 7, n: int = 1_000_000, rows_per_batch: int = 100_000, paths: StreamPaths | None = None
+    spark: SparkSession,
+    base: str,
+    seed: int = 7,
+    n: int = 1_000_000,
+    rows_per_batch: int = 100_000,
+    paths: StreamPaths | None = None,
+    interval: str = BATCH_INTERVAL,
 ) -> DataFrame:
-    """A rate-limited stream of ``n`` seeded draws from the line pool; returns all draws.
+    """A stream of ``n`` seeded draws from the line pool, at most ``rows_per_batch`` in each ``interval``; returns all draws.
 
     Draw i picks pool entry md5('<seed>:<i>')[:8] mod m, so the draws do not
-    depend on how they are batched.  The pool is cached and joined to each
-    micro-batch of draw numbers.
+    depend on how they are batched.
     """
     paths = paths or stream_paths(spark, "sampled_sentences")
-    pool = sentence_pool(spark, base).cache()
-    m = pool.count()
-    if m == 0:
+    draws = _draws(spark, base, seed, n, rows_per_batch)
+    if draws is None:
         return spark.createDataFrame([], "draw long, line_id long, line string")
     query = (
-        _draws(spark, pool, m, n, seed, rows_per_batch)
-        .writeStream.format("parquet")
+        draws.writeStream.format("parquet")
         .option("path", paths.sub("draws"))
         .option("checkpointLocation", paths.checkpoint)
-        .trigger(processingTime="0 seconds")
+        .trigger(processingTime=interval)
         .start()
     )
     _run_draws(query, n, rows_per_batch)
@@ -336,11 +352,9 @@ def sampled_sentence_stream(
 
 
 def _sampled_counts(spark: SparkSession, base: str, seed: int, n: int, rows_per_batch: int):
-    pool = sentence_pool(spark, base).cache()
-    m = pool.count()
-    if m == 0:
+    draws = _draws(spark, base, seed, n, rows_per_batch)
+    if draws is None:
         return None
-    draws = _draws(spark, pool, m, n, seed, rows_per_batch)
     return draws.select(F.explode(tokens("line")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -353,7 +367,7 @@ def sampled_word_count(
     counts = _sampled_counts(spark, base, seed, n, rows_per_batch)
     if counts is None:
         return spark.createDataFrame([], "word string, count long")
-    query = _totals_query(counts, paths).trigger(processingTime="0 seconds").start()
+    query = _totals_query(counts, paths).trigger(processingTime=BATCH_INTERVAL).start()
     _run_draws(query, n, rows_per_batch)
     return current_counts(spark, paths)
 
@@ -373,7 +387,7 @@ def sampled_top_words(
     counts = _sampled_counts(spark, base, seed, n, rows_per_batch)
     if counts is None:
         return spark.createDataFrame([], "rank int, word string, count long")
-    query = _reports_query(counts, paths, _leaders_sink(spark, paths, top)).trigger(processingTime="0 seconds").start()
+    query = _reports_query(counts, paths, _leaders_sink(spark, paths, top)).trigger(processingTime=BATCH_INTERVAL).start()
     _run_draws(query, n, rows_per_batch)
     return latest_leaders(spark, paths)
 
