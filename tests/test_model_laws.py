@@ -65,7 +65,7 @@ def test_describe_forest_laws(spark, small_dir):
 
 
 def test_libsvm_forest_error(spark, data_root):
-    base = f"{data_root}/sf0.01"
+    base = f"{data_root}/sf0.1"
     row = ml_jobs.libsvm_forest_job(spark, base).first()
     parsed = ml_jobs.parse_libsvm_points(spark, base).where(F.col("label").isin(0.0, 1.0, 2.0))
     sides = parsed.withColumn("side", hash_side(7, "line_id"))
@@ -73,7 +73,7 @@ def test_libsvm_forest_error(spark, data_root):
     test = sides.where("side = 'test'")
     baseline = test.where(F.col("label") != train_major).count() / test.count()
     assert row["n"] == test.count() and row["n_wrong"] == round(row["error"] * row["n"])
-    assert row["error"] < baseline
+    assert row["n"] >= 500 and row["error"] <= baseline - 0.1
 
 
 def test_svm_laws(spark, small_dir):
