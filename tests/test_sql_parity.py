@@ -19,6 +19,7 @@ CASES = [
     (text_jobs.word_file_frequency, text_jobs.WORD_FILE_FREQUENCY_SQL),
     (text_jobs.top_n_report, text_jobs.TOP_N_REPORT_SQL),
     (text_jobs.file_keywords, text_jobs.FILE_KEYWORDS_SQL),
+    (text_jobs.frequent_phrases, text_jobs.FREQUENT_PHRASES_SQL),
     (text_jobs.trending_words, text_jobs.TRENDING_WORDS_SQL),
     (cell_jobs.cell_change_log, cell_jobs.CELL_CHANGE_LOG_SQL),
     (cell_jobs.create_cell_tables, cell_jobs.CREATE_CELL_TABLES_SQL),
@@ -37,6 +38,7 @@ CASES = [
     (graph_jobs.connected_components, graph_jobs.CONNECTED_COMPONENTS_SQL),
     (graph_jobs.component_sizes, graph_jobs.COMPONENT_SIZES_SQL),
     (graph_jobs.edge_list_components, graph_jobs.EDGE_LIST_COMPONENTS_SQL),
+    (graph_jobs.triangle_counts, graph_jobs.TRIANGLE_COUNTS_SQL),
     (graph_jobs.shortest_paths, graph_jobs.SHORTEST_PATHS_SQL),
     (graph_jobs.reachability_summary, graph_jobs.REACHABILITY_SUMMARY_SQL),
     (ml_jobs.parse_named_points, ml_jobs.PARSE_NAMED_POINTS_SQL),
@@ -49,6 +51,7 @@ CASES = [
     (sentiment_jobs.score_sentences, sentiment_jobs.SCORE_SENTENCES_SQL),
     (sentiment_jobs.document_sentiment, sentiment_jobs.DOCUMENT_SENTIMENT_SQL),
     (sentiment_jobs.lexicon_candidates, sentiment_jobs.LEXICON_CANDIDATES_SQL),
+    (sentiment_jobs.product_complaints, sentiment_jobs.PRODUCT_COMPLAINTS_SQL),
     (sentiment_jobs.product_sentiment, sentiment_jobs.PRODUCT_SENTIMENT_SQL),
 ]
 

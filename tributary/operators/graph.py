@@ -293,3 +293,80 @@ def spanning_forest(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         p, q = F.least("p_part", "q_part").alias("p"), F.greatest("p_part", "q_part").alias("q")
         left = written(moved.groupBy(p, q).agg(F.min("link").alias("link")))
     raise NotConverged(f"the spanning forest was not finished in {max_rounds} rounds")
+
+
+def triangle_counts(vertices: DataFrame, links: DataFrame) -> DataFrame:
+    """``vertex_id, degree, triangles, clustering`` of every vertex (``id``), from distinct undirected links ``a, b``.
+
+    Every link is directed from its end of lower degree to the other one, which
+    leaves each vertex, hubs included, at most ``sqrt(2 * links)`` outgoing
+    links; a triangle is then found once, from its lowest vertex.
+    ``clustering`` is the share of a vertex's pairs of neighbours that are
+    linked, null if it has fewer than two neighbours.
+    """
+    ends = links.select(F.explode(F.array("a", "b")).alias("id"))
+    degrees = written(ends.groupBy("id").agg(F.count(F.lit(1)).alias("degree")))
+    place = lambda end: degrees.select(F.col("id").alias(end), F.struct("degree", "id").alias(f"{end}_place"))
+    placed = links.join(place("a"), "a").join(place("b"), "b")
+    low, high = F.least("a_place", "b_place").alias("low"), F.greatest("a_place", "b_place").alias("high")
+    directed = written(placed.select(low, high).select(F.col("low.id").alias("low"), F.col("high.id").alias("high"), F.col("high").alias("place")))
+    second = directed.select("low", F.col("high").alias("far"), F.col("place").alias("far_place"))
+    open_pairs = directed.join(second, "low").where(F.col("place") < F.col("far_place")).select("low", "high", "far")
+    closing = directed.select(F.col("low").alias("high"), F.col("high").alias("far"))
+    corners = open_pairs.join(closing, ["high", "far"]).select(F.explode(F.array("low", "high", "far")).alias("id"))
+    triangles = corners.groupBy("id").agg(F.count(F.lit(1)).alias("triangles"))
+    counted = vertices.select("id").join(degrees, "id", "left").join(triangles, "id", "left").na.fill(0, ["degree", "triangles"])
+    pairs = F.col("degree") * (F.col("degree") - 1) / 2
+    return counted.select(F.col("id").alias("vertex_id"), "degree", "triangles", F.when(F.col("degree") > 1, F.col("triangles") / pairs).alias("clustering"))
+
+
+def strongly_connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+    """``vertex_id, component, size``: the smallest id among the vertices (``id``) that each one reaches and is reached by.
+
+    Every vertex gets a random-like rank.  The least rank that reaches a vertex
+    and the least rank it reaches are passed along the directed edges (``src,
+    dst``) until both stand still.  Vertices of one component have both in
+    common, so edges between vertices that differ in one are cut, and where the
+    two are the same vertex, its component is complete.  The rest goes on with
+    new ranks; as with random pivots in sorting, few such passes are needed.
+    A pass takes as many rounds as the longest path that a rank travels.
+    """
+    left = written(edges.where("src != dst").select("src", "dst").distinct())
+    done = vertices.select("id").limit(0).select("id", F.col("id").alias("pivot"))
+    rounds = 0
+    for salt in range(max_rounds):
+        # Only a vertex with edges both ways can share a cycle.
+        left = written(left.join(left.select(F.col("dst").alias("src")).distinct(), "src", "left_semi"))
+        left = written(left.join(left.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi").select("src", "dst"))
+        if left.isEmpty():
+            break
+        ranked = F.struct(F.xxhash64(F.lit(salt), F.col("id")).alias("rank"), "id")
+        ids = left.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+        marks = written(ids.select("id", ranked.alias("from"), ranked.alias("to"), F.lit(True).alias("from_new"), F.lit(True).alias("to_new")))
+        while True:
+            rounds += 1
+            if rounds > max_rounds:
+                raise NotConverged(f"strongly connected components did not converge in {max_rounds} rounds")
+            ahead = marks.where("from_new").select(F.col("id").alias("src"), F.col("from").alias("mark"))
+            back = marks.where("to_new").select(F.col("id").alias("dst"), F.col("to").alias("mark"))
+            nothing = F.lit(None).cast(marks.schema["from"].dataType)
+            sent = (
+                left.join(ahead, "src").select(F.col("dst").alias("id"), F.col("mark").alias("from_offer"), nothing.alias("to_offer"))
+                .unionByName(left.join(back, "dst").select(F.col("src").alias("id"), nothing.alias("from_offer"), F.col("mark").alias("to_offer")))
+            )
+            offers = sent.groupBy("id").agg(F.min("from_offer").alias("from_offer"), F.min("to_offer").alias("to_offer"))
+            better = lambda side: F.coalesce(F.col(f"{side}_offer") < F.col(side), F.lit(False)).alias(f"{side}_new")
+            marks = written(
+                marks.drop("from_new", "to_new").join(offers, "id", "left")
+                .select("id", F.least("from", "from_offer").alias("from"), F.least("to", "to_offer").alias("to"), better("from"), better("to"))
+            )
+            if marks.where("from_new or to_new").isEmpty():
+                break
+        complete = F.col("from") == F.col("to")
+        done = done.unionByName(marks.where(complete).select("id", F.col("from.id").alias("pivot")))
+        open_marks = marks.where(~complete)
+        of = lambda end: open_marks.select(F.col("id").alias(end), F.struct("from", "to").alias(f"{end}_marks"))
+        left = written(left.join(of("src"), "src").join(of("dst"), "dst").where("src_marks = dst_marks").select("src", "dst"))
+    grouped = written(vertices.select("id").join(done, "id", "left").select("id", F.coalesce("pivot", "id").alias("pivot")))
+    sizes = grouped.groupBy("pivot").agg(F.min("id").alias("component"), F.count(F.lit(1)).alias("size"))
+    return grouped.join(sizes, "pivot").select(F.col("id").alias("vertex_id"), "component", "size")

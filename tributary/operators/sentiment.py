@@ -17,16 +17,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.text import sentences, tokens
+from tributary.operators.ranking import top_n_per_group
 from tributary.operators.words import drop_stop_words
-from tributary.session import bounded_rows
+from tributary.session import bounded_rows, written
 
 
 MAX_INLINE_TERMS = 10_000
 
 
-def split_sentences(reviews: DataFrame) -> DataFrame:
-    """``review_id, pos, sentence`` for every sentence of every review."""
-    return reviews.select("review_id", F.posexplode(sentences("text")).alias("pos", "sentence")).withColumn(
+def split_sentences(reviews: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``review_id, pos, sentence`` and the columns ``keep`` for every sentence of every review."""
+    return reviews.select("review_id", *keep, F.posexplode(sentences("text")).alias("pos", "sentence")).withColumn(
         "pos", F.col("pos").cast("int")
     )
 
@@ -73,12 +74,24 @@ def _joined_classes(reviews: DataFrame, lexicon: DataFrame, keep: tuple[str, ...
     return scored.groupBy(*review, "pos", "sentence").agg(sentiment.alias("sentiment"))
 
 
-def score_sentences(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """``review_id, pos, sentence, sentiment`` for every sentence; a term that the lexicon repeats counts each time."""
+def score_sentences(reviews: DataFrame, lexicon: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``review_id, pos, sentence, sentiment`` and the columns ``keep`` for every sentence; a term that the lexicon repeats counts each time."""
     classify = _classifier(lexicon)
     if classify is not None:
-        return split_sentences(reviews).withColumn("sentiment", classify(F.col("sentence")))
-    return _joined_classes(reviews, lexicon).where("pos is not null").select("review_id", "pos", "sentence", "sentiment")
+        return split_sentences(reviews, keep).withColumn("sentiment", classify(F.col("sentence")))
+    scored = _joined_classes(reviews, lexicon, keep).where("pos is not null")
+    return scored.select("review_id", *keep, "pos", "sentence", "sentiment")
+
+
+def _sentence_words() -> Column:
+    return F.array_distinct(F.transform(tokens("sentence"), F.lower))
+
+
+def _unknown_words(found: DataFrame, lexicon: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """The rows of ``found`` whose ``word`` is neither a lexicon term nor a stop word."""
+    terms = lexicon.select(F.col("term").alias("word")).distinct()
+    known = F.broadcast(terms) if bounded_rows(terms) else terms
+    return drop_stop_words(found, stop_words).join(known, "word", "left_anti")
 
 
 def lexicon_candidates(reviews: DataFrame, lexicon: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -86,10 +99,8 @@ def lexicon_candidates(reviews: DataFrame, lexicon: DataFrame, stop_words: DataF
 
     A sentence counts once for each of its words, lower-cased.
     """
-    words = F.explode(F.array_distinct(F.transform(tokens("sentence"), F.lower)))
-    found = drop_stop_words(score_sentences(reviews, lexicon).select(words.alias("word"), "sentiment"), stop_words)
-    terms = lexicon.select(F.col("term").alias("word")).distinct()
-    unknown = found.join(F.broadcast(terms) if bounded_rows(terms) else terms, "word", "left_anti")
+    words = F.explode(_sentence_words())
+    unknown = _unknown_words(score_sentences(reviews, lexicon).select(words.alias("word"), "sentiment"), lexicon, stop_words)
     return unknown.groupBy("word").agg(F.count(F.lit(1)).alias("n_sentences"), F.avg("sentiment").alias("mean_sentiment"))
 
 
@@ -120,3 +131,28 @@ def product_sentiment(scores: DataFrame) -> DataFrame:
         F.count("score").alias("n_scored"),
         F.avg("score").alias("mean_score"),
     )
+
+
+def product_complaints(reviews: DataFrame, lexicon: DataFrame, stop_words: DataFrame, n: int = 10) -> DataFrame:
+    """``product_id, rank, word, n_negative, n_sentences, excess``: the ``n`` words most typical of each product's negative sentences.
+
+    Sentences of class 0 and 1 are negative.  ``excess`` is the number of
+    negative sentences with the word less the number to expect if the word did
+    not matter; within a product it is compared as a whole number, and ties go
+    to the smaller word.  Lexicon terms and stop words are left out, since they
+    say that a sentence is negative but not why.  A row without a word in each
+    sentence counts the product's sentences in the same pass.
+    """
+    words = F.explode(F.concat(F.array(F.lit(None).cast("string")), _sentence_words()))
+    scored = score_sentences(reviews, lexicon, keep=("product_id",))
+    seen = scored.select("product_id", words.alias("word"), (F.col("sentiment") <= 1).cast("long").alias("negative"))
+    counts = written(
+        seen.groupBy("product_id", "word").agg(F.count(F.lit(1)).alias("n_sentences"), F.sum("negative").alias("n_negative"))
+    )
+    totals = counts.where("word is null").select("product_id", F.col("n_sentences").alias("all"), F.col("n_negative").alias("all_negative"))
+    found = _unknown_words(counts.where("word is not null"), lexicon, stop_words).join(totals, "product_id")
+    exact = lambda name: F.col(name).cast("decimal(19,0)")
+    gain = exact("n_negative") * exact("all") - exact("n_sentences") * exact("all_negative")
+    leaders = top_n_per_group(found.withColumn("gain", gain).where("gain > 0"), "product_id", n, value="gain")
+    excess = F.col("gain").cast("double") / F.col("all")
+    return leaders.select("product_id", "rank", "word", "n_negative", "n_sentences", excess.alias("excess"))

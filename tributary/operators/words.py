@@ -154,6 +154,30 @@ def trending_words(words: DataFrame, n: int = 10) -> DataFrame:
     return leaders.select("week_start", "rank", "word", "count", "previous_count", rise.alias("rise"))
 
 
+def frequent_phrases(lines: DataFrame, stop_words: DataFrame, n: int = 100) -> DataFrame:
+    """``rank, first_word, second_word, count, excess``: the ``n`` two-word phrases seen most often beyond chance.
+
+    A phrase is two neighbouring words of one line, lower-cased, neither of
+    them a stop word.  ``excess`` is its count less the count to expect if
+    first and second words met at random; excesses are compared as whole
+    numbers, over their common denominator, and ties go to the smaller phrase.
+    """
+    words = F.transform(tokens("line"), F.lower)
+    pairs = lines.select(F.inline(F.arrays_zip(words, F.slice(words, F.lit(2), F.size(words))))).toDF("first_word", "second_word")
+    kept = drop_stop_words(drop_stop_words(pairs.where("second_word is not null"), stop_words, "first_word"), stop_words, "second_word")
+    counts = written(kept.groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("count")))
+    total = counts.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+    both = counts
+    for word in ("first_word", "second_word"):
+        both = both.join(counts.groupBy(word).agg(F.sum("count").alias(f"{word}_count")), word)
+    exact = lambda name: F.col(name).cast("decimal(19,0)")
+    gain = exact("count") * F.lit(total).cast("decimal(19,0)") - exact("first_word_count") * exact("second_word_count")
+    phrase = F.struct("first_word", "second_word")
+    leaders = top_n(both.withColumn("gain", gain).where("gain > 0").withColumn("phrase", phrase), n, value="gain", key="phrase")
+    excess = F.col("count") - F.col("first_word_count").cast("double") * F.col("second_word_count") / F.lit(float(total))
+    return leaders.select("rank", "first_word", "second_word", "count", excess.alias("excess"))
+
+
 def approx_distinct_words(words: DataFrame, relative_sd: float = 0.005) -> DataFrame:
     """``n_words`` (HyperLogLog++ estimate of distinct words) and exact ``n_tokens``."""
     return words.agg(

@@ -98,6 +98,18 @@ def page_rank(spark: SparkSession, base: str, damping: float = 0.85) -> DataFram
     return graph.page_rank(graphs.adjacency_vertex_ids(adj), graphs.adjacency_edges(adj), damping)
 
 
+def triangle_counts(spark: SparkSession, base: str) -> DataFrame:
+    """How many triangles each vertex of the adjacency graph is part of, and how closely its neighbours are linked."""
+    adj = _adjacency(spark, base)
+    return graph.triangle_counts(graphs.adjacency_vertex_ids(adj), graphs.adjacency_links(adj))
+
+
+def strongly_connected_components(spark: SparkSession, base: str) -> DataFrame:
+    """The vertices of the adjacency graph that reach each other along directed edges: its cyclic cores."""
+    adj = _adjacency(spark, base)
+    return graph.strongly_connected_components(graphs.adjacency_vertex_ids(adj), graphs.adjacency_edges(adj))
+
+
 def spanning_forest(spark: SparkSession, base: str) -> DataFrame:
     """The cheapest usable links that keep every connected part of the weighted graph connected."""
     return graph.spanning_forest(graphs.usable_weighted_edges(read_table(spark, base, "weighted_edges")))
@@ -179,3 +191,13 @@ degrees AS (SELECT v.id, coalesce(len(list_distinct(a.neighbors)), 0) AS out_deg
                    (SELECT count(*) FROM edges e WHERE e.dst = v.id) AS in_degree
             FROM vertices v LEFT JOIN adjacency a ON a.vertex_id = v.id)
 SELECT out_degree, in_degree, count(*) AS n_vertices FROM degrees GROUP BY out_degree, in_degree"""
+
+TRIANGLE_COUNTS_SQL = """
+WITH edges AS (SELECT DISTINCT vertex_id AS src, unnest(neighbors) AS dst FROM adjacency),
+vertices AS (SELECT vertex_id FROM adjacency UNION SELECT dst FROM edges),
+links AS (SELECT src AS u, dst AS v FROM edges WHERE src <> dst UNION SELECT dst, src FROM edges WHERE src <> dst),
+degrees AS (SELECT u, count(*) AS degree FROM links GROUP BY u),
+closed AS (SELECT x.u, count(*) AS n FROM links x JOIN links y ON x.u = y.u AND x.v < y.v JOIN links z ON z.u = x.v AND z.v = y.v GROUP BY x.u)
+SELECT vertex_id, coalesce(degree, 0) AS degree, coalesce(n, 0) AS triangles,
+       CASE WHEN degree > 1 THEN coalesce(n, 0) / (degree * (degree - 1) / 2) END AS clustering
+FROM vertices LEFT JOIN degrees d ON d.u = vertex_id LEFT JOIN closed c ON c.u = vertex_id"""

@@ -49,6 +49,12 @@ def lexicon_candidates(spark: SparkSession, base: str) -> DataFrame:
     return sentiment.lexicon_candidates(_reviews(spark, base).select("review_id", "text"), _lexicon(spark, base), read_table(spark, base, "stop_words"))
 
 
+def product_complaints(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
+    """The ``n`` words most typical of each product's negative review sentences: what its buyers complain about."""
+    reviews = _reviews(spark, base).select("review_id", "product_id", "text")
+    return sentiment.product_complaints(reviews, _lexicon(spark, base), read_table(spark, base, "stop_words"), n)
+
+
 # Plain SQL stating the same results, over tables named reviews and sentiment_terms.
 _DELIMS = r"[\x09-\x0D\x20-\x2C\x2E-\x40\x5B-\x60\x7B\x7D\x7E]+"
 _SENTENCE = r"[^.!?\s][^.!?\n]*[.!?]*"
@@ -83,3 +89,16 @@ SELECT word, count(*) AS n_sentences, avg(sentiment) AS mean_sentiment FROM seen
 WHERE word NOT IN (SELECT term FROM sentiment_terms WHERE term IS NOT NULL)
   AND word NOT IN (SELECT lower(trim(word)) FROM stop_words WHERE word IS NOT NULL)
 GROUP BY word"""
+
+PRODUCT_COMPLAINTS_SQL = f"""WITH {_SENTENCES_CTE},
+totals AS (SELECT product_id, count(*) AS n, count(*) FILTER (WHERE sentiment <= 1) AS b FROM scored GROUP BY product_id),
+seen AS (SELECT product_id, sentiment, unnest(list_distinct(list_transform(
+             list_filter(regexp_split_to_array(sentence, '{_DELIMS}'), lambda x: x <> ''), lambda x: lower(x)))) AS word FROM scored),
+counts AS (SELECT product_id, word, count(*) AS s, count(*) FILTER (WHERE sentiment <= 1) AS k FROM seen
+           WHERE word NOT IN (SELECT term FROM sentiment_terms WHERE term IS NOT NULL)
+             AND word NOT IN (SELECT lower(trim(word)) FROM stop_words WHERE word IS NOT NULL)
+           GROUP BY product_id, word),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY k * n - s * b DESC, word) AS rank
+           FROM counts JOIN totals USING (product_id) WHERE k * n > s * b)
+SELECT product_id, CAST(rank AS INTEGER) AS rank, word, k AS n_negative, s AS n_sentences, (k * n - s * b)::DOUBLE / n AS excess
+FROM ranked WHERE rank <= 10"""

@@ -90,6 +90,11 @@ def trending_words(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     return words.trending_words(_normalized(spark, base, extra=("written_ts",)), n)
 
 
+def frequent_phrases(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
+    """The ``n`` two-word phrases that occur most often beyond what chance explains."""
+    return words.frequent_phrases(_lines(spark, base), _stops(spark, base), n)
+
+
 def approx_distinct_words(spark: SparkSession, base: str) -> DataFrame:
     """Estimated number of distinct normalised words, exact number of occurrences."""
     return words.approx_distinct_words(_normalized(spark, base))
@@ -211,3 +216,11 @@ ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY week ORDER BY c * ptt
            FROM rises WHERE c * ptt > pc * t)
 SELECT week AS week_start, rank, word, c AS count, pc AS previous_count, c / t - pc / ptt AS rise FROM ranked WHERE rank <= 10
 """
+
+FREQUENT_PHRASES_SQL = f"""WITH {_TOKENS_CTE},
+pairs AS (SELECT a.word AS first_word, b.word AS second_word, count(*) AS c
+          FROM normalized a JOIN normalized b ON a.line_id = b.line_id AND b.pos = a.pos + 1 GROUP BY ALL),
+sums AS (SELECT *, sum(c) OVER (PARTITION BY first_word) AS f, sum(c) OVER (PARTITION BY second_word) AS s, sum(c) OVER () AS n FROM pairs)
+SELECT CAST(row_number() OVER (ORDER BY c * n - f * s DESC, first_word, second_word) AS INTEGER) AS rank,
+       first_word, second_word, c AS count, c - f::DOUBLE * s / n AS excess
+FROM sums WHERE c * n > f * s ORDER BY rank LIMIT 100"""

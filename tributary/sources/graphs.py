@@ -49,6 +49,12 @@ def adjacency_vertices(adjacency: DataFrame) -> DataFrame:
     )
 
 
+def adjacency_links(adjacency: DataFrame) -> DataFrame:
+    """``a, b`` with ``a < b``: each two different vertices of which at least one lists the other, once."""
+    pairs = adjacency_edges(adjacency).where("src != dst")
+    return pairs.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
+
+
 def usable_weighted_edges(edges: DataFrame) -> DataFrame:
     """``src, dst, weight`` with the least usable weight per pair (not null, not NaN, not negative)."""
     ok = F.col("weight").isNotNull() & ~F.isnan("weight") & (F.col("weight") >= 0)
