@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from tributary.operators import cells
+from tributary.plans import cell_jobs
 from tributary.sources.cell_store import CellStore
 from tributary.sources.tables import CELL_PUTS, TABLE_FAMILIES
 
@@ -86,8 +87,6 @@ def test_store_round_trip_is_idempotent(spark):
 
 
 def test_cell_table_job_prints_the_scan_in_key_order(spark, small_dir, capsys):
-    from tributary.plans import cell_jobs
-
     lines = cell_jobs.cell_table_job_run(spark, small_dir, CellStore(spark))
     rows = cell_jobs.cell_table_job(spark, small_dir).collect()
     assert [line.split(" ")[0] for line in lines] == [r["row_key"] for r in rows]
@@ -110,3 +109,30 @@ def test_cell_store_keeps_names_exactly(spark):
         name: [name, "more"] if name == "Powers" else [name] for name in names
     }
     assert store.rejected().count() == 0
+
+
+def test_a_put_rewrites_only_the_buckets_it_touches(spark):
+    store = CellStore(spark)
+    store.create_table("t", ["profile", "account"], buckets=8)
+    batch = [("t", f"row{i}", f, "q", "old", 1) for i in range(60) for f in ("profile", "account")]
+    store.put(puts(spark, batch))
+    files = lambda: set(store.cells("t").select("_metadata.file_path").distinct().toPandas()["file_path"])
+    before = files()
+    assert len(before) == 16
+    store.put(puts(spark, [("t", "row7", "profile", "q", "new", 2)]))
+    assert len(before & files()) == 15 and len(files()) == 16
+    values = {(r["row_key"], r["family"]): r["value"] for r in store.scan("t").collect()}
+    assert len(values) == 120 and [k for k, v in values.items() if v == "new"] == [("row7", "profile")]
+
+
+def test_import_is_the_same_again_and_keeps_the_last_line_of_a_title(spark, tmp_path):
+    numbers = ",".join(f" {i}.50\t" for i in range(10))
+    rows = [(3, f'"Å",{numbers},7'), (9, f"Å,{numbers},9e0"), (4, f"å,{numbers},8"), (5, "Å,1,2"), (6, None)]
+    spark.createDataFrame(rows, "line_id long, line string").write.parquet(f"{tmp_path}/named_point_lines.parquet")
+    store = CellStore(spark)
+    first = cell_jobs.import_named_points(spark, str(tmp_path), store).collect()
+    assert cell_jobs.import_named_points(spark, str(tmp_path), store).collect() == first
+    assert [(r["row_key"], r["qualifier"], r["value"], r["version"]) for r in first[:4]] == [
+        ("Å", "f1", "0.50", 9), ("Å", "f10", "9.50", 9), ("Å", "f11", "9e0", 9), ("Å", "f2", "1.50", 9),
+    ]
+    assert len(first) == 22 and sorted(r["line_id"] for r in store.rejected_lines().collect()) == [5, 6]

@@ -40,6 +40,24 @@ def test_cluster_lines(spark, small_dir):
     assert 1 <= len(lines) <= 4 and all(re.fullmatch(r"\(\d,\[.*, \]\)", line) for line in lines)
 
 
+def test_cluster_table_is_sorted_and_whole(spark, small_dir):
+    out = fresh("members")
+    ml_jobs.cluster_table_job(spark, small_dir, out)
+    members = {r["cluster"]: r["members"] for r in ml_jobs.cluster_members(spark, small_dir).collect()}
+    found = {}
+    for r in spark.read.parquet(out).orderBy("cluster", "title").collect():
+        found.setdefault(r["cluster"], []).append(r["title"])
+    assert found == members
+
+
+def test_spanning_forest_leaves_refused_edges_beside_it(spark, small_dir):
+    out, bad = fresh("forest"), fresh("forest_bad")
+    graph_jobs.spanning_forest_job(spark, small_dir, out, bad)
+    edges = spark.read.parquet(f"{small_dir}/weighted_edges.parquet")
+    assert spark.read.parquet(bad).count() == edges.where("weight is null or isnan(weight) or weight < 0").count() > 0
+    assert spark.read.parquet(out).where("weight is null or isnan(weight) or weight < 0").isEmpty()
+
+
 def test_tables_and_report(spark, small_dir):
     out = fresh("counts")
     text_jobs.file_word_count_job(spark, small_dir, out)

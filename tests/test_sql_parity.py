@@ -31,6 +31,7 @@ CASES = [
     (cell_jobs.cell_version_counts, cell_jobs.CELL_VERSION_COUNTS_SQL),
     (cell_jobs.wide_row_sizes, cell_jobs.WIDE_ROW_SIZES_SQL),
     (cell_jobs.cell_table_job, cell_jobs.CELL_TABLE_JOB_SQL),
+    (cell_jobs.import_named_points, cell_jobs.IMPORT_NAMED_POINTS_SQL),
     (cell_jobs.scan_cells_as_of, cell_jobs.SCAN_CELLS_AS_OF_SQL),
     (graph_jobs.adjacency_edges, graph_jobs.ADJACENCY_EDGES_SQL),
     (graph_jobs.adjacency_vertices, graph_jobs.ADJACENCY_VERTICES_SQL),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.operators import cells as cell_ops
+from tributary.sources import points
 from tributary.sources.cell_store import CellStore
 from tributary.sources.tables import read_table
 
@@ -135,6 +136,35 @@ def cell_table_job_run(
     return lines
 
 
+def import_named_points(spark: SparkSession, base: str, store: CellStore | None = None, table: str = "points") -> DataFrame:
+    """Import the named-point CSV lines into the wide-column ``table`` of ``store`` (default: a new one) and scan it.
+
+    A line's title is its row key and its numbers are the values of
+    ``features:f1`` to ``f11``, with the line id as version: of lines with the
+    same title the last one stays, in whatever order they are imported.  Invalid
+    lines go to the store's quarantine.
+    """
+    store = store or CellStore(spark)
+    store.create_table(table, ["features"])
+    parsed = points.named_points(read_table(spark, base, "named_point_lines"), with_text=True)
+    store.reject_lines(table, points.quarantine(parsed))
+    n = points.N_NAMED_FEATURES
+    fields = points.valid(parsed).select("line_id", "title", F.posexplode("numbers").alias("i", "value"))
+    store.put(
+        fields.select(
+            (F.col("line_id") * n + F.col("i")).alias("put_id"),
+            F.lit(table).alias("table_name"),
+            F.col("title").alias("row_key"),
+            F.lit("features").alias("family"),
+            F.concat(F.lit("f"), F.col("i") + 1).alias("qualifier"),
+            "value",
+            F.col("line_id").alias("version"),
+            F.current_timestamp().alias("put_ts"),
+        )
+    )
+    return store.scan(table)
+
+
 def drop_cell_table(spark: SparkSession, base: str, table: str = "powers") -> DataFrame:
     """Build a store from the put log, then disable and drop ``table``.
 
@@ -227,3 +257,12 @@ changes AS (SELECT * FROM puts p WHERE NOT EXISTS (
 SELECT put_id, table_name, row_key, family, qualifier, put_ts,
        lag(value) OVER (PARTITION BY table_name, row_key, family, qualifier ORDER BY put_ts, put_id) AS old_value, value AS new_value
 FROM changes"""
+
+IMPORT_NAMED_POINTS_SQL = r"""
+WITH split AS (SELECT line_id, string_split(line, ',') AS p FROM named_point_lines),
+valid AS (SELECT line_id, CASE WHEN length(p[1]) >= 2 AND starts_with(p[1], '"') AND ends_with(p[1], '"') THEN p[1][2:length(p[1]) - 1] ELSE p[1] END AS title, p
+          FROM split WHERE len(p) = 12
+          AND len(list_filter(p[2:12], lambda x: NOT regexp_full_match(x, '[ \t]*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?[ \t]*'))) = 0),
+last AS (SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY title ORDER BY line_id DESC) = 1)
+SELECT title AS row_key, 'features' AS family, 'f' || i AS qualifier, trim(p[i + 1], ' ' || chr(9)) AS value, line_id AS version
+FROM last, range(1, 12) r(i)"""

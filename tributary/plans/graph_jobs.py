@@ -138,6 +138,12 @@ def weighted_shortest_paths_job(spark: SparkSession, base: str, output: str, qua
     weighted_shortest_paths(spark, base, source).write.parquet(output)
 
 
+def spanning_forest_job(spark: SparkSession, base: str, output: str, quarantine_output: str) -> None:
+    """Write the cheapest connecting links as a Parquet table, and the refused edges beside it."""
+    graphs.rejected_weighted_edges(read_table(spark, base, "weighted_edges")).write.parquet(quarantine_output)
+    spanning_forest(spark, base).write.parquet(output)
+
+
 def shortest_paths_job(spark: SparkSession, base: str, output: str, source: int = 1) -> None:
     """Write ``id<TAB>distance`` lines of hop distances from ``source``."""
     write_vertex_values(shortest_paths(spark, base, source), output)

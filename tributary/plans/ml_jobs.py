@@ -7,12 +7,14 @@ and never reach a fit.
 
 from __future__ import annotations
 
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.hashing import hash_side
 from tributary.functions.text import decimal_value, is_decimal
 from tributary.operators import ml, svm_grid
+from tributary.session import cached
 from tributary.sources import points
 from tributary.sources.tables import read_table
 from tributary.sources.text_files import read_lines
@@ -69,14 +71,19 @@ def _score(spark: SparkSession, base: str) -> DataFrame:
     return ml.with_vector(parse_feature_points(spark, base), points.N_LABELED_FEATURES)
 
 
+def fit_forest(spark: SparkSession, base: str) -> RandomForestClassificationModel:
+    """The 3-tree forest of all valid training lines."""
+    with cached(_train(spark, base)) as train:
+        return ml.fit_forest(train, seed=FOREST_SEED)
+
+
 def random_forest_job(spark: SparkSession, base: str, vote: str = "hard") -> DataFrame:
     """Fit a 3-tree forest on the training lines; predict every scoring line.
 
     ``vote="hard"`` takes the majority of the trees' classes (ties to the
     lower class); ``vote="soft"`` averages the trees' leaf probabilities.
     """
-    train = _train(spark, base).cache()
-    model = ml.fit_forest(train, seed=FOREST_SEED)
+    model = fit_forest(spark, base)
     score = _score(spark, base)
     voted = ml.hard_vote(model, score) if vote == "hard" else ml.soft_vote(model, score)
     return voted.select("line_id", "prediction", "features")
@@ -111,8 +118,7 @@ def random_forest_job_run(
     ``output`` and, when asked, the invalid lines of both inputs to
     ``quarantine_output``.
     """
-    train = _train(spark, base).cache()
-    model = ml.fit_forest(train, seed=FOREST_SEED)
+    model = fit_forest(spark, base)
     scored = ml.hard_vote(model, _score(spark, score_base or base)).select("line_id", "prediction", "features")
     if quarantine_output is not None:
         bad = quarantined_lines(spark, base).where(F.col("source") == "labeled_point_lines")
@@ -142,16 +148,16 @@ def text_files_forest_job(spark: SparkSession, train_path: str, score_path: str,
     if quarantine_output is not None:
         source = lambda path, parsed: points.quarantine(parsed).select(F.lit(path).alias("source"), "line_id", "reason")
         source(train_path, known).unionByName(source(score_path, new)).write.parquet(quarantine_output)
-    train = ml.with_vector(points.valid(known), points.N_LABELED_FEATURES).cache()
-    model = ml.fit_forest(train, seed=FOREST_SEED)
+    with cached(ml.with_vector(points.valid(known), points.N_LABELED_FEATURES)) as train:
+        model = ml.fit_forest(train, seed=FOREST_SEED)
     _write_scored_lines(ml.hard_vote(model, ml.with_vector(points.valid(new), points.N_LABELED_FEATURES)), output)
-    train.unpersist()
 
 
 def forest_holdout_error(spark: SparkSession, base: str, seed: int = SPLIT_SEED) -> DataFrame:
     """Hold-out error of the forest on a 70/30 key-hash split of the training rows."""
-    rows = _train(spark, base).withColumn("side", hash_side(seed, "line_id")).cache()
-    model = ml.fit_forest(rows.where(F.col("side") == "train"), seed=FOREST_SEED)
+    rows = _train(spark, base).withColumn("side", hash_side(seed, "line_id"))
+    with cached(rows.where(F.col("side") == "train")) as train:
+        model = ml.fit_forest(train, seed=FOREST_SEED)
     return ml.classification_error(ml.hard_vote(model, rows.where(F.col("side") == "test")))
 
 
@@ -167,8 +173,9 @@ def libsvm_forest_job(spark: SparkSession, base: str, seed: int = SPLIT_SEED) ->
     dense = parsed.select(
         "line_id", "label", points.dense_from_sparse(F.col("indices"), F.col("values"), points.LIBSVM_WIDTH).alias("features")
     )
-    rows = ml.with_vector(dense, points.LIBSVM_WIDTH).withColumn("side", hash_side(seed, "line_id")).cache()
-    model = ml.fit_forest(rows.where(F.col("side") == "train"), depth=4, seed=FOREST_SEED)
+    rows = ml.with_vector(dense, points.LIBSVM_WIDTH).withColumn("side", hash_side(seed, "line_id"))
+    with cached(rows.where(F.col("side") == "train")) as train:
+        model = ml.fit_forest(train, depth=4, seed=FOREST_SEED)
     return ml.classification_error(ml.hard_vote(model, rows.where(F.col("side") == "test")))
 
 
@@ -191,8 +198,8 @@ def kernel_svm_job(spark: SparkSession, base: str, c: float = 1.0, gamma: float
     training points, which is exact while the training set has no more
     distinct points than that.
     """
-    train = parse_labeled_points(spark, base).cache()
-    model, mapper = ml.fit_kernel_svm_nystroem(train, c, gamma, max_landmarks)
+    with cached(parse_labeled_points(spark, base)) as train:
+        model, mapper = ml.fit_kernel_svm_nystroem(train, c, gamma, max_landmarks)
     return ml.kernel_svm_predict(model, mapper, parse_feature_points(spark, base)).select("line_id", "prediction")
 
 
@@ -244,11 +251,20 @@ def _named(spark: SparkSession, base: str) -> DataFrame:
 
 def kmeans_named_points_job(spark: SparkSession, base: str, k: int = 4, seed: int = 1) -> DataFrame:
     """Four k-means clusters of the named points: each point's cluster and centre."""
-    pts = _named(spark, base).cache()
-    model = ml.fit_kmeans(pts, k, seed=seed)
+    with cached(_named(spark, base)) as pts:
+        model = ml.fit_kmeans(pts, k, seed=seed)
     return ml.assign_clusters(model, pts)
 
 
+def cluster_table_job(spark: SparkSession, base: str, output: str, k: int = 4, seed: int = 1) -> None:
+    """Write ``cluster, title, line_id`` of every named point, sorted by cluster and title, as a Parquet table.
+
+    Unlike the listing with one row per cluster, it holds clusters of any size.
+    """
+    assigned = kmeans_named_points_job(spark, base, k, seed).select("cluster", "title", "line_id")
+    assigned.orderBy("cluster", "title", "line_id").write.parquet(output)
+
+
 def cluster_members(spark: SparkSession, base: str, k: int = 4, seed: int = 1) -> DataFrame:
     """Titles of each k-means cluster with the printed listing."""
     return ml.cluster_members(kmeans_named_points_job(spark, base, k, seed))
@@ -262,26 +278,23 @@ def kmeans_named_points_job_run(spark: SparkSession, base: str, output: str, k:
 
 def kmeans_k_sweep(spark: SparkSession, base: str, ks: range = range(2, 9), seed: int = 1) -> DataFrame:
     """Clustering cost of k-means for each k."""
-    pts = _named(spark, base).cache()
-    n = pts.count()
-    rows = []
-    for k in ks:
-        model = ml.fit_kmeans(pts, k, seed=seed, init="k-means||")
-        rows.append((k, n, float(model.summary.trainingCost)))
+    with cached(_named(spark, base)) as pts:
+        n = pts.count()
+        rows = [(k, n, float(ml.fit_kmeans(pts, k, seed=seed, init="k-means||").summary.trainingCost)) for k in ks]
     return spark.createDataFrame(rows, "k int, n_points long, cost double")
 
 
 def gaussian_mixture_job(spark: SparkSession, base: str, k: int = 3, seed: int = 1) -> DataFrame:
     """Three-component Gaussian mixture of the named points: each point's component and posterior."""
-    pts = _named(spark, base).cache()
-    model = ml.fit_gaussian_mixture(pts, k, seed=seed)
+    with cached(_named(spark, base)) as pts:
+        model = ml.fit_gaussian_mixture(pts, k, seed=seed)
     return ml.assign_components(model, pts)
 
 
-def gaussian_mixture_job_run(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
+def gaussian_mixture_job_run(spark: SparkSession, base: str, k: int = 3, seed: int = 1) -> DataFrame:
     """Fit the mixture, print each component's weight, mean and covariance, return the assignments."""
-    pts = _named(spark, base).cache()
-    model = ml.fit_gaussian_mixture(pts, k)
+    with cached(_named(spark, base)) as pts:
+        model = ml.fit_gaussian_mixture(pts, k, seed=seed)
     for i, (w, row) in enumerate(zip(model.weights, model.gaussiansDF.collect())):
         print(f"component {i}: weight={w:.6f}\n  mean={row['mean']}\n  cov=\n{row['cov']}")
     return ml.assign_components(model, pts)

@@ -1,9 +1,10 @@
 """A wide-column store kept as Spark catalog tables.
 
 Each declared wide-column table becomes one Parquet table partitioned by
-column family, so a scan of some families reads only their folders and a
-qualifier filter reaches the Parquet scan.  Families live in the table
-properties.  Names are exact: Spark's catalog ignores case and allows few
+column family and by a hash bucket of the row key, so a scan of some families
+reads only their folders, a qualifier filter reaches the Parquet scan, and a
+batch of puts rewrites only the buckets it touches.  Families and the number
+of buckets live in the table properties.  Names are exact: Spark's catalog ignores case and allows few
 characters, so it gets them in an encoded form.  Puts are merged by cell with the same rule the batch operators
 use (highest version, then later put time, then greater put id), so applying
 a batch twice changes nothing.  Refused puts go to a quarantine table with
@@ -23,7 +24,7 @@ from tributary.session import checkpoint_dir
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 TABLE_PREFIX = "cells_"
-CELL_COLUMNS = "row_key STRING, qualifier STRING, value STRING, version BIGINT, put_ts TIMESTAMP, put_id BIGINT, family STRING"
+CELL_COLUMNS = "row_key STRING, qualifier STRING, value STRING, version BIGINT, put_ts TIMESTAMP, put_id BIGINT, family STRING, bucket INT"
 
 
 def _ident(name: str) -> str:
@@ -59,6 +60,9 @@ class CellStore:
             f"CREATE TABLE IF NOT EXISTS {self.database}.rejected_puts "
             "(put_id BIGINT, table_name STRING, family STRING, reason STRING) USING parquet"
         )
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.database}.rejected_lines (table_name STRING, line_id BIGINT, reason STRING) USING parquet"
+        )
 
     def _table(self, name: str) -> str:
         return f"{self.database}.{TABLE_PREFIX}{_encoded(name)}"
@@ -79,16 +83,22 @@ class CellStore:
 
     def families(self, name: str) -> list[str]:
         """Declared families of table ``name``."""
-        props = self.spark.sql(f"SHOW TBLPROPERTIES {self._table(name)} ('families')").first()
-        return sorted(map(_decoded, props["value"].split(",")))
+        return sorted(map(_decoded, self._property(name, "families").split(",")))
+
+    def _property(self, name: str, key: str) -> str:
+        return self.spark.sql(f"SHOW TBLPROPERTIES {self._table(name)} ('{key}')").first()["value"]
+
+    def create_table(self, name: str, families: list[str], buckets: int = 16) -> None:
+        """Create table ``name`` with ``families``; an existing table is left as it is.
 
-    def create_table(self, name: str, families: list[str]) -> None:
-        """Create table ``name`` with ``families``; an existing table is left as it is."""
+        A put rewrites whole buckets of a family, so choose as many ``buckets``
+        as keep one at a few hundred megabytes.
+        """
         fams = ",".join(sorted({_encoded(f) for f in families}))
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._table(name)} ({CELL_COLUMNS}) USING parquet "
             "OPTIONS ('partitionOverwriteMode' = 'dynamic') "
-            f"PARTITIONED BY (family) TBLPROPERTIES ('families' = '{fams}')"
+            f"PARTITIONED BY (family, bucket) TBLPROPERTIES ('families' = '{fams}', 'buckets' = '{int(buckets)}')"
         )
 
     def create_declared(self, declarations: DataFrame) -> list[str]:
@@ -107,9 +117,9 @@ class CellStore:
     def put(self, puts: DataFrame) -> None:
         """Merge a batch of puts; refused puts are quarantined with their reason.
 
-        Each table's touched family partitions are recomputed from their
-        current cells plus the batch, checkpointed to cut the read of the
-        target, and written back with dynamic partition overwrite.
+        The buckets that the batch touches are recomputed from their current
+        cells plus the batch, checkpointed to cut the read of the target, and
+        written back with dynamic partition overwrite; all others stay as they are.
         """
         declared = self.declarations()
         classified = cell_ops.classify_puts(puts, declared.withColumn("declared_ts", F.current_timestamp()))
@@ -119,18 +129,20 @@ class CellStore:
         new_refused.checkpoint().write.insertInto(f"{self.database}.rejected_puts")
         valid = classified.where(F.col("reason").isNull()).drop("reason")
         for name in self.tables():
-            incoming = valid.where(F.col("table_name") == name)
-            touched = incoming.select("family").distinct()
-            existing = self._read(self._table(name)).join(F.broadcast(touched), "family", "left_semi")
+            bucket = F.pmod(F.xxhash64("row_key"), F.lit(int(self._property(name, "buckets")))).cast("int").alias("bucket")
+            incoming = valid.where(F.col("table_name") == name).select("*", bucket)
+            touched = incoming.select("family", "bucket").distinct()
+            existing = self._read(self._table(name)).join(F.broadcast(touched), ["family", "bucket"], "left_semi").drop("bucket")
             merged = cell_ops.current_cells(
                 existing.withColumn("table_name", F.lit(name)).unionByName(incoming.select(existing.columns + ["table_name"]))
             )
-            out = merged.select("row_key", "qualifier", "value", "version", "put_ts", "put_id", "family").checkpoint()
-            out.write.insertInto(self._table(name), overwrite=True)
+            out = merged.select("row_key", "qualifier", "value", "version", "put_ts", "put_id", "family", bucket)
+            # One file per bucket; Spark splits a bucket that is too large for a task.
+            out.hint("rebalance", F.col("family"), F.col("bucket")).checkpoint().write.insertInto(self._table(name), overwrite=True)
 
     def cells(self, name: str) -> DataFrame:
         """Current cells of table ``name``."""
-        return self._read(self._table(name)).withColumn("table_name", F.lit(name))
+        return self._read(self._table(name)).drop("bucket").withColumn("table_name", F.lit(name))
 
     def scan(self, name: str) -> DataFrame:
         """Current cells of ``name`` in row-key, family, qualifier order."""
@@ -152,6 +164,16 @@ class CellStore:
         """Quarantined puts with their reasons."""
         return self._read(f"{self.database}.rejected_puts")
 
+    def reject_lines(self, name: str, lines: DataFrame) -> None:
+        """Quarantine text ``lines`` (``line_id, reason``) that could not be imported into table ``name``, each once."""
+        known = self.rejected_lines().where(F.col("table_name") == name).select("line_id")
+        new = lines.join(known, "line_id", "left_anti").select(F.lit(name).alias("table_name"), "line_id", "reason")
+        new.checkpoint().write.insertInto(f"{self.database}.rejected_lines")
+
+    def rejected_lines(self) -> DataFrame:
+        """``table_name, line_id, reason`` of the lines that imports left out."""
+        return self._read(f"{self.database}.rejected_lines")
+
     def drop_table(self, name: str) -> None:
         """Disable and drop table ``name`` with all its cells."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self._table(name)}")

@@ -31,14 +31,16 @@ def _strip_quotes(title: Column) -> Column:
     return F.when(quoted, title.substr(F.lit(2), F.length(title) - 2)).otherwise(title)
 
 
-def named_points(lines: DataFrame, keep_quotes: bool = False) -> DataFrame:
+def named_points(lines: DataFrame, keep_quotes: bool = False, with_text: bool = False) -> DataFrame:
     """``line_id, title, features, reason`` for title-plus-11-numbers lines.
 
+    ``with_text`` adds ``numbers``, the numbers as written but for blanks around them.
+
     Commas split fields without honouring quotes, so a comma inside a title
     makes the line invalid.  One pair of enclosing double quotes is removed
     unless ``keep_quotes``.
     """
-    parts = F.split("line", ",", -1)
+    parts = F.split(F.coalesce("line", F.lit("")), ",", -1)
     staged = lines.select("line_id", parts.alias("_parts")).withColumn("_title", F.col("_parts")[0])
     n = N_NAMED_FEATURES
     reason = (
@@ -50,12 +52,13 @@ def named_points(lines: DataFrame, keep_quotes: bool = False) -> DataFrame:
         (F.col("_title") if keep_quotes else _strip_quotes(F.col("_title"))).alias("title"),
         F.when(reason.isNull(), _values(F.col("_parts"), 2, n)).alias("features"),
         reason.alias("reason"),
+        *([F.transform(F.slice("_parts", 2, n), lambda x: F.btrim(x, F.lit(" \t"))).alias("numbers")] if with_text else []),
     )
 
 
 def labeled_points(lines: DataFrame) -> DataFrame:
     """``line_id, label, features, reason`` for 'train' rows: 8 numbers then a 0/1 label."""
-    parts = F.split("line", ",", -1)
+    parts = F.split(F.coalesce("line", F.lit("")), ",", -1)
     n = N_LABELED_FEATURES
     staged = lines.where(F.col("dataset") == "train").select("line_id", parts.alias("_parts"))
     label_field = F.get(F.col("_parts"), n)
@@ -76,7 +79,7 @@ def labeled_points(lines: DataFrame) -> DataFrame:
 
 def feature_points(lines: DataFrame) -> DataFrame:
     """``line_id, features, reason`` for 'score' rows: 9 fields, the last never parsed."""
-    parts = F.split("line", ",", -1)
+    parts = F.split(F.coalesce("line", F.lit("")), ",", -1)
     n = N_LABELED_FEATURES
     staged = lines.where(F.col("dataset") == "score").select("line_id", parts.alias("_parts"))
     reason = (
