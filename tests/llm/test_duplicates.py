@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from tributary.llm.decontamination import contained_items
+from tributary.llm.decontamination import contained_items, item_sets, lookup_keys
 from tributary.llm.exact_dedup import exact_duplicates
 from tributary.llm.line_dedup import line_groups, without_repeated_lines
 from tributary.llm.near_dedup import near_duplicates
@@ -158,3 +158,24 @@ def test_contained_items(spark, documents):
                 want.add((d, i, both, len(shingles(item))))
     assert {(r.doc_id, r.item_id, r.shared, r.item_shingles) for r in found} == want and len(found) == len(want)
     assert contained_items(documents([]), spark.createDataFrame(items, "item_id long, text string")).count() == 0
+
+
+def test_a_sentence_that_all_items_share_is_no_lookup_key(spark, documents):
+    # Test questions and documents made up for the test.
+    start = "answer the following question with one letter and give no reason"
+    own = lambda name, i: " ".join(f"{name}{i}x{j}" for j in range(12))
+    items = spark.createDataFrame([(i, f"{start} {own('q', i)}") for i in range(40)], "item_id long, text string")
+    shared = item_sets(spark.createDataFrame([(0, start)], "item_id long, text string"))
+    keys = lookup_keys(item_sets(items), 75)
+    assert keys.join(shared, "shingle").isEmpty()
+    assert {r["count"] for r in keys.groupBy("item_id").count().collect()} == {19 // 4 + 1}
+    docs = documents([(i, f"{start} {own('d', i)}") for i in range(40)] + [(40, f"so {start} {own('q', 7)}")])
+    assert [(r.doc_id, r.item_id, r.containment) for r in contained_items(docs, items).collect()] == [(40, 7, 1.0)]
+
+
+def test_short_items_are_found_within_long_texts(spark, documents):
+    items = [(1, "Blue whale song"), (2, "whale"), (3, "one two three four"), (4, "")]
+    docs = documents([(1, "the blue  WHALE song of the year"), (2, "blue song whale"), (3, "whale"), (4, "x one two three four"), (5, "two three four")])
+    found = lambda **more: {(r.doc_id, r.item_id) for r in contained_items(docs, spark.createDataFrame(items, "item_id long, text string"), **more).collect()}
+    assert found(short_items=True) == {(1, 1), (1, 2), (2, 2), (3, 2), (4, 3)}
+    assert found() == {(3, 2)}

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.session import bounded_rows, written
 
-MOST_KEYS = 32
-
 
 def _hashed_words(text: Column) -> Column:
     words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\x20\x09-\x0D]+")
@@ -41,7 +40,28 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if bounded_rows(df) else df
 
 
-def contained_items(docs: DataFrame, items: DataFrame, percent: int = 75) -> DataFrame:
+def item_sets(items: DataFrame) -> DataFrame:
+    """``item_id, shingle, n``: the distinct shingles of each item (``item_id, text``), with their number."""
+    sets = with_shingles(items.where("item_id is not null").select("item_id", "text")).distinct()
+    return sets.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("item_id")))
+
+
+def lookup_keys(sets: DataFrame, percent: int) -> DataFrame:
+    """``item_id, shingle``: the shingles by which each item of :func:`item_sets` is looked up.
+
+    Items of one size all have one key more than a document may lack, so every
+    document that holds ``percent`` percent of an item holds one of its keys.
+    An item's keys are those of its shingles that the fewest items have, then
+    those of the smallest hashes: a sentence that many items share is no key,
+    unless an item consists of little else.
+    """
+    holders = sets.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"))
+    rank = F.row_number().over(Window.partitionBy("item_id").orderBy("holders", "shingle"))
+    may_lack = F.floor(F.col("n") * (100 - percent) / 100)
+    return sets.join(holders, "shingle").withColumn("rank", rank).where(F.col("rank") <= may_lack + 1).select("item_id", "shingle")
+
+
+def contained_items(docs: DataFrame, items: DataFrame, percent: int = 75, short_items: bool = False) -> DataFrame:
     """Items (``item_id, text``) of whose shingles a document (``doc_id, text``) holds at least ``percent`` percent.
 
     Returns ``doc_id, item_id, shared, item_shingles, containment`` for each
@@ -50,33 +70,37 @@ def contained_items(docs: DataFrame, items: DataFrame, percent: int = 75) -> Dat
     Null and empty texts match nothing, nor do rows without an id; other
     columns are ignored; an empty table on either side gives an empty result.
 
-    Items are partitioned by size (powers of two of their shingle count).  A
-    partition's items are looked up by as many of their smallest shingle hashes
-    as its size calls for: up to 96 shingles, that is more than a document may
-    lack, so the search misses nothing; above, a miss has a chance below
-    0.25^32.  A document may be as long as it likes, since only the item is
-    sketched.  Candidates are then compared on all shingles of the item.
+    An item of fewer than five words matches a document that consists of it;
+    with ``short_items`` also any document that has these words side by side,
+    as clean ones may, too.
+
+    Items are looked up by a part of their shingles that depends on their size
+    (see :func:`lookup_keys`), which misses nothing.  A document may be as long
+    as it likes, since only the item is sketched.  Candidates are then compared
+    on all shingles of the item.
     """
-    sets = written(with_shingles(items.where("item_id is not null").select("item_id", "text")).distinct())
-    rank = F.row_number().over(Window.partitionBy("item_id").orderBy("shingle"))
-    sized = sets.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("item_id"))).withColumn("rank", rank)
-    partition_top = F.pow(F.lit(2), F.ceil(F.log2(F.col("n"))))
-    keys_needed = F.least(F.lit(MOST_KEYS), F.floor(partition_top * (100 - percent) / 100) + 1)
-    sketches = written(sized.where(F.col("rank") <= keys_needed).select("item_id", "shingle"))
+    sizes = [5]
+    if short_items:
+        n_words = F.size(_hashed_words(F.col("text"))).alias("n")
+        sizes += [r["n"] for r in items.select(n_words).where("n between 1 and 4").distinct().collect()]
+
+    def of_all_sizes(texts: DataFrame) -> DataFrame:
+        return reduce(DataFrame.unionByName, (with_shingles(texts, size) for size in sizes))
+
+    sets = written(item_sets(items))
+    sketches = written(lookup_keys(sets, percent))
 
     known = docs.where("doc_id is not null").select("doc_id", "text")
     keys = sketches.select("shingle").distinct()
-    met = with_shingles(known).join(broadcast_if_small(keys), "shingle").distinct()
+    met = of_all_sizes(known).join(broadcast_if_small(keys), "shingle").distinct()
     candidates = written(met.join(sketches, "shingle").select("doc_id", "item_id").distinct())
 
     # Only documents with a candidate are read again, and of them only shingles of items.
     named = candidates.select("doc_id").distinct()
-    again = with_shingles(known.join(broadcast_if_small(named), "doc_id", "left_semi"))
+    again = of_all_sizes(known.join(broadcast_if_small(named), "doc_id", "left_semi"))
     held = again.join(broadcast_if_small(sets.select("shingle").distinct()), "shingle").distinct()
-    shared = candidates.join(sets, "item_id").join(held, ["doc_id", "shingle"]).groupBy("doc_id", "item_id").agg(F.count(F.lit(1)).alias("shared"))
-    sizes = sets.groupBy("item_id").agg(F.count(F.lit(1)).alias("item_shingles"))
-    return (
-        shared.join(sizes, "item_id")
-        .where(F.col("shared") * 100 >= F.col("item_shingles") * percent)
-        .select("doc_id", "item_id", "shared", "item_shingles", (F.col("shared") / F.col("item_shingles")).alias("containment"))
+    pairs = candidates.join(sets, "item_id").join(held, ["doc_id", "shingle"])
+    shared = pairs.groupBy("doc_id", "item_id").agg(F.count(F.lit(1)).alias("shared"), F.first("n").alias("item_shingles"))
+    return shared.where(F.col("shared") * 100 >= F.col("item_shingles") * percent).select(
+        "doc_id", "item_id", "shared", "item_shingles", (F.col("shared") / F.col("item_shingles")).alias("containment")
     )

@@ -74,7 +74,7 @@ def label_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def find_test_items(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that documents contain."""
-    return decontamination.contained_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return decontamination.contained_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), short_items=True)
 
 
 def group_lines(spark: SparkSession, folder: str) -> DataFrame:
