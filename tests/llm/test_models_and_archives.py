@@ -79,4 +79,8 @@ def test_archives_round_trip(spark, new_folder, monkeypatch):
         assert (found[page_id].record_type, found[page_id].refers_to) == (("response", None) if first == page_id else ("revisit", first))
     chunks = warc.read_archives(spark, new_folder).where("record_id = '5'").orderBy("bytes_so_far").collect()
     assert len(chunks) > 1 and [c.last for c in chunks] == [False] * (len(chunks) - 1) + [True]
+    stored: dict[int, bytes] = {}
+    for chunk in warc.read_archives(spark, new_folder).where("record_type = 'response'").orderBy("record_id", "chunk_no").collect():
+        stored[int(chunk.record_id)] = stored.get(int(chunk.record_id), b"") + chunk.payload
+    assert {i: (h or "").encode() for i, _, h in rows if found[i].record_type == "response"} == stored
     assert warc.archived_pages(pages.limit(0), new_folder + "-empty").count() == 0

@@ -17,7 +17,7 @@ CHUNK_BYTES = 1 << 20
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\n\r\n"
 CHUNK_SCHEMA = (
     "record_id string, chunk_no int, record_type string, refers_to string, uri string,"
-    " bytes_so_far long, sha1_so_far string, last boolean, declared_digest string"
+    " bytes_so_far long, sha1_so_far string, last boolean, declared_digest string, payload binary"
 )
 
 
@@ -165,41 +165,44 @@ def archive_chunks(data: memoryview) -> Iterator[tuple]:
             digest, total = fields["WARC-Payload-Digest"].removeprefix("sha1:"), int(fields["Payload-Length"])
             sha1, done, number = hashlib.sha1(), 0, 0
             if kind == "revisit":
-                yield (name, 0, kind, record[2], record[3], total, digest, True, digest)
+                yield (name, 0, kind, record[2], record[3], total, digest, True, digest, None)
             else:
                 for _ in stream.take(len(HTTP_HEAD)):
                     pass
                 left -= len(HTTP_HEAD)
         if kind != "revisit":
-            for part in stream.take(left):
-                sha1.update(part)
-                done += len(part)
-            yield (record[0], number, record[1], record[2], record[3], done, _base32(sha1.digest()), done == total, digest)
+            chunk = b"".join(stream.take(left))
+            sha1.update(chunk)
+            done += len(chunk)
+            yield (record[0], number, record[1], record[2], record[3], done, _base32(sha1.digest()), done == total, digest, chunk)
             number += 1
         for _ in stream.take(4):
             pass
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
     """The chunk table of the archives in ``path``: a row for each record identifier and chunk number.
 
     ``bytes_so_far`` and ``sha1_so_far`` cover the payload up to the end of the
     chunk, so the row with ``last`` has those of the full payload;
     ``declared_digest`` is what the record's head states.  A revisit has one
-    row, with the length and digest its head states.
+    row, with the length and digest its head states.  ``payload`` holds the
+    chunk's bytes, which joined in the order of ``chunk_no`` are the archived
+    payload; it is null for revisits, and everywhere without ``payloads``.
     """
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [part.split()[0] for part in CHUNK_SCHEMA.split(",")]
-        kinds = [pa.string(), pa.int32(), pa.string(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.bool_(), pa.string()]
+        kinds = [pa.string(), pa.int32(), pa.string(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.bool_(), pa.string(), pa.binary()]
         for batch in batches:
             for content in batch.column("content"):
-                rows = []
-                for row in archive_chunks(memoryview(content.as_buffer())):
-                    rows.append(row)
-                    if len(rows) == 10_000:
+                rows, size = [], 0
+                for *row, chunk in archive_chunks(memoryview(content.as_buffer())):
+                    rows.append((*row, chunk if payloads else None))
+                    size += len(chunk or b"") if payloads else 0
+                    if len(rows) == 10_000 or size > 8 * CHUNK_BYTES:
                         yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
-                        rows = []
+                        rows, size = [], 0
                 if rows:
                     yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
@@ -217,7 +220,7 @@ def archived_pages(pages: DataFrame, path: str) -> DataFrame:
     """
     write_archives(pages, path)
     kind = pages.schema["page_id"].dataType
-    rows = read_archives(pages.sparkSession, path).where("last")
+    rows = read_archives(pages.sparkSession, path, payloads=False).where("last")
     digest = F.when(F.col("sha1_so_far") == F.col("declared_digest"), F.col("sha1_so_far")).otherwise(
         F.raise_error(F.concat(F.lit("damaged payload of record "), F.col("record_id")))
     )
