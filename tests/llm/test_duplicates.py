@@ -5,11 +5,12 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from tributary.llm.decontamination import contained_items, item_sets, lookup_keys
 from tributary.llm.exact_dedup import exact_duplicates
-from tributary.llm.line_dedup import line_groups, without_repeated_lines
+from tributary.llm.line_dedup import alike, first_connected, line_groups, shingle_hashes, without_repeated_lines
 from tributary.llm.near_dedup import near_duplicates
 
 
@@ -107,6 +108,21 @@ def line_roots(lines):
     return smallest_reachable(range(len(lines)), lambda a, b: 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]))
 
 
+LINES_FOR_SETS = ["short", "short", "é𝄞" * 9, "é𝄞" * 40, "abcdefghijklm" * 8, "abcdefghijklm" * 8 + "n", "abcdefghijkl", ""]
+
+
+def test_many_lines_are_compared_at_a_time_as_sets():
+    lines = LINES_FOR_SETS + ["the same words again and again, but for the end " * 3 + end for end in ("", "x", "one more end of some length")]
+    sets = [{line[i : i + 12] for i in range(max(1, len(line) - 11))} for line in lines]
+    hashes, count = shingle_hashes(pa.array(lines))
+    assert count.tolist() == [max(1, len(line) - 11) for line in lines]
+    assert len(set(hashes.tolist())) == len(set().union(*sets))
+    pairs = [(i, j) for i in range(len(lines)) for j in range(len(lines))]
+    found = alike(pa.array([lines[i] for i, _ in pairs]), pa.array([lines[j] for _, j in pairs]), 80)
+    assert found.tolist() == [100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]) for i, j in pairs]
+    assert dict(enumerate(first_connected(pa.array(lines), 80).tolist())) == line_roots(lines)
+
+
 @pytest.mark.parametrize("block", [256, 16])
 def test_line_with_many_edited_copies(documents, monkeypatch, block):
     monkeypatch.setattr("tributary.llm.line_dedup.BLOCK", block)

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tributary.llm.decontamination import bound, broadcast_if_small
+from tributary.llm.decontamination import broadcast_if_small
+from tributary.llm.token_ids import text_slices
 from tributary.operators.graph import connected_components
 from tributary.session import written
 
@@ -14,6 +20,11 @@ BANDS, ROWS = 8, 3
 LEAST_AGREEING = 9
 SMALL_BUCKET = 16
 BLOCK = 256
+SLICE_BYTES = 1 << 18  # of text at a time, so that its hashes stay in the processor's cache
+
+_FACTOR = 0x9E3779B97F4A7C15  # odd, so multiplying by it permutes the 64-bit numbers
+_SALTS = np.random.default_rng(1).integers(0, 1 << 32, BANDS * ROWS, np.uint32)
+_FACTORS = np.random.default_rng(2).integers(0, 1 << 32, BANDS * ROWS, np.uint32) | np.uint32(1)
 
 
 def lines_of(docs: DataFrame, least_chars: int) -> DataFrame:
@@ -22,24 +33,26 @@ def lines_of(docs: DataFrame, least_chars: int) -> DataFrame:
     return parts.withColumn("line", F.trim("line")).where(F.length("line") >= least_chars)
 
 
-def _pieces(line: Column) -> Column:
-    """A line in pieces of 64 characters, each with what its last shingle needs of the next one."""
-    more = SHINGLE_CHARS - 1
-    return F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{SHINGLE_CHARS},{64 + more}}}|^.{{1,{more}}}\z)).{{1,64}}"), F.lit(1))
-
-
-def _starts(piece: Column) -> Column:
-    """Where the shingles of a piece start: at every character that has enough after it; a shorter line is one shingle."""
-    return F.sequence(F.lit(1), F.greatest(F.length(piece) - (SHINGLE_CHARS - 1), F.lit(1)))
+def shingle_hashes(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(64-bit hashes of the runs of ``SHINGLE_CHARS`` characters at all places of each line, number of runs of each line).
 
-
-def _shingle(piece: Column, start: Column) -> Column:
-    return F.xxhash64(F.substring(piece, start, SHINGLE_CHARS))
-
-
-def shingle_set(line: Column) -> Column:
-    """Hashes of all different runs of ``SHINGLE_CHARS`` characters of a line."""
-    return F.array_distinct(F.flatten(F.transform(_pieces(line), lambda piece: F.transform(_starts(piece), lambda i: _shingle(piece, i)))))
+    A shorter line is one run; ``lines`` has no nulls.
+    """
+    padded = pc.utf8_rpad(lines, SHINGLE_CHARS, padding="\U0010ffff")
+    length = pc.utf8_length(padded).to_numpy(zero_copy_only=False).astype(np.int64)
+    rolled, width = np.frombuffer("".join(padded.to_pylist()).encode("utf-32-le"), np.uint32).astype(np.uint64), 1
+    single, factor = rolled, _FACTOR
+    # Runs of 2, 4, 8 ... characters come from two of half their length each; the rest is added character by character.
+    while 2 * width <= SHINGLE_CHARS:
+        rolled, width, factor = rolled[:-width] * np.uint64(factor) + rolled[width:], 2 * width, factor * factor % 2**64
+    for at in range(width, SHINGLE_CHARS):
+        rolled = rolled[:-1] * np.uint64(_FACTOR) + single[at:]
+    inside = np.ones(len(rolled), bool)
+    breaks = np.cumsum(length)[:-1, None] - np.arange(1, SHINGLE_CHARS)
+    inside[breaks.ravel()] = False
+    rolled = rolled[inside]
+    rolled = (rolled ^ (rolled >> np.uint64(32))) * np.uint64(_FACTOR)
+    return rolled ^ (rolled >> np.uint64(29)), length - (SHINGLE_CHARS - 1)
 
 
 def distinct_lines(docs: DataFrame, least_chars: int) -> DataFrame:
@@ -53,23 +66,20 @@ def signatures(lines: DataFrame) -> DataFrame:
 
     A band holds 16 bits of each of its ``ROWS`` minhashes below its own number.
     """
-    pieces = lines.select("key", F.explode(_pieces(F.col("line"))).alias("piece"))
-    places = pieces.select("key", "piece", F.explode(_starts(F.col("piece"))).alias("start"))
-    shingles = places.select("key", _shingle(F.col("piece"), F.col("start")).alias("s"))
-    mins = shingles.groupBy("key").agg(*(F.min(F.hash("s", F.lit(j))).alias(f"m{j}") for j in range(BANDS * ROWS)))
 
-    def band(b: int) -> Column:
-        packed = F.lit(b).cast("long")
-        for j in range(b * ROWS, (b + 1) * ROWS):
-            packed = F.shiftleft(packed, 16).bitwiseOR(F.col(f"m{j}").bitwiseAND(0xFFFF).cast("long"))
-        return packed
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, texts in text_slices(batch.column("line"), SLICE_BYTES):
+                hashes, count = shingle_hashes(texts)
+                hashes, starts = (hashes >> np.uint64(32)).astype(np.uint32), np.cumsum(count) - count
+                bands = np.tile(np.arange(BANDS, dtype=np.int64), (len(texts), 1))
+                for j in range(BANDS * ROWS):
+                    least = np.minimum.reduceat((hashes ^ _SALTS[j]) * _FACTORS[j], starts)
+                    bands[:, j // ROWS] = bands[:, j // ROWS] << 16 | (least & np.uint32(0xFFFF))
+                lists = pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * BANDS, bands.ravel())
+                yield pa.record_batch([batch.column("key").slice(first, len(texts)), lists], ["key", "bands"])
 
-    return mins.select("key", F.array(*map(band, range(BANDS))).alias("bands"))
-
-
-def _similar(a: Column, b: Column, percent: int) -> Column:
-    """Whether two sets have a Jaccard similarity of ``percent`` or more."""
-    return bound(F.size(F.array_intersect(a, b)), lambda shared: shared * 100 >= (F.size(a) + F.size(b) - shared) * percent)
+    return lines.select("key", "line").mapInArrow(sign, "key long, bands array<long>")
 
 
 def _agreeing(a: Column, b: Column) -> Column:
@@ -77,24 +87,66 @@ def _agreeing(a: Column, b: Column) -> Column:
     return F.size(F.filter(a, lambda x, i: x == F.get(b, i))) >= LEAST_AGREEING
 
 
-def _connected(members: Column, percent: int) -> Column:
-    """Places in ``members`` (structs with ``mins, set``), grouped by what is connected by similarity."""
-
-    def similar(i: Column, j: Column) -> Column:
-        a, b = F.get(members, i), F.get(members, j)
-        sizes = F.size(a["set"]), F.size(b["set"])
-        return (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent) & _agreeing(a["mins"], b["mins"]) & _similar(a["set"], b["set"], percent)
-
-    def add(groups: Column, i: Column) -> Column:
-        marked = F.transform(groups, lambda group: F.struct(group.alias("group"), F.exists(group, lambda j: similar(i, j)).alias("met")))
-        chosen = lambda m, met: F.transform(F.filter(m, lambda x: x["met"] == F.lit(met)), lambda x: x["group"])
-        return bound(marked, lambda m: F.concat(chosen(m, False), F.array(F.concat(F.flatten(chosen(m, True)), F.array(i)))))
-
-    return F.aggregate(F.sequence(F.lit(0), F.size(members) - 1), F.array().cast("array<array<int>>"), add)
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.diff(values, prepend=~values[:1]) != 0]
+
+
+def alike(a: pa.Array, b: pa.Array, percent: int) -> np.ndarray:
+    """Whether the shingle sets of each line of ``a`` and that of ``b`` beside it have a Jaccard similarity of ``percent`` or more."""
+    bits = len(a).bit_length()
+    marked = []
+    for side, lines in enumerate((a, b)):
+        hashes, count = shingle_hashes(lines)
+        row = np.repeat(np.arange(len(lines), dtype=np.uint64), count)
+        marked.append(row << np.uint64(64 - bits) | hashes >> np.uint64(bits + 1) << np.uint64(1) | np.uint64(side))
+    # Sorted by pair and hash, a shingle of both lines stands in two places that differ in the last bit.
+    found = _distinct(np.concatenate(marked))
+    row, shingle = (found >> np.uint64(64 - bits)).astype(np.int64), found >> np.uint64(1)
+    sizes, either = np.bincount(row, minlength=len(a)), np.bincount(row[np.diff(shingle, prepend=~shingle[:1]) != 0], minlength=len(a))
+    return (sizes - either) * 100 >= either * percent
+
+
+def first_connected(lines: pa.Array, percent: int) -> np.ndarray:
+    """For each of ``lines``, the place of the first one that it is connected with by similarity; all pairs count."""
+    hashes, count = shingle_hashes(lines)
+    bits = np.uint64(len(lines).bit_length())
+    row = np.repeat(np.arange(len(lines), dtype=np.uint64), count)
+    found = _distinct(row << (np.uint64(64) - bits) | hashes >> bits)
+    size = np.bincount((found >> (np.uint64(64) - bits)).astype(np.int64), minlength=len(lines))
+    ends = np.cumsum(size)
+    codes = np.unique(found << bits, return_inverse=True)[1]
+    label, marked = np.full(len(lines), -1), np.zeros(len(codes), bool)
+    for start in range(len(lines)):
+        if label[start] >= 0:
+            continue
+        label[start], waiting = start, [start]
+        while waiting and (label < 0).any():
+            i = waiting.pop()
+            own = codes[ends[i] - size[i] : ends[i]]
+            marked[own] = True
+            shared = np.diff(np.cumsum(marked[codes], dtype=np.int64)[ends - 1], prepend=0)
+            marked[own] = False
+            met = np.flatnonzero((label < 0) & (shared * 100 >= (size + size[i] - shared) * percent))
+            label[met] = start
+            waiting += met.tolist()
+    return label
+
+
+def _pair_links(pairs: DataFrame, percent: int) -> DataFrame:
+    """``src, dst`` of the ``pairs`` (``src, dst, src_line, dst_line``) whose lines are similar enough."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, texts in text_slices(batch.column("src_line"), SLICE_BYTES):
+                part = batch.slice(first, len(texts))
+                yield part.select(["src", "dst"]).filter(pa.array(alike(texts, part.column("dst_line"), percent)))
+
+    return pairs.select("src", "dst", "src_line", "dst_line").mapInArrow(compare, "src long, dst long")
 
 
 def _crowd_links(crowds: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """``src, dst``: links that connect all similar lines (``key, mins, line``) within each bucket of ``crowds`` (``bucket, key``).
+    """``src, dst``: links that connect all similar lines (``key, line``) within each bucket of ``crowds`` (``bucket, key``).
 
     Every line of a bucket is compared with every other, in a large bucket by
     pairs of blocks of about ``BLOCK`` lines.  From each comparison only one
@@ -106,11 +158,17 @@ def _crowd_links(crowds: DataFrame, texts: DataFrame, percent: int) -> DataFrame
     dealt = dealt.where("blocks < 3 and other = 0 or blocks > 2 and own != other")
     block = lambda pick: F.when(F.col("blocks") > 2, pick("own", "other")).otherwise(0)
     units = dealt.select("key", "bucket", block(F.least).alias("low"), block(F.greatest).alias("high"))
-    members = units.join(texts, "key").groupBy("bucket", "low", "high").agg(F.sort_array(F.collect_list(F.struct("key", "mins", "line"))).alias("members"))
-    sets = F.transform("members", lambda m: F.struct(m["mins"].alias("mins"), shingle_set(m["line"]).alias("set")))
-    groups = members.select("members.key", F.explode(bound(sets, lambda m: _connected(m, percent))).alias("group")).where(F.size("group") > 1)
-    keys = F.transform("group", lambda i: F.get("key", i))
-    return groups.select(F.explode(keys).alias("src"), F.array_min(keys).alias("dst")).where("src != dst").distinct()
+    members = units.join(texts, "key").groupBy("bucket", "low", "high").agg(F.sort_array(F.collect_list(F.struct("key", "line"))).alias("members"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for unit in batch.column("members"):
+                keys, lines = unit.values.flatten()
+                first = first_connected(lines, percent)
+                linked = np.flatnonzero(first != np.arange(len(first)))
+                yield pa.record_batch([keys.take(pa.array(linked)), keys.take(pa.array(first[linked]))], ["src", "dst"])
+
+    return members.select("members").mapInArrow(compare, "src long, dst long").distinct()
 
 
 def _similar_lines(lines: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
@@ -133,11 +191,8 @@ def _similar_lines(lines: DataFrame, signed: DataFrame, percent: int) -> DataFra
     # Sets are many times as large as their lines, so they are made only where lines meet.
     texts = written(found)
     text = lambda end: texts.select(F.col("key").alias(end), F.col("line").alias(f"{end}_line"))
-    sets = F.struct(shingle_set(F.col("src_line")).alias("a"), shingle_set(F.col("dst_line")).alias("b"))
-    links = close.join(text("src"), "src").join(text("dst"), "dst").where(bound(sets, lambda x: _similar(x["a"], x["b"], percent)))
-    crowded = written(crowds.select("key").distinct())
-    signed_texts = texts.join(broadcast_if_small(crowded), "key").join(signed.select("key", short.alias("mins")), "key")
-    return links.select("src", "dst").unionByName(_crowd_links(crowds, signed_texts, percent))
+    links = _pair_links(close.join(text("src"), "src").join(text("dst"), "dst"), percent)
+    return links.unionByName(_crowd_links(crowds, texts, percent))
 
 
 def line_groups(docs: DataFrame, percent: int = 80, least_chars: int = 20) -> DataFrame:
