@@ -15,6 +15,8 @@ _SPACE = r"[\s\x{0B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x
 # A space inside or at the end of a longer run of white space: there a cut before each space would change the ids.
 _RUNS = f"{_SPACE} {_SPACE}|{_SPACE} $|^ $"
 _WORDS_PER_CALL = 400
+_TEXTS_PER_CALL = 16
+_RUNS_AT_ONCE = 1 << 15
 
 
 @lru_cache(maxsize=4)
@@ -44,8 +46,20 @@ def text_slices(texts: pa.Array, most_bytes: int = 16 << 20) -> Iterator[tuple[i
 
 def gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The runs ``flat[starts[i] : starts[i] + lengths[i]]``, one after the other."""
-    ends = np.cumsum(lengths)
-    return flat[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)]
+    out, at = np.empty(int(lengths.sum()), flat.dtype), 0
+    # The places to copy from take more room than the runs themselves, so they are made for some runs at a time.
+    for i in range(0, len(starts), _RUNS_AT_ONCE):
+        begin, count = starts[i : i + _RUNS_AT_ONCE], lengths[i : i + _RUNS_AT_ONCE]
+        ends = np.cumsum(count)
+        out[at : at + ends[-1]] = flat[np.arange(ends[-1]) + np.repeat(begin - (ends - count), count)]
+        at += int(ends[-1])
+    return out
+
+
+def _encoded(tokenizer, texts: list[str]) -> list[np.ndarray]:
+    """The ids of each text; the tokenizer's own results are many times as large, so few of them are held at once."""
+    batches = (texts[i : i + _TEXTS_PER_CALL] for i in range(0, len(texts), _TEXTS_PER_CALL))
+    return [np.array(e.ids, np.uint32) for batch in batches for e in tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
 
 
 def _ids_of_words(tokenizer, space_first: np.ndarray, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -55,7 +69,7 @@ def _ids_of_words(tokenizer, space_first: np.ndarray, words: list[str]) -> tuple
     space are the first ones of the words, which tells the words apart.
     """
     texts = [" " + " ".join(words[i : i + _WORDS_PER_CALL]) for i in range(0, len(words), _WORDS_PER_CALL)]
-    found = [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    found = _encoded(tokenizer, texts)
     flat = np.concatenate(found) if found else np.zeros(0, np.uint32)
     return flat, np.flatnonzero(space_first[flat])
 
@@ -81,7 +95,7 @@ def encode_texts(texts: pa.Array, tokenizer_path: str) -> tuple[np.ndarray, np.n
     # First words have no space before them, and texts encoded whole stand in the same place.
     heads = pc.list_element(words, 0)
     heads = pc.if_else(pa.array(whole), texts, heads).to_pylist()
-    head_ids = [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(heads, add_special_tokens=False)]
+    head_ids = _encoded(tokenizer, heads)
     head_count = np.array([len(x) for x in head_ids], np.int64)
     head_begin = len(flat) + np.cumsum(head_count) - head_count
     first = offsets[:-1]
