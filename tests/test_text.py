@@ -126,3 +126,11 @@ def test_ordinal_over_ranges_matches_sorted_positions(spark):
     bounds = ranking.quantile_bounds(df, "line_id", 6)
     got = {r["line_id"]: r["idx"] for r in ranking.ordinal(df, "line_id", bounds, out="idx").collect()}
     assert got == {v: k for k, v in enumerate(sorted(ids))}
+
+
+def test_word_file_frequency_counts_repeats_within_a_line_once(spark):
+    rows = [("a", "Dog cat dog, DOG"), ("a", "dog"), ("b", "cat the the"), ("b", None), ("b", "")]
+    lines = spark.createDataFrame(rows, "file_path string, line string")  # whole lines, each given once, so no ids are needed
+    stops = spark.createDataFrame([(" The",)], "word string")
+    found = {tuple(r) for r in words.word_file_frequency(lines, stops).collect()}
+    assert found == {("dog", 1, 2, 4), ("cat", 2, 2, 2)}

@@ -89,15 +89,16 @@ def top_words(lines: DataFrame, stop_words: DataFrame, n: int = 10) -> DataFrame
 
 
 def word_file_frequency(lines: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """``word, n_files, n_lines, count`` for each normalised word.
+    """``word, n_files, n_lines, count`` for each normalised word; ``lines`` has each line once.
 
-    Pre-aggregates per (word, file, line) so the distinct counts work on one
-    row per line containing the word, not one per occurrence.
+    The words of a line are sorted, so that the first of equal ones stands for
+    the line.  Nothing is then kept per word and line, only per word and file.
     """
-    words = normalized_words(lines, stop_words, extra=("file_path",))
-    per_line = words.groupBy("word", "file_path", "line_id").agg(F.count(F.lit(1)).alias("n"))
-    per_file = per_line.groupBy("word", "file_path").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.sum("n").alias("count")
+    words = F.sort_array(F.transform(tokens("line"), F.lower))
+    before = F.concat(F.array(F.lit(None).cast("string")), words)
+    pairs = lines.select("file_path", F.inline(F.arrays_zip(words, before))).toDF("file_path", "word", "before").where("word is not null")
+    per_file = drop_stop_words(pairs, stop_words).groupBy("word", "file_path").agg(
+        F.count_if(~F.col("word").eqNullSafe(F.col("before"))).alias("n_lines"), F.count(F.lit(1)).alias("count")
     )
     return per_file.groupBy("word").agg(
         F.count(F.lit(1)).alias("n_files"),
