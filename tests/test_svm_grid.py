@@ -9,7 +9,7 @@ import pytest
 from tests.exact_svm import predict, smo
 from pyspark.sql import functions as F
 
-from tributary.operators import svm_grid
+from tributary.operators import ml, svm_grid
 from tributary.plans import ml_jobs
 
 CELLS = [(2.0**-5, 2.0**-12), (1.0, 2.0**-10), (2.0**3, 2.0**-8), (2.0**9, 1.0)]
@@ -56,3 +56,28 @@ def test_sums_do_not_depend_on_the_number_of_tasks(spark, monkeypatch, many):
     kernel = np.exp(-0.5 * ((x[:, None] - marks[None]) ** 2).sum(2))
     loss, slope = svm_grid.rounded_hinge(side * (kernel @ [0.3, -0.2] + 0.1), np.array(0.3))
     assert np.allclose(found, [loss.sum(), (side * slope).sum(), *(kernel.T @ (side * slope))])
+
+
+def test_doubled_gammas_and_dropped_values_give_the_same_products():
+    rng = np.random.default_rng(4)
+    x, marks, weights, shares = rng.normal(size=(60, 3)), rng.normal(size=(50, 3)), rng.normal(size=(50, 2)), rng.normal(size=(60, 2))
+    kernel = svm_grid.Kernel(x, marks)
+    for gamma in (0.5, 1.0, 3.0, *(2.0**e for e in range(2, 11))):
+        kernel.move(gamma)
+        want = np.exp(-gamma * ((x[:, None] - marks[None]) ** 2).sum(2))
+        assert np.allclose(kernel.times(weights), want @ weights, atol=1e-9)
+        assert np.allclose(kernel.back(shares), want.T @ shares, atol=1e-9)
+    assert kernel.at is not None
+
+
+def test_a_fit_keeps_no_kernel_values(spark, monkeypatch):
+    kept = []
+    unpersist = type(spark.range(1)).unpersist
+    monkeypatch.setattr(type(spark.range(1)), "unpersist", lambda df, *a: (kept.append(df.columns), unpersist(df, *a))[1])
+    rng = np.random.default_rng(5)
+    rows = [(i, x.tolist(), float(x @ x > 2)) for i, x in enumerate(rng.normal(size=(300, 2)))]
+    train = spark.createDataFrame(rows, "line_id long, features array<double>, label double")
+    model, mapper = ml.fit_kernel_svm_nystroem(train, 8.0, 1.0)
+    right = ml.kernel_svm_predict(model, mapper, train).where("prediction = label").count()
+    assert right >= 290
+    assert kept == [["features", "label"]]
