@@ -27,6 +27,15 @@ def test_page_rank_solves_its_equations(spark):
     assert [found[i] for i in range(n)] == pytest.approx(want.tolist(), rel=1e-3)
 
 
+def test_page_rank_writes_its_values_once_in_many_rounds(spark, monkeypatch):
+    tables, written = [], graph.written
+    monkeypatch.setattr(graph, "written", lambda df: (tables.append(df.columns), written(df))[1])
+    ring = spark.createDataFrame([(i, (i + 1) % 6) for i in range(6)] + [(7, 0)], "src long, dst long")
+    got = graph.page_rank(spark.createDataFrame([(i,) for i in range(8)], "id long"), ring).collect()
+    assert sum(r["rank"] for r in got) == pytest.approx(1.0) and len(got) == 8
+    assert len(tables) <= 12
+
+
 def test_page_rank_of_an_empty_graph(spark):
     assert graph.page_rank(spark.createDataFrame([], "id long"), spark.createDataFrame([], "src long, dst long")).isEmpty()
 

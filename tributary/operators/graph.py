@@ -228,25 +228,33 @@ def page_rank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tole
 
     Vertices without out-edges spread their rank over all vertices.  That adds
     the same amount everywhere, so it only scales the solution of ``value = 1 +
-    damping * shares of the neighbours' values``, which is what the loop sums
-    up and the end scales to 1.  Each round adds the ``gain`` that the last one
-    brought on; the loop ends when no value still gains a noticeable part of
-    itself, which is looked up every ``check_every`` rounds.
+    damping * shares of the neighbours' values``, which the rounds approach
+    from below and the end scales to 1.  One Spark job takes ``check_every``
+    rounds: the edges are shuffled once for all of them, and the values move
+    once a round, since they arrive where the next round needs them.  The loop
+    ends when no value still gains a noticeable part of itself in a round.
     """
     links = edges.select("src", "dst").distinct()
     shares = links.groupBy("src").agg((F.lit(damping) / F.count(F.lit(1))).alias("share"))
-    links = written(links.join(shares, "src"))
-    ranks = vertices.select(F.col("id").alias("vertex_id"), F.lit(1.0).alias("value"), F.lit(1.0).alias("gain"))
-    for done in range(1, max_rounds + 1):
-        given = ranks.where("gain > 0").select(F.col("vertex_id").alias("src"), F.col("gain").alias("given"))
-        gained = links.join(given, "src").groupBy(F.col("dst").alias("vertex_id")).agg(F.sum(F.col("share") * F.col("given")).alias("more"))
-        more = F.coalesce("more", F.lit(0.0))
-        ranks = written(ranks.join(gained, "vertex_id", "left").select("vertex_id", (F.col("value") + more).alias("value"), more.alias("gain")))
-        if done % check_every:
-            continue
-        state = ranks.agg(F.max(F.col("gain") / F.col("value")).alias("gain"), F.sum("value").alias("total")).first()
-        if state["gain"] is None or state["gain"] <= tolerance * (1 - damping):
-            return ranks.select("vertex_id", (F.col("value") / F.lit(state["total"])).alias("rank"))
+    links = written(links.join(shares, "src").join(vertices.select(F.col("id").alias("src")), "src", "left_semi"))
+
+    def next_values(values: DataFrame) -> DataFrame:
+        # A vertex that no edge leads to has no row and keeps the value 1.
+        given = links.join(values.select(F.col("vertex_id").alias("src"), F.col("value").alias("given")), "src", "left")
+        more = F.sum(F.col("share") * F.coalesce("given", F.lit(1.0)))
+        return given.groupBy(F.col("dst").alias("vertex_id")).agg((more + 1.0).alias("value"))
+
+    values = vertices.select(F.col("id").alias("vertex_id"), F.lit(1.0).alias("value")).limit(0)
+    for _ in range(0, max_rounds, check_every):
+        for _ in range(check_every):
+            before, values = values, next_values(values)
+        gain = F.col("value") - F.coalesce("before", F.lit(1.0))
+        values = written(values.join(before.withColumnRenamed("value", "before"), "vertex_id", "left").select("vertex_id", "value", gain.alias("gain")))
+        most = values.agg(F.max(F.col("gain") / F.col("value"))).first()[0]
+        if most is None or most <= tolerance * (1 - damping):
+            ids = vertices.select(F.col("id").alias("vertex_id"))
+            ranks = written(ids.join(values, "vertex_id", "left").select("vertex_id", F.coalesce("value", F.lit(1.0)).alias("value")))
+            return ranks.select("vertex_id", (F.col("value") / F.lit(ranks.agg(F.sum("value")).first()[0])).alias("rank"))
     raise NotConverged(f"page rank did not converge in {max_rounds} rounds")
 
 
