@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary import session
@@ -328,12 +328,19 @@ def triangle_counts(vertices: DataFrame, links: DataFrame) -> DataFrame:
     return counted.select(F.col("id").alias("vertex_id"), "degree", "triangles", F.when(F.col("degree") > 1, F.col("triangles") / pairs).alias("clustering"))
 
 
+def _shuffled_rank(value: Column, salt: int) -> Column:
+    """A random-like rank for each 64-bit id, no two the same; applied to a rank, it gives the id back."""
+    low = value.bitwiseAND(F.lit(0xFFFFFFFF))
+    return value.bitwiseXOR(F.shiftleft(F.hash(F.lit(salt), low).cast("long"), 32))
+
+
 def strongly_connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """``vertex_id, component, size``: the smallest id among the vertices (``id``) that each one reaches and is reached by.
 
-    Every vertex gets a random-like rank.  The least rank that reaches a vertex
-    and the least rank it reaches are passed along the directed edges (``src,
-    dst``) until both stand still.  Vertices of one component have both in
+    Every vertex gets a random-like rank, a single number, since ranks are most
+    of what moves and is written in each round.  The least rank that reaches a
+    vertex and the least rank it reaches are passed along the directed edges
+    (``src, dst``) until both stand still.  Vertices of one component have both in
     common, so edges between vertices that differ in one are cut, and where the
     two are the same vertex, its component is complete.  The rest goes on with
     new ranks; as with random pivots in sorting, few such passes are needed.
@@ -348,7 +355,7 @@ def strongly_connected_components(vertices: DataFrame, edges: DataFrame, max_rou
         left = written(left.join(left.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi").select("src", "dst"))
         if left.isEmpty():
             break
-        ranked = F.struct(F.xxhash64(F.lit(salt), F.col("id")).alias("rank"), "id")
+        ranked = _shuffled_rank(F.col("id"), salt)
         ids = left.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
         marks = written(ids.select("id", ranked.alias("from"), ranked.alias("to"), F.lit(True).alias("from_new"), F.lit(True).alias("to_new")))
         while True:
@@ -371,7 +378,7 @@ def strongly_connected_components(vertices: DataFrame, edges: DataFrame, max_rou
             if marks.where("from_new or to_new").isEmpty():
                 break
         complete = F.col("from") == F.col("to")
-        done = done.unionByName(marks.where(complete).select("id", F.col("from.id").alias("pivot")))
+        done = done.unionByName(marks.where(complete).select("id", _shuffled_rank(F.col("from"), salt).alias("pivot")))
         open_marks = marks.where(~complete)
         of = lambda end: open_marks.select(F.col("id").alias(end), F.struct("from", "to").alias(f"{end}_marks"))
         left = written(left.join(of("src"), "src").join(of("dst"), "dst").where("src_marks = dst_marks").select("src", "dst"))
