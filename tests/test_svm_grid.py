@@ -70,6 +70,36 @@ def test_doubled_gammas_and_dropped_values_give_the_same_products():
     assert kernel.at is not None
 
 
+def test_the_next_gamma_begins_when_one_is_finished(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(120, 2))
+    side = np.where(x[:, :1] * x[:, 1:] > 0, 1.0, -1.0)
+    train = spark.createDataFrame([(i, v.tolist(), float(s > 0)) for i, (v, s) in enumerate(zip(x, side[:, 0]))], "line_id long, features array<double>, label double")
+    asked = []
+
+    def summed(rows, tasks, landmarks, cells):
+        asked.append(set(cells))
+        sums = {}
+        for gamma, (weights, bias, width) in cells.items():
+            kernel = svm_grid.gaussian_kernel(x, landmarks, gamma)
+            loss, slope = svm_grid.rounded_hinge(side * (kernel @ weights + bias), width)
+            sums[gamma] = np.vstack([loss.sum(0), (side * slope).sum(0), kernel.T @ (side * slope)])
+        return sums
+
+    monkeypatch.setattr(svm_grid, "_summed", summed)
+    cs, gammas = [0.5, 64.0], [2.0**-4, 0.5, 4.0, 32.0]
+    alone = [model for gamma in gammas for model in svm_grid.fit_kernel_svms(train, cs, [gamma])]
+    asked.clear()
+    monkeypatch.setattr(svm_grid, "_MATRIX_BYTES", 2 * 8 * 120**2)
+    together = svm_grid.fit_kernel_svms(train, cs, gammas)
+    assert max(map(len, asked)) == 2
+    last_begins = next(i for i, now in enumerate(asked) if gammas[-1] in now)
+    assert all(len(now) == 2 for now in asked[: last_begins + 1])
+    for one, other in zip(together, alone, strict=True):
+        assert (one.c, one.gamma, one.steps, one.converged) == (other.c, other.gamma, other.steps, other.converged)
+        assert np.allclose(one.weights, other.weights) and np.isclose(one.bias, other.bias)
+
+
 def test_a_fit_keeps_no_kernel_values(spark, monkeypatch):
     kept = []
     unpersist = type(spark.range(1)).unpersist
