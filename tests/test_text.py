@@ -63,6 +63,27 @@ def test_running_counts_do_not_depend_on_buckets(spark):
     assert hot == list(range(1, len(hot) + 1))
 
 
+def test_running_counts_shuffle_lines_and_not_their_words(spark):
+    found = words.running_word_counts(lines_df(spark, ["a b a", "b a"]), n_buckets=2)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # The words are shuffled once, as numbers of occurrences per word and range.
+    assert plan.count("Exchange hashpartitioning(word") == 1
+
+
+@pytest.mark.parametrize("n_buckets", [None, 2, ranking.MAX_CASE_BOUNDS + 20])
+def test_running_counts_of_copies_and_missing_values(spark, n_buckets):
+    lines = [(None, "x y"), (3, "x, x"), (3, "x, x"), (5, None), (7, ""), (9, "y x")] + [(i, "z") for i in range(20, 320)]
+    found = words.running_word_counts(spark.createDataFrame(lines, "line_id long, line string"), n_buckets=n_buckets)
+    assert found.columns == ["line_id", "pos", "word", "count"]
+    want = {(None, 0, "x", 1), (None, 1, "y", 1), (3, 0, "x", 2), (3, 1, "x", 3), (9, 0, "y", 2), (9, 1, "x", 4)}
+    got = [tuple(r) for r in found.collect()]
+    assert len(got) == 306 and set(got) == want | {(i, 0, "z", i - 19) for i in range(20, 320)}
+
+
+def test_running_counts_of_no_lines(spark):
+    assert words.running_word_counts(spark.createDataFrame([], TEXT_LINES)).collect() == []
+
+
 def test_top_n_ties_and_report(spark):
     counts = spark.createDataFrame([("b", 3), ("a", 2), ("c", 2), ("d", 1)], "word string, count long")
     top = ranking.top_n(counts, 3).collect()

running_word_counts: shuffle lines instead of their words

Symptom: running_word_counts wrote about ten times its input to the shuffle, and every word occurrence was shuffled twice.
Evidence: for 530,319 lines (0.04 GB), two stages each split all lines and wrote 177 MB of word rows, one to number the occurrences and one to count them per range of lines.
Fix: lines are brought together by range of line id once. Copies are dropped and words are split and numbered inside each range; only the number of occurrences per word and range is shuffled. A range holds about 25,000 lines, so the number of tasks grows with the input and a frequent word is spread over all of them.
Effect: at 1 GB of input CPU 770 -> 635 s, shuffle 3.58 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 472 -> 120 MB; at 6 GB of input CPU 3958 -> 2911 s, shuffle 21.97 -> 5.53 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.35 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 505 -> 537 MB; with hot keys, at 1 GB of input CPU 697 -> 674 s, shuffle 3.58 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 472 -> 120 MB.

@@ -10,9 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# With more bounds than this, a CASE tree takes long to plan and grows too large to compile.
+MAX_CASE_BOUNDS = 100
+
 
 def top_n(counts: DataFrame, n: int, value: str = "count", key: str = "word") -> DataFrame:
     """The ``n`` rows with the largest ``value``; ties go to the smaller ``key``.
@@ -85,30 +89,39 @@ def quantile_bounds(df: DataFrame, column: str, n_buckets: int, relative_error:
     return [b for b in df.stat.approxQuantile(column, probs, min(relative_error, 0.25 / n_buckets)) if b is not None]
 
 
-def running_count(
-    occurrences: DataFrame,
-    key: str,
-    order: Sequence[str],
-    bucket_column: str,
-    bounds: Sequence,
-    out: str = "count",
-) -> DataFrame:
+def by_range(df: DataFrame, column: str, bounds: Sequence) -> DataFrame:
+    """``df`` with the range of ``column`` among ``bounds`` as ``_range``, each range in a partition of its own.
+
+    Rows without a value are in the first range.  Spark knows that equal
+    ``_range`` means the same partition, so grouping, windows and joins by
+    ``_range`` and further columns need no other shuffle.
+    """
+    bounds = sorted(set(bounds))
+    value = F.coalesce(F.col(column).cast("double"), F.lit(float("-inf")))
+    if len(bounds) <= MAX_CASE_BOUNDS:
+        ranged = df.withColumn("_range", range_bucket(value, bounds))
+    else:
+        splits = [float("-inf"), *bounds, float("inf")]
+        found = Bucketizer(splits=splits, inputCol="_value", outputCol="_found").transform(df.withColumn("_value", value))
+        ranged = found.select(*df.columns, F.coalesce(F.col("_found").cast("int"), F.lit(0)).alias("_range"))
+    return ranged.repartitionById(len(bounds) + 1, F.col("_range"))
+
+
+def running_count(ranged: DataFrame, key: str, order: Sequence[str], bounds: Sequence, out: str = "count") -> DataFrame:
     """Number of rows with the same ``key`` up to and including each row, in ``order``.
 
-    ``order`` must be unique per key and start with ``bucket_column``.  Rows
-    are cut into ranges of ``bucket_column`` at ``bounds``; each (key, range)
-    is numbered by a window, range sizes are prefix-summed per key, and the
-    prefix is added back.  A hot key is thus spread over as many tasks as
-    there are ranges instead of landing in one.
+    ``ranged`` comes from :func:`by_range` with the same ``bounds`` and the
+    first column of ``order``, which must be unique per key.  Rows are numbered
+    where they are, per key and range; only the number of rows of each key and
+    range is shuffled, to be summed over the earlier ranges and added.  A hot
+    key is thus spread over as many tasks as there are ranges.
     """
-    bucketed = occurrences.withColumn("_bucket", range_bucket(F.col(bucket_column), bounds))
-    w = Window.partitionBy(key, "_bucket").orderBy(*order)
-    numbered = bucketed.withColumn("_rn", F.row_number().over(w).cast("long"))
-    sizes = numbered.groupBy(key, "_bucket").agg(F.max("_rn").alias("_n"))
-    before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(key, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    joined = numbered.join(offsets, [key, "_bucket"])
-    return joined.select(*occurrences.columns, (F.col("_offset") + F.col("_rn")).alias(out))
+    place = F.row_number().over(Window.partitionBy(key, "_range").orderBy(*order))
+    sizes = ranged.groupBy(key, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select(key, "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    joined = ranged.withColumn("_place", place).join(before.repartitionById(len(set(bounds)) + 1, F.col("_range")), [key, "_range"])
+    return joined.select(*[c for c in ranged.columns if c != "_range"], (F.col("_before") + F.col("_place")).alias(out))
 
 
 def ordinal(df: DataFrame, order: str, bounds: Sequence, out: str = "ordinal") -> DataFrame:
@@ -117,6 +130,5 @@ def ordinal(df: DataFrame, order: str, bounds: Sequence, out: str = "ordinal") -
     The distributed equivalent of a global ``row_number``: no single task sees
     the whole table, only one range of ``order`` at a time.
     """
-    keyed = df.withColumn("_all", F.lit(0))
-    numbered = running_count(keyed, "_all", [order], order, bounds, out="_pos")
+    numbered = running_count(by_range(df.withColumn("_all", F.lit(0)), order, bounds), "_all", [order], bounds, out="_pos")
     return numbered.select(*df.columns, (F.col("_pos") - 1).alias(out))

@@ -12,16 +12,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.text import normalized_stop_word, tokens, tokens_keep_empty
-from tributary.operators.ranking import quantile_bounds, running_count, top_n, top_n_per_group
+from tributary.operators.ranking import by_range, quantile_bounds, running_count, top_n, top_n_per_group
 from tributary.session import bounded_rows, written
 
 
-def distinct_lines(lines: DataFrame, columns: tuple[str, ...] = ("line_id", "line")) -> DataFrame:
+def distinct_lines(lines: DataFrame, columns: tuple[str, ...] = ("line_id", "line"), ranged: bool = False) -> DataFrame:
     """One row per ``line_id`` (copies are identical, so any one is kept).
 
     Projects to ``columns`` first, so the dedup shuffle carries nothing else.
+    Lines that are ``ranged`` by ``line_id`` have their copies in the same
+    partition; they keep their ``_range`` and are not shuffled again.
     """
-    return lines.select(*columns).dropDuplicates(["line_id"])
+    place = ["_range"] if ranged else []
+    return lines.select(*columns, *place).dropDuplicates(["line_id", *place])
 
 
 def token_rows(lines: DataFrame, keep_empty: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -63,24 +66,21 @@ def word_counts(words: DataFrame, column: str = "word") -> DataFrame:
     return words.groupBy(F.col(column).alias("word")).agg(F.count(F.lit(1)).alias("count"))
 
 
-def running_word_counts(
-    lines: DataFrame, n_buckets: int | None = None, rows_per_bucket: int = 1_000_000, ids: DataFrame | None = None
-) -> DataFrame:
+def running_word_counts(lines: DataFrame, n_buckets: int | None = None, rows_per_bucket: int = 25_000) -> DataFrame:
     """``line_id, pos, word, count`` with the running count of each word at each occurrence.
 
-    Occurrences are ordered by ``line_id`` then ``pos``.  Lines are cut into
-    ``n_buckets`` line-id ranges (by default one per ``rows_per_bucket``
-    lines), so a very frequent word is numbered by many tasks in parallel.
-    Range bounds are sampled from ``ids`` (a ``line_id`` column, by default
-    that of ``lines``); passing the raw table's ids avoids computing the
-    de-duplicated lines just to size the ranges.
+    Occurrences are ordered by ``line_id`` then ``pos``; copies of a line count
+    once.  Lines are cut into ``n_buckets`` line-id ranges (by default one per
+    ``rows_per_bucket`` lines).  One task splits and numbers the lines of a
+    range, so lines are shuffled but their many words are not, and a very
+    frequent word is numbered by many tasks in parallel.
     """
-    ids = (ids if ids is not None else lines).select("line_id")
     if n_buckets is None:
-        n_buckets = max(1, -(-ids.count() // rows_per_bucket))
-    bounds = quantile_bounds(ids, "line_id", n_buckets)
-    occ = token_rows(lines).withColumnRenamed("token", "word")
-    return running_count(occ, "word", ["line_id", "pos"], "line_id", bounds)
+        n_buckets = max(1, -(-lines.count() // rows_per_bucket))
+    bounds = quantile_bounds(lines.select("line_id"), "line_id", n_buckets)
+    ranged = distinct_lines(by_range(lines.select("line_id", "line"), "line_id", bounds), ranged=True)
+    occ = token_rows(ranged, extra=("_range",)).withColumnRenamed("token", "word")
+    return running_count(occ, "word", ["line_id", "pos"], bounds).select("line_id", "pos", "word", "count")
 
 
 def top_words(lines: DataFrame, stop_words: DataFrame, n: int = 10) -> DataFrame:

@@ -65,7 +65,7 @@ def top_n_report(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
 def running_word_counts(spark: SparkSession, base: str, n_buckets: int | None = None) -> DataFrame:
     """The running count of each word at every occurrence."""
     raw = read_table(spark, base, "text_lines")
-    return words.running_word_counts(words.distinct_lines(raw), n_buckets=n_buckets, ids=raw)
+    return words.running_word_counts(raw, n_buckets=n_buckets)
 
 
 def top_words_per_file(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
