@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
+import re
 import tempfile
 import time
 
@@ -194,3 +196,28 @@ def test_sampled_sentences_keep_to_their_rate(spark, folder):
     assert found.count() == 30
     # Three batches start at least two intervals apart, less what is left of the interval that the first one falls into.
     assert time.monotonic() - started >= 3
+
+
+def test_sentence_pool_reads_the_table_once(spark, folder):
+    with word_streams.sentence_pool(spark, batch_view(spark, folder)) as (n_lines, pool):
+        assert (n_lines, [tuple(r) for r in pool.orderBy("idx").collect()]) == (3, [(0, 1, "The cat saw a cat"), (1, 4, "cat dog"), (2, 5, "Dog DOG bird")])
+        plan = pool._jdf.queryExecution().optimizedPlan().toString()
+        assert "InMemoryRelation [" in plan and not re.search(r"\bRelation \[", plan)
+
+
+@pytest.mark.parametrize("rows_per_batch", [20, word_streams.MAX_BROADCAST_ROWS + 1])
+def test_sampled_sentences_of_copies_and_missing_values(spark, rows_per_batch):
+    base = tempfile.mkdtemp(prefix="run-odd-", dir="/tmp")
+    lines = [(7, "owl"), (7, "owl"), (None, "no id"), (2, None), (3, "..."), (-4, "cat"), (9, "")]
+    spark.createDataFrame([(i, "/f", 1, line, TS) for i, line in lines], TEXT_LINES).write.parquet(f"{base}/text_lines.parquet")
+    found = word_streams.sampled_sentence_stream(spark, base, n=40, rows_per_batch=rows_per_batch, paths=fresh_paths())
+    pool = [(None, "no id"), (-4, "cat"), (7, "owl")]
+    want = [(i, *pool[int(hashlib.md5(f"7:{i}".encode()).hexdigest()[:8], 16) % 3]) for i in range(40)]
+    assert sorted(map(tuple, found.collect())) == want
+
+
+def test_sampled_words_of_lines_without_words(spark):
+    base = tempfile.mkdtemp(prefix="run-odd-", dir="/tmp")
+    spark.createDataFrame([(1, "/f", 1, "...", TS), (2, "/f", 2, None, TS)], TEXT_LINES).write.parquet(f"{base}/text_lines.parquet")
+    assert word_streams.sampled_word_count(spark, base, n=40, paths=fresh_paths()).collect() == []
+    assert word_streams.sampled_top_words(spark, base, n=40, paths=fresh_paths()).collect() == []

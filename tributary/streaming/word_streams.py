@@ -10,6 +10,9 @@ there; leaders and reports land in an idempotent partition per micro-batch.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from tributary.functions.hashing import md5_prefix_int
 from tributary.functions.text import tokens
 from tributary.operators import ranking, words
 from tributary.plans.text_jobs import TOP_N_REPORT_SQL
+from tributary.session import MAX_BROADCAST_ROWS, cached
 from tributary.sources.tables import TEXT_LINES, read_stream_table, read_table
 from tributary.sources.text_files import stream_lines
 from tributary.streaming.sinks import (
@@ -277,19 +281,25 @@ def stream_running_word_counts(
 # Sampled sentences -------------------------------------------------------------
 
 
-def sentence_pool(spark: SparkSession, base: str, n_buckets: int | None = None, rows_per_bucket: int = 1_000_000) -> DataFrame:
-    """``idx, line_id, line``: distinct lines with at least one token, numbered 0.. by line id.
+@contextmanager
+def sentence_pool(
+    spark: SparkSession, base: str, n_buckets: int | None = None, rows_per_bucket: int = 1_000_000
+) -> Iterator[tuple[int, DataFrame]]:
+    """The number of distinct lines with at least one token, and these as ``idx, line_id, line``, numbered 0.. by line id.
 
-    Numbering is distributed: line-id ranges (by default one per
-    ``rows_per_bucket`` input rows) are counted and prefix-summed, so no task
-    numbers more than one range.
+    The table is read once; its distinct lines are kept on the executors within
+    the ``with`` block.  Numbering is distributed: line-id ranges (by default
+    one per ``rows_per_bucket`` lines) are counted and prefix-summed, so no task
+    numbers more than one range.  Only ids are sorted, and a selection by
+    ``idx`` applies to them before the lines are joined.
     """
     raw = read_table(spark, base, "text_lines")
-    if n_buckets is None:
-        n_buckets = max(1, -(-raw.count() // rows_per_bucket))
-    lines = words.distinct_lines(raw).where(F.size(tokens("line")) > 0)
-    bounds = ranking.quantile_bounds(raw.select("line_id"), "line_id", n_buckets)
-    return ranking.ordinal(lines, "line_id", bounds, out="idx").select("idx", "line_id", "line")
+    with cached(words.distinct_lines(raw).where(F.size(tokens("line")) > 0)) as lines:
+        n_lines = lines.count()
+        ids = lines.select("line_id")
+        bounds = ranking.quantile_bounds(ids, "line_id", n_buckets or max(1, -(-n_lines // rows_per_bucket)))
+        numbered = ranking.ordinal(ids, "line_id", bounds, out="idx").withColumnRenamed("line_id", "_id")
+        yield n_lines, lines.join(numbered, F.equal_null("line_id", "_id")).select("idx", "line_id", "line")
 
 
 def _draws(spark: SparkSession, base: str, seed: int, n: int, rows_per_batch: int) -> DataFrame | None:
@@ -297,18 +307,18 @@ def _draws(spark: SparkSession, base: str, seed: int, n: int, rows_per_batch: in
 
     Which lines the ``n`` draws pick depends on the seed alone, so the pool is
     cut to those before the stream starts and each batch joins no other line.
+    The draws of a batch are few and go to the lines, which stay where they are.
     """
-    pool = sentence_pool(spark, base).cache()
-    m = pool.count()
-    if m == 0:
-        return None
-    pick = lambda draw: (md5_prefix_int(seed, draw) % F.lit(m)).alias("idx")
-    picked = pool.join(spark.range(n).select(pick(F.col("id"))).distinct(), "idx", "left_semi").cache()
-    picked.count()
-    pool.unpersist()
+    with sentence_pool(spark, base) as (m, pool):
+        if m == 0:
+            return None
+        pick = lambda draw: (md5_prefix_int(seed, draw) % F.lit(m)).alias("idx")
+        picked = pool.join(spark.range(n).select(pick(F.col("id"))).distinct(), "idx", "left_semi").cache()
+        picked.count()
     rate = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", rows_per_batch).load()
     draws = rate.where(F.col("value") < n).select(F.col("value").alias("draw"), pick(F.col("value")))
-    return draws.join(picked, "idx").select("draw", "line_id", "line")
+    side = F.broadcast(draws) if rows_per_batch <= MAX_BROADCAST_ROWS else draws
+    return side.join(picked, "idx").select("draw", "line_id", "line")
 
 
 def _run_draws(query, n: int, rows_per_batch: int) -> None:
