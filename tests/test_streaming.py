@@ -221,3 +221,12 @@ def test_sampled_words_of_lines_without_words(spark):
     spark.createDataFrame([(1, "/f", 1, "...", TS), (2, "/f", 2, None, TS)], TEXT_LINES).write.parquet(f"{base}/text_lines.parquet")
     assert word_streams.sampled_word_count(spark, base, n=40, paths=fresh_paths()).collect() == []
     assert word_streams.sampled_top_words(spark, base, n=40, paths=fresh_paths()).collect() == []
+
+
+def test_leaders_merge_with_the_first_changed_words_only(spark):
+    prior = spark.createDataFrame([(1, "a", 9), (2, "b", 7), (3, "c", 5)], "rank int, word string, count long")
+    changed = spark.createDataFrame([("c", 8), ("b", 8), ("d", 8), ("e", 10), ("f", 1)], "word string, count long")
+    leaders = word_streams.merged_leaders(changed, prior, 3)
+    assert [tuple(r) for r in leaders.orderBy("rank").collect()] == [(1, "e", 10), (2, "a", 9), (3, "b", 8)]
+    assert word_streams.merged_leaders(changed.limit(0), prior, 3).count() == 3
+    assert leaders._jdf.queryExecution().executedPlan().toString().count("TakeOrderedAndProject") == 2

@@ -129,17 +129,23 @@ def current_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return state_totals(spark, paths, "word string, count long")
 
 
-def _leaders_sink(spark: SparkSession, paths: StreamPaths, n: int):
-    """foreachBatch step: merge last batch's leaders with this batch's changed counts.
+def merged_leaders(changed: DataFrame, prior: DataFrame, n: int) -> DataFrame:
+    """The ``n`` leading words, from the last leaders and the counts that changed since.
 
     Exact because counts only grow: a word that did not change cannot enter
     the leaders, so the new top n lies within old leaders plus changed words.
+    Of the latter only the first ``n`` can lead, so no others are shuffled.
     """
+    first = ranking.top_n(changed.select("word", "count"), n).drop("rank")
+    return ranking.top_n(latest_per_key(first.unionByName(prior.select("word", "count")), "word", "count"), n)
+
+
+def _leaders_sink(spark: SparkSession, paths: StreamPaths, n: int):
+    """foreachBatch step: merge last batch's leaders with this batch's changed counts."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         prior = read_batches(spark, f"{paths.sub('leaders')}/batch_id={batch_id - 1}", "rank int, word string, count long")
-        pool = batch.select("word", "count").unionByName(prior.select("word", "count"))
-        leaders = ranking.top_n(latest_per_key(pool, "word", "count"), n).cache()
+        leaders = merged_leaders(batch, prior, n).cache()
         write_batch(leaders, batch_id, paths.sub("leaders"))
         write_batch(ranking.report_line(leaders), batch_id, paths.sub("reports"))
         leaders.unpersist()
